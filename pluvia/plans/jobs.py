@@ -378,3 +378,152 @@ def generate_baseline_forecast(spark: SparkSession, base_dir: str, start: str =
     )
     tables.append("model_runs", run)
     return written.select(*forecast.FORECAST_COLUMNS)
+
+
+# ---------------------------------------------------------------- model features and training
+
+def minmax_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scaler bounds of the model features over the modelling daily rows."""
+    from pluvia.operators import features
+
+    return features.minmax_fit(_modelling_daily(spark, base_dir))
+
+
+def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Modelling daily rows scaled to the unit range."""
+    from pluvia.operators import features
+
+    daily = _modelling_daily(spark, base_dir)
+    return features.minmax_scale(daily, features.minmax_fit(daily))
+
+
+def _samples(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pluvia.operators import features
+
+    daily = _modelling_daily(spark, base_dir)
+    return features.training_sequences(features.minmax_scale(daily, features.minmax_fit(daily)))
+
+
+def training_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-day scaled windows with next-day scaled targets."""
+    return _samples(spark, base_dir)
+
+
+def train_val_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training samples split 80/20 in (city, target_date) order."""
+    from pluvia.operators import features
+
+    return features.train_val_split(_samples(spark, base_dir)).select("city_name", "target_date", "split")
+
+
+def _train(spark: SparkSession, base_dir: str, run: str, model_id: str = "lstm-shared",
+           created_at: _dt.datetime | None = None):
+    """Fit scaler and model, store bounds, weights and the run record; return what was stored."""
+    from pluvia.operators import features, lstm
+    from pluvia.sources.sinks import model_run_row
+
+    tables = _tables(spark, base_dir, run)
+    obs = tables.read("observations")
+    daily = series.daily_rollup(cleaning.preprocess_observations(obs))
+    daily_path = tables.append_path("daily")
+    daily.write.mode("overwrite").parquet(daily_path)
+    daily = spark.read.parquet(daily_path)
+    fit = features.minmax_fit(daily)
+    fit.write.mode("overwrite").parquet(tables.append_path("scaler"))
+    fit = spark.read.parquet(tables.append_path("scaler"))
+    samples = features.train_val_split(features.training_sequences(features.minmax_scale(daily, fit)))
+    model = lstm.train_model(samples)
+    lstm.weights_frame(spark, model.params).write.mode("overwrite").parquet(tables.append_path("weights"))
+    created = created_at or _now()
+    run_row = model_run_row(
+        tables, model_id=model_id, created_at=created,
+        cities=samples.select("city_name").distinct().count(), data_points=obs.count(),
+        loss=model.loss, val_loss=model.val_loss, history=model.history,
+    )
+    tables.append("model_runs", run_row)
+    return tables, daily, fit, model, created
+
+
+def train_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train the shared LSTM with early stopping; return its per-epoch losses."""
+    tables, _daily, _fit, model, _created = _train(spark, base_dir, "train")
+    h = model.history
+    rows = list(zip(h["epochs"], h["trainLoss"], h["valLoss"]))
+    return spark.createDataFrame(rows, "epoch int, train_loss double, val_loss double")
+
+
+def lstm_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every training window with the stored weights: next-day temperature and rain."""
+    from pluvia.operators import features, lstm
+
+    tables, daily, fit, _model, _created = _train(spark, base_dir, "predict")
+    params = lstm.params_from_frame(spark.read.parquet(tables.append_path("weights")))
+    windows = features.training_sequences(features.minmax_scale(daily, fit))
+    return lstm.predict_windows(windows, params, fit)
+
+
+def lstm_forecast_run(spark: SparkSession, base_dir: str, last_date: str = SEED_END,
+                      start: str = FORECAST_START, days: int = 30) -> DataFrame:
+    """Train, then forecast 30 days for every seeded city and append the run's rows."""
+    from pluvia.operators import lstm
+
+    tables, daily, fit, model, created = _train(spark, base_dir, "lstm-forecast")
+    seeds = series.forecast_seeds(daily, last_date)
+    fc = lstm.forecast_cities(seeds, model.params, fit, start, days)
+    with_ids = next_ids(fc, tables.read("forecasts").select("id"))
+    with_ids.withColumn("created_at", F.lit(created).cast("timestamp_ntz")).select(
+        "id", *forecast.FORECAST_COLUMNS, "created_at").write.mode("append").parquet(tables.append_path("forecasts"))
+    return spark.read.parquet(tables.append_path("forecasts")).select(*forecast.FORECAST_COLUMNS)
+
+
+# ---------------------------------------------------------------- surfaces
+
+def _mapped_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _tables(spark, base_dir)
+    means = reports.city_forecast_means(t.read("forecasts"))
+    return means.join(t.read("city_coords").select("city_name", "lat", "lon"), "city_name")
+
+
+def spatial_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """100 x 100 grid over the bounding box of the mapped forecast cities."""
+    from pluvia.operators import spatial
+
+    return spatial.spatial_grid(_mapped_means(spark, base_dir))
+
+
+def _surface(spark: SparkSession, base_dir: str) -> DataFrame:
+    from pluvia.operators import spatial
+
+    pts = _mapped_means(spark, base_dir).select(
+        F.lit("mean").alias("surface"), "lon", "lat",
+        F.col("avg_temperature").alias("temperature"), F.col("avg_rainfall").alias("rainfall"))
+    grid = spatial.spatial_grid(pts)
+    return spatial.interpolate(pts, grid, ["temperature", "rainfall"])
+
+
+def interpolate_surface(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean forecast temperature and rainfall interpolated over the grid."""
+    return _surface(spark, base_dir).select("i", "j", "lat", "lon", "temperature", "rainfall")
+
+
+def contour_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twenty equal-width bands of the interpolated mean temperature."""
+    from pluvia.operators import spatial
+
+    return spatial.contour_bands(_surface(spark, base_dir), "temperature")
+
+
+def interpolate_daily(spark: SparkSession, base_dir: str, days: int = 5) -> DataFrame:
+    """Forecast temperature interpolated over the grid for each of the first five dates."""
+    from pluvia.operators import spatial
+
+    t = _tables(spark, base_dir)
+    fc = t.read("forecasts")
+    coords = t.read("city_coords").select("city_name", "lat", "lon")
+    first_dates = fc.select("date").distinct().orderBy("date").limit(days)
+    per_city = (fc.join(F.broadcast(first_dates), "date", "left_semi")
+                .groupBy("date", "city_name").agg(F.avg("temperature").alias("temperature"))
+                .join(coords, "city_name"))
+    grid = spatial.spatial_grid(_mapped_means(spark, base_dir))
+    surf = spatial.interpolate(per_city.withColumn("surface", F.col("date").cast("string")), grid, ["temperature"])
+    return surf.select(F.col("surface").cast("date").alias("date"), "i", "j", "temperature")
