@@ -91,7 +91,7 @@ def approx_median_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.approx_median_fill(obs, ["visibility", "wind_speed"])
 
 
-def daily_table(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily roll-up of the stored observations, written as a table and read back."""
     tables = _tables(spark, base_dir, "daily")
     daily = series.daily_rollup(tables.read("observations"))
@@ -527,3 +527,56 @@ def interpolate_daily(spark: SparkSession, base_dir: str, days: int = 5) -> Data
     grid = spatial.spatial_grid(_mapped_means(spark, base_dir))
     surf = spatial.interpolate(per_city.withColumn("surface", F.col("date").cast("string")), grid, ["temperature"])
     return surf.select(F.col("surface").cast("date").alias("date"), "i", "j", "temperature")
+
+
+# ---------------------------------------------------------------- the batch script end to end
+
+def script_batch_run(spark: SparkSession, base_dir: str, last_date: str = SEED_END, days: int = 30,
+                     model_id: str = "lstm-script") -> DataFrame:
+    """Exports to forecasts: load, clean, roll up, train, forecast, interpolate and report.
+
+    Writes the daily table, scaler, weights, run record, forecasts, the mean
+    and first-five-days surfaces, contour bands and one CSV per city under
+    the run folder; returns the forecast rows.
+    """
+    from pluvia.operators import features, lstm, spatial
+    from pluvia.sources.sinks import model_run_row, write_city_forecast_csvs
+
+    tables = _tables(spark, base_dir, "script")
+    typed = exports.type_exports(tables.read("raw_readings"))
+    readings = cleaning.calendar_features(cleaning.impute_median(typed, ["wind_gust", "visibility"]))
+    daily = series.daily_rollup(cleaning.drop_unused_columns(readings))
+    daily.write.mode("overwrite").parquet(tables.append_path("daily"))
+    daily = spark.read.parquet(tables.append_path("daily"))
+    fit = features.minmax_fit(daily)
+    fit.write.mode("overwrite").parquet(tables.append_path("scaler"))
+    fit = spark.read.parquet(tables.append_path("scaler"))
+    samples = features.train_val_split(features.training_sequences(features.minmax_scale(daily, fit)))
+    model = lstm.train_model(samples)
+    lstm.weights_frame(spark, model.params).write.mode("overwrite").parquet(tables.append_path("weights"))
+    created = _now()
+    tables.append("model_runs", model_run_row(
+        tables, model_id=model_id, created_at=created,
+        cities=samples.select("city_name").distinct().count(), data_points=readings.count(),
+        loss=model.loss, val_loss=model.val_loss, history=model.history))
+    start = (_dt.date.fromisoformat(last_date) + _dt.timedelta(days=1)).isoformat()
+    fc = lstm.forecast_cities(series.forecast_seeds(daily, last_date), model.params, fit, start, days)
+    fc.write.mode("overwrite").parquet(tables.append_path("forecasts"))
+    fc = spark.read.parquet(tables.append_path("forecasts"))
+    coords = tables.read("city_coords").select("city_name", "lat", "lon")
+    means = reports.city_forecast_means(fc).join(coords, "city_name")
+    pts = means.select(F.lit("mean").alias("surface"), "lon", "lat",
+                       F.col("avg_temperature").alias("temperature"), F.col("avg_rainfall").alias("rainfall"))
+    grid = spatial.spatial_grid(pts)
+    surface = spatial.interpolate(pts, grid, ["temperature", "rainfall"])
+    surface.write.mode("overwrite").parquet(tables.append_path("surface"))
+    surface = spark.read.parquet(tables.append_path("surface"))
+    spatial.contour_bands(surface, "temperature").write.mode("overwrite").parquet(tables.append_path("contours"))
+    first_dates = fc.select("date").distinct().orderBy("date").limit(5)
+    per_day = (fc.join(F.broadcast(first_dates), "date", "left_semi").join(coords, "city_name")
+               .select(F.col("date").cast("string").alias("surface"), "lon", "lat", "temperature"))
+    spatial.interpolate(per_day, grid, ["temperature"]).write.mode("overwrite").parquet(
+        tables.append_path("daily_surfaces"))
+    reports.city_report_spans(daily, fc).write.mode("overwrite").parquet(tables.append_path("report_spans"))
+    write_city_forecast_csvs(fc, tables.append_path("reports"))
+    return fc.select("city_name", "date", "temperature", "rainfall")

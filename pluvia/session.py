@@ -15,6 +15,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -58,7 +59,9 @@ def work_root(spark: SparkSession) -> str:
     configured = spark.conf.get("pluvia.work.dir", None)
     if configured:
         return configured.rstrip("/")
-    return ensure_checkpoint_dir(spark).rstrip("/") + "-pluvia"
+    ensure_checkpoint_dir(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return shared.rstrip("/") + "/pluvia-work"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
