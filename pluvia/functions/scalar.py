@@ -35,9 +35,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Whitespace removed around a field by ``clean_field``.
+_WHITESPACE = " \t\n\r\f\u000b"
+
+
 def clean_field(c: Column | str) -> Column:
-    """Remove every double quote, then trim surrounding whitespace."""
-    return F.regexp_replace(F.regexp_replace(_col(c), '"', ""), r"^\s+|\s+$", "")
+    """Remove every double quote, then trim surrounding whitespace (literal, no regex)."""
+    return F.btrim(F.replace(_col(c), F.lit('"'), F.lit("")), F.lit(_WHITESPACE))
 
 
 def parse_measure(c: Column | str) -> Column:
@@ -57,32 +61,25 @@ def parse_datetime(c: Column | str, offsets: str = "utc") -> Column:
 
     Styles: ``2026-03-05 06:00:00``, ``2026-03-05T06:00:00Z``,
     ``2026-03-05T06:00:00+08:00`` and ``03/05/2026 06:00`` (month first).
-    Impossible calendar values give null. ``offsets='utc'`` shifts zoned
-    stamps to UTC wall time; ``offsets='keep'`` drops the suffix and keeps the
-    written wall time. The result does not depend on the session time zone.
+    The style is checked with an anchored pattern, then the wall time goes
+    through ``try_cast`` to ``timestamp_ntz``, which rejects impossible
+    calendar values. ``offsets='utc'`` shifts zoned stamps to UTC wall time;
+    ``offsets='keep'`` drops the suffix and keeps the written wall time. The
+    result does not depend on the session time zone.
     """
     if offsets not in ("utc", "keep"):
         raise ValueError("offsets must be 'utc' or 'keep'")
     s = _col(c)
-
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(s, pattern, idx).cast("int")
-
-    plain = F.try_make_timestamp_ntz(*(part(_STYLE_PLAIN, k) for k in range(1, 7)))
-    zoned_wall = F.try_make_timestamp_ntz(*(part(_STYLE_ZONED, k) for k in range(1, 7)))
-    suffix = F.regexp_extract(s, _STYLE_ZONED, 7)
+    plain = s.try_cast("timestamp_ntz")
+    zoned_wall = F.substring(s, 1, 19).try_cast("timestamp_ntz")
+    suffix = F.substring(s, 20, 6)
     offset_minutes = F.when(suffix == "Z", F.lit(0)).otherwise(
-        (F.when(F.substring(suffix, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)))
+        F.when(F.substring(suffix, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
         * (F.substring(suffix, 2, 2).cast("int") * 60 + F.substring(suffix, 5, 2).cast("int"))
     )
-    if offsets == "utc":
-        zoned = F.timestamp_add("MINUTE", -offset_minutes, zoned_wall)
-    else:
-        zoned = zoned_wall
-    slashed = F.try_make_timestamp_ntz(
-        part(_STYLE_SLASHED, 3), part(_STYLE_SLASHED, 1), part(_STYLE_SLASHED, 2),
-        part(_STYLE_SLASHED, 4), part(_STYLE_SLASHED, 5), F.lit(0),
-    )
+    zoned = F.timestamp_add("MINUTE", -offset_minutes, zoned_wall) if offsets == "utc" else zoned_wall
+    slashed = F.concat(F.substring(s, 7, 4), F.lit("-"), F.substring(s, 1, 2), F.lit("-"),
+                       F.substring(s, 4, 2), F.lit(" "), F.substring(s, 12, 5), F.lit(":00")).try_cast("timestamp_ntz")
     return (
         F.when(s.rlike(_STYLE_PLAIN), plain)
         .when(s.rlike(_STYLE_ZONED), zoned)

@@ -9,7 +9,6 @@ the column in one task or on the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,24 +60,26 @@ def _kth_value(values: DataFrame, k: int, lo: float, hi: float) -> float:
 
 def exact_median(df: DataFrame, col: str) -> float | None:
     """Exact median of the non-null, non-NaN values (mean of the middle two when even)."""
+    # Each pass rereads only this column from the source (column pruning);
+    # caching it would copy a possibly huge column into executor storage.
     values = df.select(nan_to_null(F.col(col)).cast("double").alias("v")).where(F.col("v").isNotNull())
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-        n = stats["n"]
-        if n == 0:
-            return None
-        lo, hi = float(stats["lo"]), float(stats["hi"])
-        k_low, k_high = (n - 1) // 2, n // 2
-        a = _kth_value(values, k_low, lo, hi)
-        b = a if k_high == k_low else _kth_value(values, k_high, lo, hi)
-        return (a + b) / 2.0
-    finally:
-        values.unpersist()
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n = stats["n"]
+    if n == 0:
+        return None
+    lo, hi = float(stats["lo"]), float(stats["hi"])
+    k_low, k_high = (n - 1) // 2, n // 2
+    a = _kth_value(values, k_low, lo, hi)
+    b = a if k_high == k_low else _kth_value(values, k_high, lo, hi)
+    return (a + b) / 2.0
 
 
 def impute_median(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace nulls in each column with that column's exact whole-table median."""
+    """Replace nulls in each column with that column's exact whole-table median.
+
+    Each median reads its column a few times; pass a stored table (or a
+    checkpointed frame) rather than an expensive plan.
+    """
     out = df
     for c in cols:
         m = exact_median(df, c)

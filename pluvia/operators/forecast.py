@@ -156,3 +156,20 @@ def hottest_cities(forecast: DataFrame, k: int = 5) -> DataFrame:
     top = means.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       CITY, "avg_temperature", "avg_rainfall")
+
+
+def noise_draws(cities: DataFrame, seed: int = 42, days: int = 30) -> DataFrame:
+    """Uniform draws per city and step from md5 of ``seed|city|step|temp`` and ``...|rain``.
+
+    The draws are repeatable and need no random state, so a forecast with
+    noise gives the same rows on every run and after any retry.
+    """
+    from pluvia.functions import uniform_hash
+
+    steps = cities.select(CITY).select(CITY, F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("step"))
+
+    def key(kind: str) -> Column:
+        return F.concat_ws("|", F.lit(str(seed)), F.col(CITY), F.col("step").cast("string"), F.lit(kind))
+
+    return steps.select(CITY, F.col("step").cast("int").alias("step"),
+                        uniform_hash(key("temp")).alias("u1"), uniform_hash(key("rain")).alias("u2"))

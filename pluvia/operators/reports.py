@@ -68,14 +68,28 @@ def sort_forecasts(forecasts: DataFrame) -> DataFrame:
     return with_position(forecasts, _table_order())
 
 
+PAGE_TOP_K_LIMIT = 100_000
+
+
 def forecast_page(forecasts: DataFrame, term: str = "", page: int = 1, page_size: int = 10) -> DataFrame:
-    """One 1-based page of the searched, sorted table, with total rows and pages."""
+    """One 1-based page of the searched, sorted table, with total rows and pages.
+
+    Rows up to the end of the page are a top-k of the table order (a
+    per-partition top-k merged once, no shuffle of the table); only pages
+    deeper than ``PAGE_TOP_K_LIMIT`` rows number the whole table.
+    """
     found = search_cities(forecasts, term)
-    numbered = with_position(found, _table_order())
+    order = _table_order()
+    last = page * page_size
+    if last <= PAGE_TOP_K_LIMIT:
+        head = found.orderBy(*order).limit(last)
+        numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    else:
+        numbered = with_position(found, order)
     totals = found.agg(F.count(F.lit(1)).cast("bigint").alias("total_rows")).withColumn(
         "total_pages", F.ceil(F.col("total_rows") / F.lit(page_size)).cast("bigint"))
     first = (page - 1) * page_size + 1
-    rows = numbered.where(F.col("position").between(first, first + page_size - 1))
+    rows = numbered.where(F.col("position").between(first, last))
     return rows.crossJoin(F.broadcast(totals))
 
 

@@ -180,11 +180,18 @@ def upload_and_summarize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_exports_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export rows typed and cleaned as the training loader does, with calendar fields."""
-    typed = exports.type_exports(_tables(spark, base_dir).read("raw_readings"))
+    tables = _tables(spark, base_dir, "exports")
+    typed = _materialize(exports.type_exports(tables.read("raw_readings")), tables.append_path("typed"))
     filled = cleaning.impute_median(typed, ["wind_gust", "visibility"])
     return cleaning.calendar_features(filled)
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame that several passes will read, and read it back (cuts the lineage)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # ---------------------------------------------------------------- forecasts table
 
 def _forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -543,7 +550,7 @@ def script_batch_run(spark: SparkSession, base_dir: str, last_date: str = SEED_E
     from pluvia.sources.sinks import model_run_row, write_city_forecast_csvs
 
     tables = _tables(spark, base_dir, "script")
-    typed = exports.type_exports(tables.read("raw_readings"))
+    typed = _materialize(exports.type_exports(tables.read("raw_readings")), tables.append_path("typed"))
     readings = cleaning.calendar_features(cleaning.impute_median(typed, ["wind_gust", "visibility"]))
     daily = series.daily_rollup(cleaning.drop_unused_columns(readings))
     daily.write.mode("overwrite").parquet(tables.append_path("daily"))
@@ -580,3 +587,22 @@ def script_batch_run(spark: SparkSession, base_dir: str, last_date: str = SEED_E
     reports.city_report_spans(daily, fc).write.mode("overwrite").parquet(tables.append_path("report_spans"))
     write_city_forecast_csvs(fc, tables.append_path("reports"))
     return fc.select("city_name", "date", "temperature", "rainfall")
+
+
+# ---------------------------------------------------------------- exports and draws
+
+def export_forecast_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the forecast CSV export and return it as read back from the written files."""
+    from pluvia.sources.sinks import EXPORT_HEADER, export_forecast_csv as write_export
+
+    tables = _tables(spark, base_dir, "export")
+    path = tables.append_path("forecast_export")
+    write_export(tables.read("forecasts"), path)
+    schema = ", ".join(f"`{c}` string" for c in EXPORT_HEADER)
+    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+
+
+def forecast_noise_draws(spark: SparkSession, base_dir: str, seed: int = 42, days: int = 30) -> DataFrame:
+    """Repeatable uniform draws u1 (temperature) and u2 (rain) per observed city and horizon step."""
+    cities = series.distinct_cities(_tables(spark, base_dir).read("observations"))
+    return forecast.noise_draws(cities, seed, days)

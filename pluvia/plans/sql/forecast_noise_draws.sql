@@ -1,0 +1,4 @@
+SELECT city_name, CAST(s AS INTEGER) AS step,
+       ('0x' || substr(md5('42|' || city_name || '|' || CAST(s AS VARCHAR) || '|temp'), 1, 8))::BIGINT / 4294967296.0 AS u1,
+       ('0x' || substr(md5('42|' || city_name || '|' || CAST(s AS VARCHAR) || '|rain'), 1, 8))::BIGINT / 4294967296.0 AS u2
+FROM (SELECT DISTINCT city_name FROM observations) c, generate_series(0, 29) g(s)

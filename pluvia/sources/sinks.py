@@ -30,16 +30,25 @@ def export_forecast_csv(forecasts: DataFrame, path: str) -> None:
     forecast_export_rows(forecasts).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
+REPORT_WRITERS_PER_CITY = 4
+
+
 def write_city_forecast_csvs(forecasts: DataFrame, path: str) -> None:
-    """One CSV folder per city (``slug=report_<city>``) with columns date, city, temp, rain."""
+    """One CSV folder per city (``slug=report_<city>``) with columns date, city, temp, rain.
+
+    Rows are spread over a few writer tasks per city (by a hash of the row id),
+    so a city holding a large share of the rows does not land in one task.
+    """
     rows = forecasts.select(
         report_slug("city_name").alias("slug"),
         format_date_iso("date").alias("date"),
         F.col("city_name").alias("city"),
         F.col("temperature").alias("temp"),
         F.col("rainfall").alias("rain"),
+        F.pmod(F.xxhash64(*[c for c in ("id", "date", "temperature") if c in forecasts.columns]),
+               F.lit(REPORT_WRITERS_PER_CITY)).alias("_salt"),
     )
-    (rows.repartition("slug").write.mode("overwrite").partitionBy("slug")
+    (rows.repartition("slug", "_salt").drop("_salt").write.mode("overwrite").partitionBy("slug")
      .option("header", True).option("escape", '"').csv(path))
 
 

@@ -170,3 +170,21 @@ def next_ids(df: DataFrame, existing_ids: DataFrame, id_col: str = "id") -> Data
     top = existing_ids.agg(F.max(id_col).alias("m")).first()["m"]
     base = 0 if top is None else int(top)
     return df.withColumn(id_col, F.lit(base + 1) + F.monotonically_increasing_id())
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the session has cores.
+
+    A small table stored as one file (a few large rows, such as whole uploaded
+    files) would otherwise be parsed in a single task. Inputs that already
+    have enough partitions pass through without a shuffle.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if parts >= cores:
+        return df
+    return df.repartition(cores)

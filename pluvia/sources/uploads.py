@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.functions import clean_field, parse_datetime, parse_measure
+from pluvia.sources.tables import spread_small_input
 
 # Source header names bound to the stored observation columns.
 FIELD_NAMES = {
@@ -34,8 +35,10 @@ FIELD_NAMES = {
 }
 OPTIONAL_MEASURES = ["wind_speed", "humidity", "pressure", "visibility", "clouds_all"]
 
-# Split on commas outside double quotes (an even number of quotes follows).
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV field after a comma: a quoted field (doubled quotes inside) that ends
+# at a comma or the line end, or else any run of non-commas. Matching fields
+# left to right after prefixing the line with a comma is linear in its length.
+_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 REASON_MISSING = "Missing required fields"
 REASON_TEMPERATURE = "Invalid temperature value"
@@ -60,28 +63,31 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     """One row per non-blank data line: upload_id, file_name, line, raw text and bound fields.
 
     Bound fields are cleaned text (quotes removed, trimmed); a column the
-    header lacks, or a short line, gives an empty string.
+    header lacks, or a short line, gives an empty string. Header positions are
+    resolved once per file, before the lines are exploded.
     """
     lines = F.split(F.col("content"), r"\r?\n")
-    files = uploads.select(
+    header = _header_names(F.element_at(lines, 1))
+    files = spread_small_input(uploads).select(
         "upload_id", "file_name",
-        _header_names(F.element_at(lines, 1)).alias("_header"),
+        F.size(header).alias("header_fields"),
+        *[F.array_position(header, src).cast("int").alias("_i_" + out) for out, src in FIELD_NAMES.items()],
         F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))),
                  lambda l: F.trim(l) != "").alias("_data"),
     )
     exploded = files.select(
-        "upload_id", "file_name", "_header",
-        F.posexplode("_data").alias("_pos", "raw_line"),
-    ).withColumn("line", (F.col("_pos") + 1).cast("bigint"))
-    fields = F.split(F.col("raw_line"), _CSV_SPLIT)
+        "*", F.posexplode("_data").alias("_pos", "raw_line"),
+    ).drop("_data").withColumn("line", (F.col("_pos") + 1).cast("bigint"))
+    with_fields = exploded.withColumn(
+        "_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("raw_line")), F.lit(_CSV_FIELD), 1))
     bound = []
-    for out_name, src_name in FIELD_NAMES.items():
-        idx = F.array_position(F.col("_header"), src_name).cast("int")
-        value = F.when(idx > 0, F.try_element_at(fields, idx))
+    for out_name in FIELD_NAMES:
+        idx = F.col("_i_" + out_name)
+        value = F.when(idx > 0, F.try_element_at(F.col("_fields"), idx))
         bound.append(F.coalesce(clean_field(value), F.lit("")).alias("f_" + out_name))
-    return exploded.select(
+    return with_fields.select(
         "upload_id", "file_name", "line", "raw_line",
-        F.size("_header").alias("header_fields"), F.size(fields).alias("line_fields"), *bound,
+        "header_fields", F.size("_fields").alias("line_fields"), *bound,
     )
 
 
