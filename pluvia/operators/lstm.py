@@ -1,10 +1,11 @@
 """Distributed training and scoring of the shared LSTM forecaster.
 
 Training is data-parallel federated averaging (McMahan et al., 2017): samples
-are hashed into a fixed number of shards sized to fit one worker; each epoch
-is one Spark job in which every shard runs a shuffled mini-batch pass from the
-broadcast weights and Adam state, and the driver averages the returned
-weights and moments by sample count. With one shard this is plain Adam.
+are hashed into a fixed number of shards sized to fit one worker, partitioned
+by shard and checkpointed once. Each epoch is one narrow Spark job (no
+shuffle): every shard runs a shuffled mini-batch pass from the broadcast
+weights and Adam state, and the driver averages the returned weights and
+moments by sample count. With one shard this is plain Adam.
 The same job measures train and validation MSE of the epoch's starting
 weights, so each epoch costs one pass. Early stopping keeps the best weights.
 
@@ -95,32 +96,34 @@ def prepare_samples(split_samples: DataFrame, shards: int | None = None) -> tupl
 
 
 def _epoch_function(bc_state, epoch: int, seed: int, steps_shape: tuple, train: bool):
+    """Per-partition epoch: every shard found in the partition trains from the broadcast state."""
     seq, nfeat = steps_shape
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = bc_state.value
+    def one_shard(pdf: pd.DataFrame, state: dict) -> dict:
         flat, m, v, t0 = state["params"], state["m"], state["v"], state["t"]
         shard = int(pdf["shard"].iloc[0])
         pdf = pdf.sort_values([CITY, "target_date"], kind="mergesort")
         is_train = (pdf["split"] == "train").to_numpy()
         x = _matrix(pdf["xf"], seq * nfeat).reshape(-1, seq, nfeat)
         y = _matrix(pdf["y"], 2)
-        p = net.unflatten(flat)
-        sse_tr = sse_va = 0.0
-        if len(x):
-            err = (net.predict(p, x) - y) ** 2
-            sse_tr = float(err[is_train].sum())
-            sse_va = float(err[~is_train].sum())
+        err = (net.predict(net.unflatten(flat), x) - y) ** 2
         steps = 0
         if train and is_train.any():
             flat, m, v, steps = net.train_epoch(flat, m, v, t0, x[is_train], y[is_train],
                                                 seed=hash((seed, epoch, shard)) % (2 ** 32),
                                                 batch_size=BATCH_SIZE)
-        return pd.DataFrame({
-            "shard": [shard], "n_train": [int(is_train.sum())], "n_val": [int((~is_train).sum())],
-            "sse_train": [sse_tr], "sse_val": [sse_va], "steps": [steps],
-            "params": [flat], "m": [m], "v": [v],
-        })
+        return {"shard": shard, "n_train": int(is_train.sum()), "n_val": int((~is_train).sum()),
+                "sse_train": float(err[is_train].sum()), "sse_val": float(err[~is_train].sum()),
+                "steps": steps, "params": flat, "m": m, "v": v}
+
+    def run(batches):
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        state = bc_state.value
+        part = pd.concat(frames, ignore_index=True)
+        rows = [one_shard(g, state) for _, g in part.groupby("shard", sort=True)]
+        yield pd.DataFrame(rows)
 
     return run
 
@@ -153,7 +156,7 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
             train = epoch <= max_epochs
             bc = spark.sparkContext.broadcast({"params": flat, "m": m, "v": v, "t": t})
             fn = _epoch_function(bc, epoch, seed, (5, len(FEATURES)), train)
-            rows = prepared.groupBy("shard").applyInPandas(fn, _SHARD_RESULT).collect()
+            rows = prepared.mapInPandas(fn, _SHARD_RESULT).collect()
             bc.unpersist()
             n_train = sum(r["n_train"] for r in rows)
             n_val = sum(r["n_val"] for r in rows)

@@ -85,14 +85,18 @@ def _sigmoid(a: np.ndarray) -> np.ndarray:
 
 
 def _lstm_forward(x: np.ndarray, W: np.ndarray, U: np.ndarray, b: np.ndarray):
-    n, steps, _ = x.shape
+    n, steps, n_in = x.shape
     hidden = U.shape[0]
+    # input projections of every step in one product; only h @ U is sequential
+    xw = (x.reshape(n * steps, n_in) @ W + b).reshape(n, steps, -1)
     h = np.zeros((n, hidden))
     c = np.zeros((n, hidden))
     hs = np.empty((n, steps, hidden))
+    hprev = np.empty((n, steps, hidden))
     cache = []
     for t in range(steps):
-        a = x[:, t] @ W + h @ U + b
+        hprev[:, t] = h
+        a = xw[:, t] + h @ U
         i = _sigmoid(a[:, :hidden])
         f = _sigmoid(a[:, hidden:2 * hidden])
         z = a[:, 2 * hidden:3 * hidden]
@@ -100,36 +104,34 @@ def _lstm_forward(x: np.ndarray, W: np.ndarray, U: np.ndarray, b: np.ndarray):
         o = _sigmoid(a[:, 3 * hidden:])
         c_new = f * c + i * g
         r = np.maximum(c_new, 0.0)
-        h_new = o * r
-        cache.append((x[:, t], h, c, i, f, z, g, o, c_new, r))
-        h, c = h_new, c_new
+        cache.append((c, i, f, z, g, o, c_new, r))
+        h, c = o * r, c_new
         hs[:, t] = h
-    return hs, cache
+    return hs, (x, hprev, cache)
 
 
-def _lstm_backward(dhs: np.ndarray, cache, W: np.ndarray, U: np.ndarray):
+def _lstm_backward(dhs: np.ndarray, saved, W: np.ndarray, U: np.ndarray):
+    x, hprev, cache = saved
     n, steps, hidden = dhs.shape
-    dW = np.zeros_like(W)
-    dU = np.zeros_like(U)
-    db = np.zeros(W.shape[1])
-    dx = np.empty((n, steps, W.shape[0]))
+    da_all = np.empty((n, steps, 4 * hidden))
     dh_next = np.zeros((n, hidden))
     dc_next = np.zeros((n, hidden))
     for t in reversed(range(steps)):
-        x_t, h_prev, c_prev, i, f, z, g, o, c_new, r = cache[t]
+        c_prev, i, f, z, g, o, c_new, r = cache[t]
         dh = dhs[:, t] + dh_next
-        do = dh * r
         dc = dc_next + dh * o * (c_new > 0)
-        di = dc * g
-        dg = dc * i
-        df = dc * c_prev
+        da = da_all[:, t]
+        da[:, :hidden] = dc * g * i * (1 - i)
+        da[:, hidden:2 * hidden] = dc * c_prev * f * (1 - f)
+        da[:, 2 * hidden:3 * hidden] = dc * i * (z > 0)
+        da[:, 3 * hidden:] = dh * r * o * (1 - o)
         dc_next = dc * f
-        da = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (z > 0), do * o * (1 - o)], axis=1)
-        dW += x_t.T @ da
-        dU += h_prev.T @ da
-        db += da.sum(axis=0)
-        dx[:, t] = da @ W.T
         dh_next = da @ U.T
+    flat_da = da_all.reshape(n * steps, 4 * hidden)
+    dW = x.reshape(n * steps, -1).T @ flat_da
+    dU = hprev.reshape(n * steps, hidden).T @ flat_da
+    db = flat_da.sum(axis=0)
+    dx = (flat_da @ W.T).reshape(n, steps, -1)
     return dx, dW, dU, db
 
 
