@@ -48,22 +48,30 @@ def forecast_calendar(cities: DataFrame, start: _dt.date | str, days: int = 30)
 
 
 def _recent(obs: DataFrame, n: int) -> DataFrame:
-    """Last n rows of cities that have at least n rows, NaN rain as 0."""
+    """Last n rows of each city, NaN rain as 0 (cities with fewer rows are dropped by the callers)."""
     recent = last_n_per_city(obs, n)
-    full = recent.groupBy(CITY).agg(F.max("rank").alias("_m")).where(F.col("_m") >= n).select(CITY)
-    return (recent.join(full, CITY, "left_semi")
-            .withColumn("rainfall", F.coalesce(nan_to_null(F.col("rainfall")), F.lit(0.0))))
+    return recent.withColumn("rainfall", F.coalesce(nan_to_null(F.col("rainfall")), F.lit(0.0)))
+
+
+def _with_steps(df: DataFrame, start: _dt.date | str, days: int) -> DataFrame:
+    """Each row repeated for steps 0..days-1 with its date (a generator, no join)."""
+    return (df.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+            .withColumn("step", F.col("step").cast("int"))
+            .withColumn("date", F.date_add(_date(start), F.col("step"))))
 
 
 def seasonal_mean_forecast(obs: DataFrame, start: _dt.date | str, days: int = 30, n: int = 5,
                            period: float = 30.0, noise: DataFrame | None = None) -> DataFrame:
     """Mean of the n latest observations plus ``2 sin(2 pi d / period)``, bounded.
 
-    ``noise`` may supply columns ``city_name, step, u1, u2`` of uniform draws;
-    without it the forecast is the expected value (u1 = 0.5, u2 = 0).
+    Cities with fewer than n rows are not forecast. ``noise`` may supply
+    columns ``city_name, step, u1, u2`` of uniform draws; without it the
+    forecast is the expected value (u1 = 0.5, u2 = 0).
     """
-    means = _recent(obs, n).groupBy(CITY).agg(F.avg("temperature").alias("_t"), F.avg("rainfall").alias("_r"))
-    cal = forecast_calendar(means, start, days).join(means, CITY)
+    means = (_recent(obs, n).groupBy(CITY)
+             .agg(F.avg("temperature").alias("_t"), F.avg("rainfall").alias("_r"), F.count(F.lit(1)).alias("_n"))
+             .where(F.col("_n") >= n))
+    cal = _with_steps(means, start, days)
     if noise is not None:
         cal = cal.join(noise.select(CITY, "step", "u1", "u2"), [CITY, "step"], "left")
         u1 = F.coalesce(F.col("u1"), F.lit(0.5))
@@ -100,7 +108,8 @@ def recursive_mean_forecast(obs: DataFrame, start: _dt.date | str, days: int = 3
     """
     recent = _recent(obs, n)
     queues = recent.groupBy(CITY).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("rank").alias("k"), "temperature", "rainfall"))).alias("_q"))
+        F.array_sort(F.collect_list(F.struct(F.col("rank").alias("k"), "temperature", "rainfall"))).alias("_q"),
+        F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= n)
     # rank 1 is the newest, so reverse to put the oldest first
     queues = queues.select(
         CITY,
@@ -139,7 +148,7 @@ def baseline_forecast(cities: DataFrame, normals: DataFrame, start: _dt.date | s
     ``cities`` give no rows.
     """
     base = cities.select(CITY).distinct().join(normals.select(CITY, "base_temp", "base_rain"), CITY, "left")
-    cal = forecast_calendar(base.select(CITY), start, days).join(base, CITY)
+    cal = _with_steps(base, start, days)
     temp = clamp(F.coalesce("base_temp", F.lit(BASELINE_DEFAULT_TEMP)), *TEMP_BOUNDS)
     rain = F.coalesce("base_rain", F.lit(BASELINE_DEFAULT_RAIN)) / F.lit(2.0)
     return cal.select(
