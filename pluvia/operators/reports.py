@@ -164,12 +164,14 @@ def temperature_series(forecasts: DataFrame, n_cities: int = 5) -> DataFrame:
     """Date x city matrix (long form) for the n cities with the earliest first date.
 
     Every distinct forecast date pairs with each chosen city; the value is the
-    temperature of that city's smallest-id row on the date, null if none.
+    temperature of that city's smallest-id row on the date, null if none. One
+    aggregate per (city, date) feeds all three parts, so forecasts are read once.
     """
-    firsts = forecasts.groupBy(CITY).agg(F.min("date").alias("_first"))
+    per_day = first_value_per_date(forecasts, ["temperature"])
+    firsts = per_day.groupBy(CITY).agg(F.min("date").alias("_first"))
     chosen = firsts.orderBy("_first", CITY).limit(n_cities).select(CITY)
-    values = first_value_per_date(forecasts.join(F.broadcast(chosen), CITY, "left_semi"), ["temperature"])
-    dates = forecasts.select("date").distinct()
+    values = per_day.join(F.broadcast(chosen), CITY, "left_semi")
+    dates = per_day.select("date").distinct()
     grid = dates.crossJoin(F.broadcast(chosen))
     return grid.join(values, [CITY, "date"], "left").select("date", CITY, "temperature")
 

@@ -20,13 +20,18 @@ CITY = "city_name"
 MEAN_MEASURES = ["temperature", "wind_speed", "clouds_all", "visibility"]
 
 
+# Sums in the state are exact decimals, so the result does not depend on how
+# rows were split into micro-batches (double sums depend on the order of adds).
+STATE_DECIMAL = "decimal(38,12)"
+
+
 def _state_aggregates():
     aggs = []
     for m in MEAN_MEASURES:
         v = nan_to_null(F.col(m))
-        aggs.append(F.sum(v).alias(f"sum_{m}"))
+        aggs.append(F.sum(v.cast(STATE_DECIMAL)).alias(f"sum_{m}"))
         aggs.append(F.count(v).alias(f"n_{m}"))
-    aggs.append(F.sum(F.coalesce(nan_to_null(F.col("rainfall")), F.lit(0.0))).alias("rainfall"))
+    aggs.append(F.sum(F.coalesce(nan_to_null(F.col("rainfall")), F.lit(0.0)).cast(STATE_DECIMAL)).alias("rainfall"))
     return aggs
 
 
@@ -44,6 +49,11 @@ def run_rollup_stream(spark: SparkSession, source_dir: str, store_dir: str, chec
     query.awaitTermination()
 
 
+def _mean(m: str):
+    """Exact sum (as the nearest double) over the count; null when the day has no value."""
+    return F.try_divide(F.col(f"s.sum_{m}").cast("double"), F.col(f"s.n_{m}").cast("double"))
+
+
 def current_daily(spark: SparkSession, store_dir: str) -> DataFrame:
     """The daily table: the newest emitted state of each (city, day), as means and the rain sum."""
     updates = spark.read.parquet(f"{store_dir}/updates")
@@ -51,7 +61,7 @@ def current_daily(spark: SparkSession, store_dir: str) -> DataFrame:
     newest = updates.groupBy(CITY, "date").agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
     return newest.select(
         CITY, "date",
-        F.try_divide("s.sum_temperature", "s.n_temperature").alias("temperature"),
-        F.col("s.rainfall").alias("rainfall"),
-        *[F.try_divide(f"s.sum_{m}", f"s.n_{m}").alias(m) for m in ["wind_speed", "clouds_all", "visibility"]],
+        _mean("temperature").alias("temperature"),
+        F.col("s.rainfall").cast("double").alias("rainfall"),
+        *[_mean(m).alias(m) for m in ["wind_speed", "clouds_all", "visibility"]],
     )

@@ -33,7 +33,7 @@ def normalize(v, digits: int = 6):
             return "nan"
         if v == 0:
             return 0.0
-        return float(f"{v:.{digits}g}")
+        return round(v, digits) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x, digits) for x in v)
     if isinstance(v, dict):
