@@ -98,13 +98,15 @@ def _sd_pop(arr: Column) -> Column:
 
 
 def recursive_mean_forecast(obs: DataFrame, start: _dt.date | str, days: int = 30, n: int = 5,
-                            seasonal_offset: float = 0.0) -> DataFrame:
+                            seasonal_offset: float = 0.0, noise: DataFrame | None = None) -> DataFrame:
     """Moving average over a queue of the n latest (temperature, rain) pairs.
 
     For each day: confidence = 1 - sd_pop(queue temperatures) / 10 bounded to
-    [0.6, 0.95]; temperature = queue mean + ``seasonal_offset`` bounded to
-    [15, 40]; rain = max(0, queue rain mean); the prediction joins the queue
-    and the oldest value leaves.
+    [0.6, 0.95]; temperature = queue mean + ``seasonal_offset`` + e bounded to
+    [15, 40] with e = 3 (u1 - 0.5); rain = max(0, R + 0.5 u2 R) for the queue
+    rain mean R; the prediction joins the queue and the oldest value leaves.
+    ``noise`` may supply ``city_name, step, u1, u2``; without it u1 = 0.5 and
+    u2 = 0, the expected path.
     """
     recent = _recent(obs, n)
     queues = recent.groupBy(CITY).agg(
@@ -116,16 +118,26 @@ def recursive_mean_forecast(obs: DataFrame, start: _dt.date | str, days: int = 3
         F.reverse(F.transform("_q", lambda s: s["temperature"])).alias("qt"),
         F.reverse(F.transform("_q", lambda s: s["rainfall"])).alias("qr"),
     )
+    if noise is not None:
+        draws = noise.where(F.col("step").between(0, days - 1)).groupBy(CITY).agg(
+            F.map_from_entries(F.collect_list(F.struct(F.col("step").cast("int"), F.struct("u1", "u2")))).alias("_u"))
+        queues = queues.join(draws, CITY, "left")
+    else:
+        queues = queues.withColumn("_u", F.lit(None).cast("map<int,struct<u1:double,u2:double>>"))
     init = F.struct(
         F.col("qt").alias("qt"), F.col("qr").alias("qr"),
         F.array().cast("array<struct<t:double,r:double,c:double>>").alias("out"),
     )
 
-    def step(acc: Column, _d: Column) -> Column:
+    def step(acc: Column, d: Column) -> Column:
         qt, qr = acc["qt"], acc["qr"]
+        u = F.col("_u")[d]
+        u1 = F.coalesce(u["u1"], F.lit(0.5))
+        u2 = F.coalesce(u["u2"], F.lit(0.0))
+        e = F.lit(3.0) * (u1 - F.lit(0.5))
         conf = clamp(F.lit(1.0) - _sd_pop(qt) / F.lit(10.0), *RECURSIVE_CONFIDENCE_BOUNDS)
-        t = clamp(_mean(qt) + F.lit(float(seasonal_offset)), *TEMP_BOUNDS)
-        r = F.greatest(F.lit(0.0), _mean(qr))
+        t = clamp(_mean(qt) + F.lit(float(seasonal_offset)) + e, *TEMP_BOUNDS)
+        r = F.greatest(F.lit(0.0), _mean(qr) + F.lit(0.5) * u2 * _mean(qr))
         return F.struct(
             F.concat(F.slice(qt, 2, n - 1), F.array(t)).alias("qt"),
             F.concat(F.slice(qr, 2, n - 1), F.array(r)).alias("qr"),

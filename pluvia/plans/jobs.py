@@ -377,10 +377,10 @@ def generate_baseline_forecast(spark: SparkSession, base_dir: str, start: str =
     written = spark.read.parquet(tables.append_path("forecasts"))
     from pluvia.sources.sinks import model_run_row
 
+    counts = obs.agg(F.count_distinct("city_name").alias("cities"), F.count(F.lit(1)).alias("rows")).first()
     run = model_run_row(
         tables, model_id=model_id, created_at=created,
-        cities=obs.agg(F.count_distinct("city_name")).first()[0],
-        data_points=obs.count(),
+        cities=counts["cities"], data_points=counts["rows"],
         accuracy=written.agg(F.avg(F.coalesce("confidence", F.lit(0.0))) * 100).first()[0],
     )
     tables.append("model_runs", run)

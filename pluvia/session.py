@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # min, max and count over Parquet columns answered from file footers
+    "spark.sql.parquet.aggregatePushdown": "true",
     # Python workers multiply small matrices; one BLAS thread each avoids oversubscription.
     "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
     "spark.executorEnv.OMP_NUM_THREADS": "1",

@@ -98,3 +98,22 @@ def test_calendar_covers_every_city_and_step(spark):
 
 def test_data_dir_is_configured():
     assert os.path.isdir(data_dir("sf0.001"))
+
+
+def test_noise_draws_shift_forecasts(spark):
+    obs = five_rows(spark, [20, 22, 24, 26, 28])
+    noise = spark.createDataFrame([("A", 0, 1.0, 1.0), ("A", 1, 0.0, 0.5)], "city_name string, step int, u1 double, u2 double")
+    seasonal = forecast.seasonal_mean_forecast(obs, "2026-05-01", noise=noise).orderBy("date").collect()
+    assert abs(seasonal[0].temperature - 25.5) < 1e-9 and abs(seasonal[0].confidence - 0.75) < 1e-9
+    assert abs(seasonal[2].temperature - (24 + 2 * math.sin(2 * math.pi * 2 / 30))) < 1e-9
+    recursive = forecast.recursive_mean_forecast(obs, "2026-05-01", noise=noise).orderBy("date").collect()
+    assert abs(recursive[0].temperature - 25.5) < 1e-9
+    assert abs(recursive[1].temperature - ((22 + 24 + 26 + 28 + 25.5) / 5 - 1.5)) < 1e-9
+    plain = forecast.recursive_mean_forecast(obs, "2026-05-01").orderBy("date").collect()
+    assert [round(r.temperature, 6) for r in plain[:3]] == [24.0, 24.8, 25.36]
+
+
+def test_noise_draw_values(spark):
+    cities = spark.createDataFrame([("Manila",)], "city_name string")
+    d = {r.step: r for r in forecast.noise_draws(cities, seed=42).collect()}
+    assert len(d) == 30 and abs(d[0].u1 - 0.7153836591169238) < 1e-15
