@@ -531,6 +531,8 @@ def interpolate_daily(spark: SparkSession, base_dir: str, days: int = 5) -> Data
     per_city = (fc.join(F.broadcast(first_dates), "date", "left_semi")
                 .groupBy("date", "city_name").agg(F.avg("temperature").alias("temperature"))
                 .join(coords, "city_name"))
+    enough = per_city.groupBy("date").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 3).select("date")
+    per_city = per_city.join(F.broadcast(enough), "date", "left_semi")
     grid = spatial.spatial_grid(_mapped_means(spark, base_dir))
     surf = spatial.interpolate(per_city.withColumn("surface", F.col("date").cast("string")), grid, ["temperature"])
     return surf.select(F.col("surface").cast("date").alias("date"), "i", "j", "temperature")
