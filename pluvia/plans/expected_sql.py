@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose results SQL can state exactly.
+"""Expected-result SQL for the jobs whose results SQL can state exactly.
 
 Each ``sql/<query>.sql`` file computes what the job of the same name returns,
 over views named like the tables. The tests run them in DuckDB and compare.
@@ -11,7 +11,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
-def reference_queries() -> dict[str, str]:
+def expected_queries() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file beside the jobs."""
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL states (DuckDB over the same tables)."""
+"""Every job with expected-result SQL returns exactly the rows the SQL states (DuckDB over the same tables)."""
 
 from __future__ import annotations
 
@@ -7,16 +7,16 @@ from compare import diff, duck_connection
 from conftest import data_dir
 
 from pluvia.plans import jobs
-from pluvia.plans.reference_sql import reference_queries
+from pluvia.plans.expected_sql import expected_queries
 
-NAMES = sorted(n for n in reference_queries() if hasattr(jobs, n))
+NAMES = sorted(n for n in expected_queries() if hasattr(jobs, n))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     base = data_dir(folder)
     con = duck_connection(base)
     result = getattr(jobs, name)(spark, base)
-    problem = diff(result, con, reference_queries()[name])
+    problem = diff(result, con, expected_queries()[name])
     assert problem is None, problem
