@@ -131,17 +131,17 @@ def ingest_uploads_zero_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _append_observations(tables: Tables, readings: DataFrame) -> None:
-    existing = tables.read("observations").select("id")
-    with_ids = next_ids(readings, existing)
-    columns = ["id"] + uploads.UPLOAD_READING_COLUMNS
-    with_ids.select(*columns).write.mode("append").parquet(tables.append_path("observations"))
+    from pluvia.sources.sinks import append_observations
+
+    append_observations(tables, readings)
 
 
 def ingest_uploads_sparse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Parse uploads keeping optional measures sparse, and append them to observations."""
+    """Parse uploads keeping optional measures sparse, append them, and store the new table summary."""
     tables = _tables(spark, base_dir, "ingest-sparse")
     readings = uploads.parse_uploads(tables.read("csv_uploads"), "sparse")
     _append_observations(tables, readings)
+    series.dataset_summary(tables.read("observations")).write.mode("overwrite").parquet(tables.append_path("summary"))
     stored = spark.read.parquet(tables.append_path("observations"))
     return stored.select(*uploads.UPLOAD_READING_COLUMNS)
 
@@ -371,11 +371,9 @@ def generate_baseline_forecast(spark: SparkSession, base_dir: str, start: str =
     obs = tables.read("observations")
     created = created_at or _now()
     fc = forecast.baseline_forecast(series.distinct_cities(obs), tables.read("city_normals"), start)
-    fc_ids = next_ids(fc, tables.read("forecasts").select("id"))
-    fc_ids.withColumn("created_at", F.lit(created).cast("timestamp_ntz")).select(
-        "id", *forecast.FORECAST_COLUMNS, "created_at").write.mode("append").parquet(tables.append_path("forecasts"))
-    written = spark.read.parquet(tables.append_path("forecasts"))
-    from pluvia.sources.sinks import model_run_row
+    from pluvia.sources.sinks import append_forecasts, model_run_row
+
+    written = append_forecasts(tables, fc, created)
 
     counts = obs.agg(F.count_distinct("city_name").alias("cities"), F.count(F.lit(1)).alias("rows")).first()
     run = model_run_row(
@@ -477,10 +475,9 @@ def lstm_forecast_run(spark: SparkSession, base_dir: str, last_date: str = SEED_
     tables, daily, fit, model, created = _train(spark, base_dir, "lstm-forecast")
     seeds = series.forecast_seeds(daily, last_date)
     fc = lstm.forecast_cities(seeds, model.params, fit, start, days)
-    with_ids = next_ids(fc, tables.read("forecasts").select("id"))
-    with_ids.withColumn("created_at", F.lit(created).cast("timestamp_ntz")).select(
-        "id", *forecast.FORECAST_COLUMNS, "created_at").write.mode("append").parquet(tables.append_path("forecasts"))
-    return spark.read.parquet(tables.append_path("forecasts")).select(*forecast.FORECAST_COLUMNS)
+    from pluvia.sources.sinks import append_forecasts
+
+    return append_forecasts(tables, fc, created).select(*forecast.FORECAST_COLUMNS)
 
 
 # ---------------------------------------------------------------- surfaces

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.functions import format_date_iso, format_fixed, report_slug
-from pluvia.sources.tables import MODEL_RUNS, TRAINING_HISTORY, Tables
+from pluvia.sources.tables import FORECASTS, MODEL_RUNS, OBSERVATIONS, TRAINING_HISTORY, Tables, conform, next_ids
 
 # Header of the forecast CSV export.
 EXPORT_HEADER = ["City", "Date", "Temperature (°C)", "Rainfall (mm)", "Confidence"]
@@ -67,3 +67,29 @@ def model_run_row(tables: Tables, model_id: str, created_at: _dt.datetime, citie
     schema = MODEL_RUNS
     df = spark.createDataFrame(row, schema)
     return df.withColumn("training_history", F.col("training_history").cast(TRAINING_HISTORY))
+
+
+def append_observations(tables: Tables, readings: DataFrame, keep: tuple[str, ...] = ("upload_id", "line")) -> None:
+    """Append readings to the observations table with new unique ids.
+
+    Columns absent from the readings are stored as null; provenance columns
+    listed in ``keep`` (when present) are stored beside the observation columns.
+    """
+    with_ids = next_ids(readings, tables.read("observations").select("id"))
+    present = set(with_ids.columns)
+    cols = [(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in OBSERVATIONS.fields]
+    extra = [c for c in keep if c in present]
+    with_ids.select(*cols, *extra).write.mode("append").parquet(tables.append_path("observations"))
+
+
+def append_forecasts(tables: Tables, forecasts: DataFrame, created_at: _dt.datetime) -> DataFrame:
+    """Append one run's forecast rows with new ids and one created_at, partitioned by date.
+
+    Date partitions let later date-range lookups skip whole folders. Returns
+    the stored rows of the append folder.
+    """
+    with_ids = next_ids(forecasts, tables.read("forecasts").select("id"))
+    stamped = with_ids.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz"))
+    conform(stamped, FORECASTS).write.mode("append").partitionBy("date").parquet(tables.append_path("forecasts"))
+    return tables.spark.read.parquet(tables.append_path("forecasts"))
