@@ -73,3 +73,36 @@ def test_contour_bands_cover_range(spark):
     assert set(bands.values()) == set(range(1, 21))
     flat = spark.createDataFrame([(0, 0, 5.0), (0, 1, 5.0)], "i int, j int, v double")
     assert {r.band for r in spatial.contour_bands(flat, "v").collect()} == {1}
+
+
+def test_surface_matches_brute_force_search_over_triangles(spark):
+    import duckdb
+    from conftest import data_dir
+
+    from pluvia.plans import jobs
+
+    base = data_dir("odd")
+    con = duckdb.connect()
+    rows = con.execute(f"""
+        WITH m AS (SELECT city_name, avg(temperature) AS t FROM '{base}/forecasts.parquet' GROUP BY 1)
+        SELECT c.lon, c.lat, avg(m.t) FROM m JOIN '{base}/city_coords.parquet' c USING (city_name)
+        GROUP BY c.lon, c.lat ORDER BY 1, 2""").fetchall()
+    pts = np.array([r[:2] for r in rows])
+    vals = np.array([r[2] for r in rows])
+    tris = spatial.delaunay(pts)
+    lon0, lon1, lat0, lat1 = pts[:, 0].min(), pts[:, 0].max(), pts[:, 1].min(), pts[:, 1].max()
+    for r in jobs.interpolate_surface(spark, base).collect():
+        px, py = lon0 + r.j * (lon1 - lon0) / 99, lat0 + r.i * (lat1 - lat0) / 99
+        expected = None
+        for a, b, c in tris:
+            (ax, ay), (bx, by), (cx, cy) = pts[a], pts[b], pts[c]
+            det = (by - cy) * (ax - cx) + (cx - bx) * (ay - cy)
+            l1 = ((by - cy) * (px - cx) + (cx - bx) * (py - cy)) / det
+            l2 = ((cy - ay) * (px - cx) + (ax - cx) * (py - cy)) / det
+            if min(l1, l2, 1 - l1 - l2) >= -1e-9:
+                expected = l1 * vals[a] + l2 * vals[b] + (1 - l1 - l2) * vals[c]
+                break
+        if expected is None:
+            assert r.temperature is None
+        else:
+            assert abs(r.temperature - expected) < 1e-9
