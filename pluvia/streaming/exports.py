@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pluvia.sources.exports import TYPED_READING_COLUMNS, type_exports
 from pluvia.sources.tables import RAW_READINGS
-from pluvia.streaming.sinks import write_batch
+from pluvia.streaming.sinks import run_query, write_batch
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"'}
 
 
 def run_export_stream(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = 1) -> None:
-    """Type every export file available under ``landing_dir``, then stop."""
+                      files_per_trigger: int = 1, continuous: bool = False, interval: str = "1 minute"):
+    """Type the export files under ``landing_dir``: until caught up, or continuously."""
     reader = spark.readStream.schema(RAW_READINGS).option("maxFilesPerTrigger", files_per_trigger)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
@@ -29,9 +29,8 @@ def run_export_stream(spark: SparkSession, landing_dir: str, store_dir: str, che
     def commit(batch: DataFrame, batch_id: int) -> None:
         write_batch(type_exports(batch), f"{store_dir}/readings", batch_id)
 
-    query = (stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(commit).option("checkpointLocation", checkpoint_dir)
+    return run_query(writer, continuous, interval)
 
 
 def streamed_readings(spark: SparkSession, store_dir: str) -> DataFrame:

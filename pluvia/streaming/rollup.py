@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pluvia.functions import nan_to_null
 from pluvia.sources.tables import OBSERVATIONS
-from pluvia.streaming.sinks import write_batch
+from pluvia.streaming.sinks import run_query, write_batch
 
 CITY = "city_name"
 MEAN_MEASURES = ["temperature", "wind_speed", "clouds_all", "visibility"]
@@ -36,17 +36,16 @@ def _state_aggregates():
 
 
 def run_rollup_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = 1) -> None:
-    """Fold every observation file available under ``source_dir`` into the daily state, then stop."""
+                      files_per_trigger: int = 1, continuous: bool = False, interval: str = "1 minute"):
+    """Fold the observation files under ``source_dir`` into the daily state: until caught up, or continuously."""
     stream = (spark.readStream.schema(OBSERVATIONS).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir))
     keyed = stream.where(F.col(CITY).isNotNull() & F.col("datetime").isNotNull())
     state = keyed.groupBy(CITY, F.to_date("datetime").alias("date")).agg(*_state_aggregates())
-    query = (state.writeStream.outputMode("update")
-             .foreachBatch(lambda df, bid: write_batch(df, f"{store_dir}/updates", bid))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (state.writeStream.outputMode("update")
+              .foreachBatch(lambda df, bid: write_batch(df, f"{store_dir}/updates", bid))
+              .option("checkpointLocation", checkpoint_dir))
+    return run_query(writer, continuous, interval)
 
 
 def _mean(m: str):

@@ -26,3 +26,15 @@ def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_dir)
+
+
+def run_query(writer, continuous: bool, interval: str):
+    """Start a stream: until caught up (``availableNow``), or continuously every ``interval``.
+
+    Returns None once a catch-up run has finished, or the running query handle.
+    """
+    if continuous:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return None

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from pluvia.sources import uploads
 from pluvia.sources.tables import CSV_UPLOADS, OBSERVATIONS
-from pluvia.streaming.sinks import read_batches, write_batch
+from pluvia.streaming.sinks import read_batches, run_query, write_batch
 
 
 def _committed_ids(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
@@ -47,19 +47,19 @@ def process_upload_batch(batch: DataFrame, batch_id: int, store_dir: str) -> Non
 
 
 def run_upload_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = 1) -> None:
-    """Process every upload file available under ``source_dir``, then stop.
+                      files_per_trigger: int = 1, continuous: bool = False, interval: str = "1 minute"):
+    """Process the upload files under ``source_dir``: until caught up, or continuously.
 
     Calling it again with the same ``checkpoint_dir`` and ``store_dir``
     processes only files that arrived since; nothing is processed twice.
+    With ``continuous`` the running query is returned.
     """
     stream = (spark.readStream.schema(CSV_UPLOADS)
               .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
-    query = (stream.writeStream
-             .foreachBatch(lambda df, bid: process_upload_batch(df, bid, store_dir))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, bid: process_upload_batch(df, bid, store_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    return run_query(writer, continuous, interval)
 
 
 def streamed_lines(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -88,3 +88,17 @@ def test_export_stream_types_each_file_once(spark):
 
 def test_read_batches_before_first_batch(spark):
     assert sinks.read_batches(spark, _run_dir() + "/nothing") is None
+
+
+def test_continuous_mode_returns_a_running_query(spark):
+    run = _run_dir()
+    t = dt.datetime(2026, 3, 1, 6)
+    spark.createDataFrame([(1, "A", t, 20.0, 1.0, None, None, None, None, None)], OBSERVATIONS) \
+        .write.parquet(f"{run}/in")
+    query = rollup.run_rollup_stream(spark, f"{run}/in", f"{run}/store", f"{run}/ck",
+                                     continuous=True, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert rollup.current_daily(spark, f"{run}/store").count() == 1
+    finally:
+        query.stop()
