@@ -91,7 +91,11 @@ def _tri_area(pts, t):
 
 
 def delaunay(pts: np.ndarray) -> list[tuple[int, int, int]]:
-    """Bowyer-Watson triangulation of distinct 2-D points; empty for fewer than 3 or collinear points."""
+    """Bowyer-Watson triangulation of distinct 2-D points; empty for fewer than 3 or collinear points.
+
+    Circumcircles live in NumPy arrays, so finding the triangles a new point
+    invalidates is one vectorised test per point.
+    """
     n = len(pts)
     if n < 3:
         return []
@@ -100,28 +104,48 @@ def delaunay(pts: np.ndarray) -> list[tuple[int, int, int]]:
     if hull <= _EPS * span * span:
         return []
     cx0, cy0 = pts[:, 0].mean(), pts[:, 1].mean()
+    out: list[tuple[int, int, int]] = []
     for scale in (100.0, 1e4, 1e6):
         r = span * scale
         work = np.vstack([pts, [[cx0 - 2 * r, cy0 - r], [cx0 + 2 * r, cy0 - r], [cx0, cy0 + 2 * r]]])
-        tris = {(n, n + 1, n + 2): _circumcircle(*work[n], *work[n + 1], *work[n + 2])}
+        cap = 8 * n + 16
+        tri = np.zeros((cap, 3), dtype=np.int64)
+        circ = np.zeros((cap, 3))
+        alive = np.zeros(cap, dtype=bool)
+        count = 0
+
+        def add(a: int, b: int, c: int) -> None:
+            nonlocal tri, circ, alive, count, cap
+            cc = _circumcircle(*work[a], *work[b], *work[c])
+            if cc is None:
+                return
+            if count == cap:
+                cap *= 2
+                tri = np.resize(tri, (cap, 3))
+                circ = np.resize(circ, (cap, 3))
+                alive = np.concatenate([alive, np.zeros(cap - len(alive), dtype=bool)])
+            tri[count], circ[count], alive[count] = (a, b, c), cc, True
+            count += 1
+
+        add(n, n + 1, n + 2)
         for k in range(n):
             px, py = work[k]
-            bad = [t for t, cc in tris.items() if cc is not None and (px - cc[0]) ** 2 + (py - cc[1]) ** 2 < cc[2] * (1 + 1e-12)]
-            edges = {}
-            for t in bad:
+            live = np.flatnonzero(alive[:count])
+            d2 = (circ[live, 0] - px) ** 2 + (circ[live, 1] - py) ** 2
+            bad = live[d2 < circ[live, 2] * (1 + 1e-12)]
+            edges: dict[tuple[int, int], int] = {}
+            for t in tri[bad]:
                 for e in ((t[0], t[1]), (t[1], t[2]), (t[2], t[0])):
-                    key = tuple(sorted(e))
+                    key = (int(min(e)), int(max(e)))
                     edges[key] = edges.get(key, 0) + 1
-                del tris[t]
-            for (a, b), count in edges.items():
-                if count == 1:
-                    cc = _circumcircle(*work[a], *work[b], px, py)
-                    if cc is not None:
-                        tris[(a, b, k)] = cc
-        out = [t for t in tris if max(t) < n]
+            alive[bad] = False
+            for (a, b), seen in edges.items():
+                if seen == 1:
+                    add(a, b, k)
+        out = [tuple(sorted(map(int, tri[i]))) for i in np.flatnonzero(alive[:count]) if tri[i].max() < n]
         if abs(sum(_tri_area(pts, t) for t in out) - hull) <= 1e-9 * max(hull, 1.0):
-            return [tuple(sorted(t)) for t in out]
-    return [tuple(sorted(t)) for t in out]
+            return out
+    return out
 
 
 _TRIANGLES = T.StructType([
