@@ -77,6 +77,24 @@ def _matrix(values: pd.Series, width: int) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values]).reshape(len(values), width)
 
 
+def one_partition_per_shard(df: DataFrame, shards: int) -> DataFrame:
+    """Hash-partition so that each shard 0..shards-1 lands alone in its own partition.
+
+    Hash partitioning places a key in ``pmod(hash(key), n)``, so two shard ids
+    can share a task while another task idles. For every shard a partition
+    key that hashes to that shard's own partition is looked up once (over a
+    small range of integers) and the rows are partitioned on it.
+    """
+    spark = df.sparkSession
+    k = F.col("id").cast("int")
+    candidates = spark.range(0, 64 * shards).select(k.alias("k"), F.pmod(F.hash(k), F.lit(shards)).alias("p"))
+    picks = {r["p"]: r["k"] for r in candidates.groupBy("p").agg(F.min("k").alias("k")).collect()}
+    if len(picks) < shards:
+        return df.repartition(shards, "shard")
+    keys = F.create_map(*[v for s in range(shards) for v in (F.lit(s), F.lit(picks[s]))])
+    return df.withColumn("_pkey", keys[F.col("shard")]).repartition(shards, "_pkey").drop("_pkey")
+
+
 def prepare_samples(split_samples: DataFrame, shards: int | None = None) -> tuple[DataFrame, int]:
     """Flatten windows, drop samples with gaps and assign shards by a hash of the key."""
     clean = split_samples.where(
@@ -140,7 +158,7 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
     prepared, shards = prepare_samples(samples, shards)
     # Every epoch rereads the samples: cut the lineage into the shared
     # checkpoint folder so a lost executor rereads them instead of recomputing.
-    prepared = prepared.repartition(shards, "shard").checkpoint(eager=True).cache()
+    prepared = one_partition_per_shard(prepared, shards).checkpoint(eager=True).cache()
     try:
         flat = net.flatten(net.init_params(seed))
         m = np.zeros_like(flat)
