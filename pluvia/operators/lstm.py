@@ -33,7 +33,7 @@ CITY = "city_name"
 MAX_EPOCHS = 50
 PATIENCE = 5
 BATCH_SIZE = 32
-SAMPLES_PER_SHARD = 4096
+SAMPLES_PER_SHARD = 2048
 MAX_SHARDS = 64
 # Forecast bounds of the model: temperature in [0, 50] °C, rain at least 0.
 TEMP_RANGE = (0.0, 50.0)
