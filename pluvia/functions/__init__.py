@@ -5,6 +5,7 @@ from pluvia.functions.scalar import (
     clamp,
     clean_field,
     confidence_badge,
+    default_missing,
     format_date_long,
     format_date_iso,
     format_fixed,
@@ -24,6 +25,7 @@ __all__ = [
     "clamp",
     "clean_field",
     "confidence_badge",
+    "default_missing",
     "format_date_long",
     "format_date_iso",
     "format_fixed",

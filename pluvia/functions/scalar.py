@@ -87,6 +87,22 @@ def parse_datetime(c: Column | str, offsets: str = "utc") -> Column:
     )
 
 
+def default_missing(value: Column | str, text: Column | str | None = None, mode: str = "zero") -> Column:
+    """Missing-value policy for a parsed measure.
+
+    ``mode='zero'``: an empty source field (``text == ''``) becomes 0.
+    ``mode='null'``: a stored 0 means "was empty" and becomes null.
+    """
+    v = _col(value)
+    if mode == "zero":
+        if text is None:
+            return F.coalesce(v, F.lit(0.0))
+        return F.when(_col(text) == "", F.lit(0.0)).otherwise(v)
+    if mode == "null":
+        return F.when(v != 0, v)
+    raise ValueError("mode must be 'zero' or 'null'")
+
+
 def clamp(c: Column | str, lo: float | None = None, hi: float | None = None) -> Column:
     """Bound a value to [lo, hi]; null stays null (``least``/``greatest`` skip nulls)."""
     c = _col(c)

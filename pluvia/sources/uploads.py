@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pluvia.functions import clean_field, parse_datetime, parse_measure
+from pluvia.functions import clean_field, default_missing, parse_datetime, parse_measure
 from pluvia.sources.tables import spread_small_input
 
 # Source header names bound to the stored observation columns.
@@ -104,8 +104,7 @@ def _rain_zero_default() -> Column:
 
 
 def _sparse_optional(name: str) -> Column:
-    v = _measure(name)
-    return F.when(v != 0, v)
+    return default_missing(_measure(name), mode="null")
 
 
 def parse_uploads(uploads: DataFrame, mode: str = "zero_fill") -> DataFrame:
@@ -117,9 +116,9 @@ def parse_uploads(uploads: DataFrame, mode: str = "zero_fill") -> DataFrame:
     if mode not in ("zero_fill", "sparse"):
         raise ValueError("mode must be 'zero_fill' or 'sparse'")
     lines = upload_lines(uploads)
-    temperature = F.when(_empty("temperature"), F.lit(0.0)).otherwise(_measure("temperature"))
+    temperature = default_missing(_measure("temperature"), F.col("f_temperature"))
     if mode == "zero_fill":
-        optional = [F.when(_empty(m), F.lit(0.0)).otherwise(_measure(m)).alias(m) for m in OPTIONAL_MEASURES]
+        optional = [default_missing(_measure(m), F.col("f_" + m)).alias(m) for m in OPTIONAL_MEASURES]
     else:
         optional = [_sparse_optional(m).alias(m) for m in OPTIONAL_MEASURES]
     typed = lines.select(
@@ -130,8 +129,13 @@ def parse_uploads(uploads: DataFrame, mode: str = "zero_fill") -> DataFrame:
         _rain_zero_default().alias("rainfall"),
         *optional,
     )
-    return typed.where((F.col("city_name") != "") & F.col("temperature").isNotNull()
-                       & F.col("datetime").isNotNull())
+    return filter_valid_rows(typed)
+
+
+def filter_valid_rows(readings: DataFrame) -> DataFrame:
+    """Keep readings with a non-empty city, a numeric temperature and a parsed datetime."""
+    return readings.where(F.col("city_name").isNotNull() & (F.col("city_name") != "")
+                          & F.col("temperature").isNotNull() & F.col("datetime").isNotNull())
 
 
 def validate_upload_lines(lines: DataFrame) -> DataFrame:

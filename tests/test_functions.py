@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pluvia.functions import (
-    clamp, clean_field, confidence_badge, format_date_long, format_fixed, parse_datetime,
+    clamp, clean_field, confidence_badge, default_missing, format_date_long, format_fixed, parse_datetime,
     parse_measure, rainfall_band, report_slug, temperature_band, uniform_hash,
 )
 from pluvia.operators.reports import sort_forecasts
@@ -84,3 +84,9 @@ def test_table_order_uses_root_collation(spark):
     df = spark.createDataFrame(rows, "id long, city_name string, date date")
     out = sort_forecasts(df).orderBy("position").select("city_name").collect()
     assert [r[0] for r in out] == ["bago", "Biñan", "Bislig"]
+
+
+def test_default_missing_modes(spark):
+    df = spark.createDataFrame([("", None), ("0", 0.0), ("3", 3.0), ("x", None)], "t string, v double")
+    assert col_values(df, default_missing("v", "t")) == [0.0, 0.0, 3.0, None]
+    assert col_values(df, default_missing("v", mode="null")) == [None, None, 3.0, None]
