@@ -23,10 +23,19 @@ SEED_END = "2026-04-30"
 EXAMPLE_CITY = "Malinawon City"
 
 
-def _tables(spark: SparkSession, base_dir: str, run: str | None = None) -> Tables:
+def _tables(spark: SparkSession, base_dir: str, run: str | None = None, store_dir: str | None = None) -> Tables:
+    """Base tables, with appends going to ``store_dir`` when given, else to a fresh run folder."""
+    if store_dir is not None:
+        return Tables(spark, base_dir, store_dir)
     return Tables(spark, base_dir, new_run_dir(spark, run) if run else None)
 
 
+def _run_id() -> str:
+    import uuid
+
+    return uuid.uuid4().hex
+
+
 def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
@@ -117,43 +126,42 @@ def forecast_seeds(spark: SparkSession, base_dir: str, last_date: str | None = S
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_uploads_zero_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_uploads_zero_fill(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse uploads leniently, append kept rows to observations, return the rows appended.
 
     The appended rows carry new unique ids; the count of returned rows is the
-    number of rows inserted.
+    number of rows inserted. Appends go to ``store_dir`` when given (runs
+    sharing it accumulate), else to a fresh run folder.
     """
-    tables = _tables(spark, base_dir, "ingest-zero-fill")
+    tables = _tables(spark, base_dir, "ingest-zero-fill", store_dir)
     readings = uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill")
-    _append_observations(tables, readings)
-    stored = spark.read.parquet(tables.append_path("observations"))
-    return stored.select(*uploads.UPLOAD_READING_COLUMNS)
+    return _append_observations(tables, readings).select(*uploads.UPLOAD_READING_COLUMNS)
 
 
-def _append_observations(tables: Tables, readings: DataFrame) -> None:
+def _append_observations(tables: Tables, readings: DataFrame) -> DataFrame:
     from pluvia.sources.sinks import append_observations
 
-    append_observations(tables, readings)
+    return append_observations(tables, readings, _run_id())
 
 
-def ingest_uploads_sparse(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_uploads_sparse(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse uploads keeping optional measures sparse, append them, and store the new table summary."""
-    tables = _tables(spark, base_dir, "ingest-sparse")
+    tables = _tables(spark, base_dir, "ingest-sparse", store_dir)
     readings = uploads.parse_uploads(tables.read("csv_uploads"), "sparse")
-    _append_observations(tables, readings)
+    stored = _append_observations(tables, readings)
     series.dataset_summary(tables.read("observations")).write.mode("overwrite").parquet(tables.append_path("summary"))
-    stored = spark.read.parquet(tables.append_path("observations"))
     return stored.select(*uploads.UPLOAD_READING_COLUMNS)
 
 
-def ingest_uploads_validated(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_uploads_validated(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Validate every upload line; quarantine rejects, append valid rows, keep parser complaints."""
-    tables = _tables(spark, base_dir, "ingest-validated")
+    tables = _tables(spark, base_dir, "ingest-validated", store_dir)
     raw = tables.read("csv_uploads")
-    checked = uploads.validate_uploads(raw)
+    run = _run_id()
+    checked = uploads.validate_uploads(raw).withColumn("run_id", F.lit(run))
     path = tables.append_path("validated_lines")
-    checked.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    checked.write.mode("append").parquet(path)
+    stored = spark.read.parquet(path).where(F.col("run_id") == run)
     stored.where(F.col("reason").isNotNull()).select(
         "upload_id", "file_name", "line", "raw_line", "reason", *[c for c in stored.columns if c.startswith("f_")]
     ).write.mode("append").parquet(tables.append_path("quarantine"))
@@ -167,13 +175,15 @@ def ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return uploads.upload_summary(_tables(spark, base_dir).read("csv_uploads"))
 
 
-def upload_and_summarize(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Zero-fill ingest appended to observations, then the new table summary."""
-    tables = _tables(spark, base_dir, "upload")
+def upload_and_summarize(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Zero-fill ingest appended to observations, then the new table summary.
+
+    With a shared ``store_dir`` every run appends again and the summary counts
+    all appended rows; by default each run appends to a fresh folder.
+    """
+    tables = _tables(spark, base_dir, "upload", store_dir)
     readings = uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill")
-    _append_observations(tables, readings)
-    inserted = spark.read.parquet(tables.append_path("observations")).agg(
-        F.count(F.lit(1)).alias("rows_inserted"))
+    inserted = _append_observations(tables, readings).agg(F.count(F.lit(1)).alias("rows_inserted"))
     summary = series.dataset_summary(tables.read("observations"))
     return inserted.crossJoin(summary)
 
@@ -365,15 +375,16 @@ def hottest_cities_forecast(spark: SparkSession, base_dir: str, start: str = FOR
 
 
 def generate_baseline_forecast(spark: SparkSession, base_dir: str, start: str = FORECAST_START,
-                               model_id: str = "baseline-v1.0", created_at: _dt.datetime | None = None) -> DataFrame:
+                               model_id: str = "baseline-v1.0", created_at: _dt.datetime | None = None,
+                               store_dir: str | None = None) -> DataFrame:
     """Baseline forecast from climate normals, appended as one run with its model_runs row."""
-    tables = _tables(spark, base_dir, "baseline")
+    tables = _tables(spark, base_dir, "baseline", store_dir)
     obs = tables.read("observations")
     created = created_at or _now()
     fc = forecast.baseline_forecast(series.distinct_cities(obs), tables.read("city_normals"), start)
     from pluvia.sources.sinks import append_forecasts, model_run_row
 
-    written = append_forecasts(tables, fc, created)
+    written = append_forecasts(tables, fc, created, _run_id())
 
     counts = obs.agg(F.count_distinct("city_name").alias("cities"), F.count(F.lit(1)).alias("rows")).first()
     run = model_run_row(
@@ -477,7 +488,7 @@ def lstm_forecast_run(spark: SparkSession, base_dir: str, last_date: str = SEED_
     fc = lstm.forecast_cities(seeds, model.params, fit, start, days)
     from pluvia.sources.sinks import append_forecasts
 
-    return append_forecasts(tables, fc, created).select(*forecast.FORECAST_COLUMNS)
+    return append_forecasts(tables, fc, created, _run_id()).select(*forecast.FORECAST_COLUMNS)
 
 
 # ---------------------------------------------------------------- surfaces

@@ -69,27 +69,33 @@ def model_run_row(tables: Tables, model_id: str, created_at: _dt.datetime, citie
     return df.withColumn("training_history", F.col("training_history").cast(TRAINING_HISTORY))
 
 
-def append_observations(tables: Tables, readings: DataFrame, keep: tuple[str, ...] = ("upload_id", "line")) -> None:
-    """Append readings to the observations table with new unique ids.
+def append_observations(tables: Tables, readings: DataFrame, run_id: str,
+                        keep: tuple[str, ...] = ("upload_id", "line")) -> DataFrame:
+    """Append readings to the observations table with new unique ids; returns this run's rows.
 
     Columns absent from the readings are stored as null; provenance columns
-    listed in ``keep`` (when present) are stored beside the observation columns.
+    listed in ``keep`` (when present) and the ``run_id`` are stored beside the
+    observation columns, so a store shared by many runs can return one run's rows.
     """
     with_ids = next_ids(readings, tables.read("observations").select("id"))
     present = set(with_ids.columns)
     cols = [(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in OBSERVATIONS.fields]
     extra = [c for c in keep if c in present]
-    with_ids.select(*cols, *extra).write.mode("append").parquet(tables.append_path("observations"))
+    path = tables.append_path("observations")
+    with_ids.select(*cols, *extra, F.lit(run_id).alias("run_id")).write.mode("append").parquet(path)
+    return tables.spark.read.parquet(path).where(F.col("run_id") == run_id)
 
 
-def append_forecasts(tables: Tables, forecasts: DataFrame, created_at: _dt.datetime) -> DataFrame:
+def append_forecasts(tables: Tables, forecasts: DataFrame, created_at: _dt.datetime, run_id: str) -> DataFrame:
     """Append one run's forecast rows with new ids and one created_at, partitioned by date.
 
     Date partitions let later date-range lookups skip whole folders. Returns
-    the stored rows of the append folder.
+    this run's stored rows.
     """
     with_ids = next_ids(forecasts, tables.read("forecasts").select("id"))
     stamped = with_ids.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz"))
-    conform(stamped, FORECASTS).write.mode("append").partitionBy("date").parquet(tables.append_path("forecasts"))
-    return tables.spark.read.parquet(tables.append_path("forecasts"))
+    path = tables.append_path("forecasts")
+    (conform(stamped, FORECASTS).withColumn("run_id", F.lit(run_id))
+     .write.mode("append").partitionBy("date").parquet(path))
+    return tables.spark.read.parquet(path).where(F.col("run_id") == run_id)

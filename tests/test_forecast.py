@@ -117,3 +117,20 @@ def test_noise_draw_values(spark):
     cities = spark.createDataFrame([("Manila",)], "city_name string")
     d = {r.step: r for r in forecast.noise_draws(cities, seed=42).collect()}
     assert len(d) == 30 and abs(d[0].u1 - 0.7153836591169238) < 1e-15
+
+
+def test_upload_job_twice_on_one_store_counts_twice(spark):
+    import tempfile
+
+    from pluvia.plans import jobs
+
+    base = data_dir("sf0.001")
+    store = tempfile.mkdtemp(prefix="pluvia-store-test-")
+    first = jobs.upload_and_summarize(spark, base, store_dir=store).first()
+    second = jobs.upload_and_summarize(spark, base, store_dir=store).first()
+    assert second.rows_inserted == first.rows_inserted > 0
+    assert second.row_count == first.row_count + first.rows_inserted
+    fresh = jobs.upload_and_summarize(spark, base).first()
+    assert fresh.row_count == first.row_count
+    ids = spark.read.parquet(store + "/observations").select("id")
+    assert ids.count() == ids.distinct().count() == 2 * first.rows_inserted
