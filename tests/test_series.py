@@ -141,3 +141,15 @@ def test_eligible_cities_thresholds(spark):
     got = {r.city_name: r for r in series.eligible_cities(obs_rows(spark, rows)).collect()}
     assert (got["A"].n_rows, got["A"].n_days, got["A"].can_train, got["A"].can_seed) == (12, 6, True, True)
     assert (got["B"].n_rows, got["B"].n_days, got["B"].can_average) == (4, 1, False)
+
+
+def test_approx_city_count_within_five_percent(spark):
+    from conftest import data_dir
+
+    from pluvia.sources.tables import read_table
+
+    obs = read_table(spark, data_dir("sf0.01"), "observations")
+    exact = series.dataset_summary(obs).first()
+    approx = series.approx_dataset_summary(obs).first()
+    assert abs(approx.cities - exact.cities) <= 0.05 * exact.cities
+    assert (approx.row_count, approx.first_ts, approx.last_ts) == (exact.row_count, exact.first_ts, exact.last_ts)
