@@ -163,7 +163,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(docs.mapInArrow(_sketches, _SKETCH), "sketches")
     same_set = ["n_shingles", "key1", "key2"]
-    groups = sketches.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id"))
+    groups = stored(sketches.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id")), "equal-sets")
     first = groups.select(F.col("first_id").alias("doc_id"))
 
     ordered = sketches.select("doc_id", "n_shingles", "signature").join(first, "doc_id").mapInArrow(_orders, _SORTED)
@@ -173,7 +173,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     candidates = stored(candidates, "candidates")
 
     involved = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(involved, "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary"), "shingle-sets")
+    # the ids grow with the corpus, so they are never broadcast
+    sets = stored(docs.join(involved.hint("merge"), "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary"), "shingle-sets")
     ends = candidates.select("a", "b", "estimate", F.explode(F.array("a", "b")).alias("end"))
     best = Window.partitionBy("end").orderBy(F.desc("estimate"), "a", "b")
     nearest = ends.withColumn("place", F.row_number().over(best)).where("place <= 2").select("a", "b").distinct()
