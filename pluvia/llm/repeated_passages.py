@@ -110,11 +110,11 @@ def _spans(bucket: pa.Table) -> pa.RecordBatch:
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (place[1:] != place[:-1] + 1)
     begin = np.flatnonzero(new)
-    last = np.append(begin[1:], len(owner)) - 1
+    last = np.append(begin[1:], len(owner))[: len(begin)] - 1
     told = np.flatnonzero(np.diff(at) == 0)
     rows = np.concatenate([owner[begin], told])
     first = np.concatenate([place[begin], start[told]])
-    final = np.concatenate([place[last], start[told] + length[told] - 1]) if len(last) else start[told] + length[told] - 1
+    final = np.concatenate([place[last], start[told] + length[told] - 1])
     ids = bucket.column("doc_id").combine_chunks().take(pa.array(rows))
     return pa.RecordBatch.from_arrays([ids, pa.array(first.astype(np.int32)), pa.array((final + WINDOW_WORDS).astype(np.int32))], names=["doc_id", "start", "stop"])
 
