@@ -87,9 +87,9 @@ def _match_lines(docs: DataFrame, known: DataFrame, templates: dict[str, list[st
     index = docs.sparkSession.createDataFrame(prefixes, "word string, label string, template array<string>, place int, needed int")
     literal = lambda words: F.array(*map(F.lit, words))
 
-    # a document without any prefix word has no line with one
-    hopeful = known.where(F.arrays_overlap("known", literal(sorted({word for word, *_ in prefixes})))).select("doc_id").distinct()
-    lines = docs.select("doc_id", "text").join(hopeful, "doc_id", "left_semi").select("doc_id", F.explode(F.split("text", r"\n")).alias("line"))
+    # a document without any prefix word has no line with one; testing the texts again spares shuffling them
+    hopeful = F.arrays_overlap(_words(F.lower("text")), literal(sorted({word for word, *_ in prefixes})))
+    lines = docs.where("doc_id is not null").where(hopeful).select("doc_id", F.explode(F.split("text", r"\n")).alias("line"))
     blocks = lines.select("doc_id", F.array_intersect(literal(vocabulary), _words(F.lower("line"))).alias("words"))
     shared = blocks.select("doc_id", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(index), "word")
     possible = shared.where(
