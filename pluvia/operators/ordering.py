@@ -3,7 +3,9 @@
 ``with_position`` numbers rows 1..n in a total order. Rows are range
 partitioned on the order, sorted within each partition, and numbered locally
 by ``monotonically_increasing_id`` (partition index in the high bits, row index
-in the low 33 bits). Per-partition counts form a table with one row per
+in the low 33 bits). The numbered rows are written once to the shared folder:
+range boundaries come from a sample, so counting and numbering from two
+evaluations could see different partitions. Per-partition counts form a table with one row per
 partition; their running sum is the offset of each partition and joins back
 as a broadcast of that bounded table.
 """
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvia.session import new_run_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -24,6 +28,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+    path = new_run_dir(spark, "positions")
+    tagged.write.parquet(path)
+    tagged = spark.read.schema(tagged.schema).parquet(path)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -32,8 +39,3 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     )
     out = tagged.join(F.broadcast(offsets), "_part")
     return out.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint")).drop("_mid", "_part", "_local", "_offset")
-
-
-def row_total(df: DataFrame) -> DataFrame:
-    """One-row frame with the row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).cast("bigint").alias("total_rows"))

@@ -68,28 +68,19 @@ def sort_forecasts(forecasts: DataFrame) -> DataFrame:
     return with_position(forecasts, _table_order())
 
 
-PAGE_TOP_K_LIMIT = 100_000
-
-
 def forecast_page(forecasts: DataFrame, term: str = "", page: int = 1, page_size: int = 10) -> DataFrame:
     """One 1-based page of the searched, sorted table, with total rows and pages.
 
-    Rows up to the end of the page are a top-k of the table order (a
-    per-partition top-k merged once, no shuffle of the table); only pages
-    deeper than ``PAGE_TOP_K_LIMIT`` rows number the whole table.
+    The page is cut out of the table order by offset and limit, and only its
+    own rows are numbered.
     """
     found = search_cities(forecasts, term)
     order = _table_order()
-    last = page * page_size
-    if last <= PAGE_TOP_K_LIMIT:
-        head = found.orderBy(*order).limit(last)
-        numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    else:
-        numbered = with_position(found, order)
+    skipped = (page - 1) * page_size
+    rows = found.orderBy(*order).offset(skipped).limit(page_size)
+    rows = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + skipped).cast("bigint"))
     totals = found.agg(F.count(F.lit(1)).cast("bigint").alias("total_rows")).withColumn(
         "total_pages", F.ceil(F.col("total_rows") / F.lit(page_size)).cast("bigint"))
-    first = (page - 1) * page_size + 1
-    rows = numbered.where(F.col("position").between(first, last))
     return rows.crossJoin(F.broadcast(totals))
 
 
@@ -239,7 +230,8 @@ def latest_run_forecasts(forecasts: DataFrame) -> DataFrame:
 def loss_curve(runs: DataFrame) -> DataFrame:
     """One row per run and history position, padded to the longest of the three arrays."""
     h = F.col("training_history")
-    zipped = F.arrays_zip(h["epochs"].alias("epoch"), h["trainLoss"].alias("train_loss"), h["valLoss"].alias("val_loss"))
+    given = lambda name, kind: F.coalesce(h[name], F.array().cast(f"array<{kind}>"))
+    zipped = F.arrays_zip(given("epochs", "int").alias("epoch"), given("trainLoss", "double").alias("train_loss"), given("valLoss", "double").alias("val_loss"))
     exploded = runs.select(F.col("id").alias("run_id"), F.posexplode(zipped).alias("_pos", "_e"))
     return exploded.select(
         "run_id", (F.col("_pos") + 1).cast("int").alias("position"),

@@ -38,7 +38,11 @@ OPTIONAL_MEASURES = ["wind_speed", "humidity", "pressure", "visibility", "clouds
 # One CSV field after a comma: a quoted field (doubled quotes inside) that ends
 # at a comma or the line end, or else any run of non-commas. Matching fields
 # left to right after prefixing the line with a comma is linear in its length.
-_CSV_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+_CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+
+# One CSV record: fields up to a line end outside quotes.
+_RECORD_FIELD = r'(?:"(?:[^"]++|"")*+"(?=,|\r?\n|\r?\z)|[^,\n]*+)'
+_CSV_RECORD = f"({_RECORD_FIELD}(?:,{_RECORD_FIELD})*+)"
 
 REASON_MISSING = "Missing required fields"
 REASON_TEMPERATURE = "Invalid temperature value"
@@ -55,7 +59,7 @@ VALIDATED_COLUMNS = [
 
 
 def _header_names(header: Column) -> Column:
-    names = F.split(F.regexp_replace(header, "^\ufeff", ""), ",")
+    names = F.regexp_extract_all(F.concat(F.lit(","), header), F.lit(_CSV_FIELD), 1)
     return F.transform(names, lambda n: clean_field(n))
 
 
@@ -66,14 +70,14 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     header lacks, or a short line, gives an empty string. Header positions are
     resolved once per file, before the lines are exploded.
     """
-    lines = F.split(F.col("content"), r"\r?\n")
-    header = _header_names(F.element_at(lines, 1))
-    files = spread_small_input(uploads).select(
+    records = F.regexp_extract_all(F.regexp_replace("content", "^\ufeff", ""), F.lit(_CSV_RECORD), 1)
+    records = F.transform(F.filter(records, lambda l: F.trim(F.rtrim(l, F.lit("\r"))) != ""), lambda l: F.rtrim(l, F.lit("\r")))
+    header = _header_names(F.get("_records", F.lit(0)))
+    files = spread_small_input(uploads).withColumn("_records", records).select(
         "upload_id", "file_name",
         F.size(header).alias("header_fields"),
         *[F.array_position(header, src).cast("int").alias("_i_" + out) for out, src in FIELD_NAMES.items()],
-        F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))),
-                 lambda l: F.trim(l) != "").alias("_data"),
+        F.slice("_records", F.lit(2), F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
     )
     exploded = files.select(
         "*", F.posexplode("_data").alias("_pos", "raw_line"),

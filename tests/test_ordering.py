@@ -23,3 +23,10 @@ def test_positions_follow_total_order(spark):
 def test_positions_of_empty_frame(spark):
     df = spark.createDataFrame([], "id long")
     assert with_position(df, [F.col("id")]).count() == 0
+
+
+def test_positions_beyond_the_range_sample_with_other_columns(spark):
+    df = spark.range(400_000).select("id", F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 20).alias("other"))
+    out = with_position(df, [F.col("key"), F.col("id")])
+    found = out.agg(F.countDistinct("position").alias("n"), F.min("position").alias("low"), F.max("position").alias("high")).first()
+    assert tuple(found) == (400_000, 1, 400_000)

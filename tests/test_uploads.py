@@ -149,3 +149,20 @@ def test_parse_matches_python_csv_reader(spark, folder, mode):
         expected.extend(py_parse(r.upload_id, r.content, mode))
     got = [tuple(r) for r in uploads.parse_uploads(table, mode).select(*uploads.UPLOAD_READING_COLUMNS).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def _lines(spark, content):
+    from pluvia.sources.uploads import upload_lines
+
+    uploads = spark.createDataFrame([(1, "made-up.csv", content)], "upload_id long, file_name string, content string")
+    return [(r.line, r.f_city_name, r.f_temperature) for r in upload_lines(uploads).orderBy("line").collect()]
+
+
+def test_quoted_fields_of_any_length_and_content(spark):
+    """Made-up uploads with shapes that standard CSV allows."""
+    long = "x" * 100_000
+    assert _lines(spark, f'city_name,note,main.temp\nA,"{long}",20\nB,,21\n') == [(1, "A", "20"), (2, "B", "21")]
+    assert _lines(spark, 'city_name,note,main.temp\r\nA,"two\nlines",20\r\nB,"a ""b""",21') == [(1, "A", "20"), (2, "B", "21")]
+    assert _lines(spark, '"note, long",city_name,main.temp\nn,A,20\n') == [(1, "A", "20")]
+    assert _lines(spark, "\n\ncity_name,main.temp\n\nA,20\n") == [(1, "A", "20")]
+    assert _lines(spark, "") == []
