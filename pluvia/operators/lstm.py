@@ -34,7 +34,8 @@ MAX_EPOCHS = 50
 PATIENCE = 5
 BATCH_SIZE = 32
 SAMPLES_PER_SHARD = 2048
-MAX_SHARDS = 64
+#: So many rows of weights at most reach the driver; more are summed on the executors first.
+SUMMED_AT_ONCE = 16
 # Forecast bounds of the model: temperature in [0, 50] °C, rain at least 0.
 TEMP_RANGE = (0.0, 50.0)
 RAIN_MIN = 0.0
@@ -77,24 +78,6 @@ def _matrix(values: pd.Series, width: int) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values]).reshape(len(values), width)
 
 
-def one_partition_per_shard(df: DataFrame, shards: int) -> DataFrame:
-    """Hash-partition so that each shard 0..shards-1 lands alone in its own partition.
-
-    Hash partitioning places a key in ``pmod(hash(key), n)``, so two shard ids
-    can share a task while another task idles. For every shard a partition
-    key that hashes to that shard's own partition is looked up once (over a
-    small range of integers) and the rows are partitioned on it.
-    """
-    spark = df.sparkSession
-    k = F.col("id").cast("int")
-    candidates = spark.range(0, 64 * shards).select(k.alias("k"), F.pmod(F.hash(k), F.lit(shards)).alias("p"))
-    picks = {r["p"]: r["k"] for r in candidates.groupBy("p").agg(F.min("k").alias("k")).collect()}
-    if len(picks) < shards:
-        return df.repartition(shards, "shard")
-    keys = F.create_map(*[v for s in range(shards) for v in (F.lit(s), F.lit(picks[s]))])
-    return df.withColumn("_pkey", keys[F.col("shard")]).repartition(shards, "_pkey").drop("_pkey")
-
-
 def prepare_samples(split_samples: DataFrame, shards: int | None = None) -> tuple[DataFrame, int]:
     """Flatten windows, drop samples with gaps and assign shards by a hash of the key."""
     clean = split_samples.where(
@@ -103,7 +86,7 @@ def prepare_samples(split_samples: DataFrame, shards: int | None = None) -> tupl
     )
     if shards is None:
         n = clean.count()
-        shards = max(1, min(MAX_SHARDS, math.ceil(n / SAMPLES_PER_SHARD)))
+        shards = max(1, math.ceil(n / SAMPLES_PER_SHARD))
     key_hash = F.xxhash64(CITY, "target_date")
     prepared = clean.select(
         CITY, "target_date", "split",
@@ -132,7 +115,7 @@ def _epoch_function(bc_state, epoch: int, seed: int, steps_shape: tuple, train:
                                                 batch_size=BATCH_SIZE)
         return {"shard": shard, "n_train": int(is_train.sum()), "n_val": int((~is_train).sum()),
                 "sse_train": float(err[is_train].sum()), "sse_val": float(err[~is_train].sum()),
-                "steps": steps, "params": flat, "m": m, "v": v}
+                "steps": steps * int(is_train.sum()), **{k: is_train.sum() * a for k, a in (("params", flat), ("m", m), ("v", v))}}
 
     def run(batches):
         frames = [b for b in batches if len(b)]
@@ -146,6 +129,24 @@ def _epoch_function(bc_state, epoch: int, seed: int, steps_shape: tuple, train:
     return run
 
 
+def _sum_rows(batches):
+    """One row with the sums of all rows of a partition."""
+    total = None
+    for batch in batches:
+        for row in batch.to_dict("records"):
+            total = row if total is None else {k: total[k] + row[k] for k in row}
+    if total is not None:
+        yield pd.DataFrame([total])
+
+
+def summed_on_executors(rows: DataFrame, count: int) -> DataFrame:
+    """Add up ``count`` rows in a tree of tasks until a few are left."""
+    while count > SUMMED_AT_ONCE:
+        count = math.ceil(count / SUMMED_AT_ONCE)
+        rows = rows.repartition(count).mapInPandas(_sum_rows, rows.schema)
+    return rows
+
+
 def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int = PATIENCE,
                 seed: int = 0, shards: int | None = None) -> TrainedModel:
     """Train on ``train`` samples with early stopping on the ``val`` samples' MSE.
@@ -158,7 +159,7 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
     prepared, shards = prepare_samples(samples, shards)
     # Every epoch rereads the samples: cut the lineage into the shared
     # checkpoint folder so a lost executor rereads them instead of recomputing.
-    prepared = one_partition_per_shard(prepared, shards).checkpoint(eager=True).cache()
+    prepared = prepared.repartitionById(shards, F.col("shard")).checkpoint(eager=True).cache()
     try:
         flat = net.flatten(net.init_params(seed))
         m = np.zeros_like(flat)
@@ -174,7 +175,7 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
             train = epoch <= max_epochs
             bc = spark.sparkContext.broadcast({"params": flat, "m": m, "v": v, "t": t})
             fn = _epoch_function(bc, epoch, seed, (5, len(FEATURES)), train)
-            rows = prepared.mapInPandas(fn, _SHARD_RESULT).collect()
+            rows = summed_on_executors(prepared.mapInPandas(fn, _SHARD_RESULT), shards).collect()
             bc.unpersist()
             n_train = sum(r["n_train"] for r in rows)
             n_val = sum(r["n_val"] for r in rows)
@@ -196,12 +197,11 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
                     stopped = True
             if stopped or not train:
                 break
-            weights = np.array([r["n_train"] for r in rows], dtype=np.float64)
-            weights = weights / weights.sum()
-            flat = sum(w * np.asarray(r["params"]) for w, r in zip(weights, rows))
-            m = sum(w * np.asarray(r["m"]) for w, r in zip(weights, rows))
-            v = sum(w * np.asarray(r["v"]) for w, r in zip(weights, rows))
-            t += int(round(sum(w * r["steps"] for w, r in zip(weights, rows))))
+            # shards count by their training samples
+            flat, m, v = (sum(np.asarray(r[name]) for r in rows) / n_train for name in ("params", "m", "v"))
+            t += round(sum(r["steps"] for r in rows) / n_train)
+        if not best[1]:
+            raise ValueError("training gave no finite loss")
         return TrainedModel(params=best[2], history=history, best_epoch=best[1], n_train=n_train, n_val=n_val)
     finally:
         prepared.unpersist()

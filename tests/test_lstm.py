@@ -81,3 +81,14 @@ def test_forecast_rows_within_clamps(spark):
     assert len(out) == 90
     assert all(0.0 <= r.temperature <= 50.0 and r.rainfall >= 0.0 and math.isfinite(r.temperature) for r in out)
     assert {r.date for r in out} == {dt.date(2026, 3, 21) + dt.timedelta(days=k) for k in range(30)}
+
+
+def test_many_shards_are_summed_on_the_executors(spark, monkeypatch):
+    daily = _series_daily(spark, cities=12, days=30)
+    fit = features.minmax_fit(daily)
+    samples = features.train_val_split(features.training_sequences(features.minmax_scale(daily, fit)))
+    in_tree = lstm.train_model(samples, max_epochs=3, seed=4, shards=70)
+    assert in_tree.n_train == samples.where("split = 'train'").count()
+    assert in_tree.history["valLoss"] == sorted(in_tree.history["valLoss"], reverse=True)
+    monkeypatch.setattr(lstm, "SUMMED_AT_ONCE", 100)
+    assert np.allclose(in_tree.params, lstm.train_model(samples, max_epochs=3, seed=4, shards=70).params)
