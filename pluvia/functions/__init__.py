@@ -16,7 +16,6 @@ from pluvia.functions.scalar import (
     report_slug,
     seasonal_term,
     temperature_band,
-    uniform_hash,
     with_unit,
 )
 
@@ -36,6 +35,5 @@ __all__ = [
     "report_slug",
     "seasonal_term",
     "temperature_band",
-    "uniform_hash",
     "with_unit",
 ]

@@ -184,9 +184,3 @@ def report_slug(c: Column | str) -> Column:
 def seasonal_term(t: Column | str, period: float = 30.0, amplitude: float = 2.0) -> Column:
     """``amplitude * sin(2 pi t / period)``."""
     return F.lit(amplitude) * F.sin(F.lit(2.0) * F.pi() * _col(t) / F.lit(period))
-
-
-def uniform_hash(key: Column | str) -> Column:
-    """A repeatable uniform value in [0, 1) from the first 32 bits of md5(key)."""
-    return (F.conv(F.substring(F.md5(_col(key)), 1, 8), 16, 10).cast("bigint")
-            / F.lit(4294967296.0))

@@ -2,9 +2,8 @@
 
 The exact median is a distributed selection: a histogram of the column over
 a value range is aggregated on the executors, the driver keeps only the bucket
-counts, and the range narrows to the bucket holding the wanted rank until
-that bucket is small enough to sort or holds a single value. No step gathers
-the column in one task or on the driver.
+counts, and the range narrows to the bucket holding the wanted rank until it
+holds a single value. No step gathers the column in one task or on the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import functions as F
 from pluvia.functions import nan_to_null
 
 HISTOGRAM_BUCKETS = 4096
-FINAL_SORT_LIMIT = 20000
 APPROX_ACCURACY = 10000
 
 
@@ -24,38 +22,32 @@ def fill_rain_zero(df: DataFrame, col: str = "rainfall") -> DataFrame:
     return df.withColumn(col, F.coalesce(nan_to_null(F.col(col)), F.lit(0.0)))
 
 
-def _kth_value(values: DataFrame, k: int, lo: float, hi: float) -> float:
-    """The k-th smallest (0-based) value of column ``v``, all values within [lo, hi]."""
-    below = 0
-    for _ in range(200):
-        if lo == hi:
-            return lo
-        window = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        width = (hi - lo) / HISTOGRAM_BUCKETS
-        bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(HISTOGRAM_BUCKETS - 1))
+def _narrow(values: DataFrame, ranks: list[int], lo: float, hi: float, below: int = 0) -> list[float]:
+    """Values at the ascending 0-based ``ranks``; ``values`` within [lo, hi] start at rank ``below``.
+
+    One histogram a round serves all ranks until they fall in different buckets.
+    """
+    while lo < hi:
+        window = values.where(F.col("v").between(lo, hi))
+        # halves keep the width finite for any pair of doubles
+        share = (F.col("v") / 2 - F.lit(lo / 2)) / F.lit(hi / 2 - lo / 2)
+        bucket = F.least(F.floor(share * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1))
         hist = (window.groupBy(bucket.cast("int").alias("b"))
                 .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                .collect())
-        hist.sort(key=lambda r: r["b"])
-        target = k - below
-        seen = 0
-        chosen = None
+                .orderBy("b").collect())
+        found: dict[int, tuple] = {}
+        start = below
         for row in hist:
-            if seen + row["n"] > target:
-                chosen = row
-                break
-            seen += row["n"]
-        if chosen is None:
-            raise ValueError("rank outside the value range")
-        below += seen
-        lo, hi = float(chosen["lo"]), float(chosen["hi"])
-        if lo == hi:
-            return lo
-        if chosen["n"] <= FINAL_SORT_LIMIT:
-            rest = (values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-                    .orderBy("v").limit(k - below + 1).collect())
-            return float(rest[k - below]["v"])
-    raise RuntimeError("median selection did not converge")
+            for k in ranks:
+                if start <= k < start + row["n"]:
+                    found[k] = (row["lo"], row["hi"], start)
+            start += row["n"]
+        if len(set(found.values())) > 1:
+            return [v for k in ranks for v in _narrow(values, [k], *found[k])]
+        if (lo, hi) == found[ranks[0]][:2]:
+            raise ValueError("no median for a column with infinite values")
+        lo, hi, below = found[ranks[0]]
+    return [lo] * len(ranks)
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:
@@ -67,11 +59,8 @@ def exact_median(df: DataFrame, col: str) -> float | None:
     n = stats["n"]
     if n == 0:
         return None
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    k_low, k_high = (n - 1) // 2, n // 2
-    a = _kth_value(values, k_low, lo, hi)
-    b = a if k_high == k_low else _kth_value(values, k_high, lo, hi)
-    return (a + b) / 2.0
+    low, high = _narrow(values, [(n - 1) // 2, n // 2], stats["lo"], stats["hi"])
+    return (low + high) / 2.0
 
 
 def impute_median(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -128,3 +117,21 @@ def preprocess_observations(obs: DataFrame, median_cols: tuple[str, ...] = ("vis
     out = fill_rain_zero(obs)
     out = impute_median(out, list(median_cols))
     return calendar_features(out)
+
+
+def consolidate_observations(obs: DataFrame) -> DataFrame:
+    """One spelling per city, and one row per reading.
+
+    Names equal after trimming white space and lower-casing mean one city;
+    its most frequent stored spelling wins, ties by binary order. Rows equal
+    in all columns but ``id`` are one reading and keep the smallest id.
+    """
+    trimmed = F.regexp_replace("city_name", r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
+    spellings = obs.groupBy("city_name").agg(F.count(F.lit(1)).alias("n")).withColumn("key", F.lower(trimmed))
+    best = spellings.groupBy("key").agg(
+        F.collect_list("city_name").alias("spellings"),
+        F.min_by("city_name", F.struct(-F.col("n"), "city_name")).alias("spelling"))
+    chosen = best.select(F.explode("spellings").alias("city_name"), "spelling")
+    renamed = obs.join(chosen, "city_name", "left").withColumn("city_name", F.coalesce("spelling", "city_name"))
+    values = [c for c in obs.columns if c != "id"]
+    return renamed.groupBy(*values).agg(F.min("id").alias("id")).select(*obs.columns)

@@ -82,6 +82,15 @@ def training_sequences(scaled: DataFrame, features: list[str] | None = None,
     return windows.where(F.size("x") == seq_length)
 
 
+def scoring_windows(scaled: DataFrame, features: list[str] | None = None, seq_length: int = SEQ_LENGTH) -> DataFrame:
+    """Every window of ``seq_length`` consecutive daily rows, with the day after its last row as ``date``."""
+    features = features or FEATURES
+    w = Window.partitionBy(CITY).orderBy("date").rowsBetween(1 - seq_length, 0)
+    windows = scaled.select(CITY, F.date_add("date", 1).alias("date"), F.collect_list(
+        F.array(*[F.col(f).cast("double") for f in features])).over(w).alias("x"))
+    return windows.where(F.size("x") == seq_length)
+
+
 def train_val_split(samples: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Mark the first floor(fraction * N) samples, in (city, target_date) order, as train.
 

@@ -13,6 +13,7 @@ Each produces one row per city and horizon day.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -179,18 +180,31 @@ def hottest_cities(forecast: DataFrame, k: int = 5) -> DataFrame:
                       CITY, "avg_temperature", "avg_rainfall")
 
 
-def noise_draws(cities: DataFrame, seed: int = 42, days: int = 30) -> DataFrame:
-    """Uniform draws per city and step from md5 of ``seed|city|step|temp`` and ``...|rain``.
+def stored_draws(draws: DataFrame) -> DataFrame:
+    """Draws ready for the ``noise`` argument: the smallest id of each city and step, NaN as missing."""
+    first = draws.groupBy(CITY, "step").agg(F.min_by(F.struct("u1", "u2"), "id").alias("u"))
+    return first.select(CITY, "step", nan_to_null(F.col("u.u1")).alias("u1"), nan_to_null(F.col("u.u2")).alias("u2"))
 
-    The draws are repeatable and need no random state, so a forecast with
-    noise gives the same rows on every run and after any retry.
-    """
-    from pluvia.functions import uniform_hash
 
-    steps = cities.select(CITY).select(CITY, F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("step"))
+def yearly_offset(as_of: _dt.date | str) -> float:
+    """Seasonal offset of a date in °C: ``2 sin(2 pi D / 365.25)``, D the days since 1970-01-01."""
+    days = (_dt.date.fromisoformat(str(as_of)) - _dt.date(1970, 1, 1)).days
+    return 2 * math.sin(2 * math.pi * days / 365.25)
+
 
-    def key(kind: str) -> Column:
-        return F.concat_ws("|", F.lit(str(seed)), F.col(CITY), F.col("step").cast("string"), F.lit(kind))
+def forecast_errors(forecasts: DataFrame, daily: DataFrame, start: _dt.date | str, forecasters: int) -> DataFrame:
+    """Temperature error of each forecaster by days ahead.
 
-    return steps.select(CITY, F.col("step").cast("int").alias("step"),
-                        uniform_hash(key("temp")).alias("u1"), uniform_hash(key("rain")).alias("u2"))
+    ``forecasts`` has ``forecaster, city_name, date, temperature``, one row
+    per key. Only city days that all ``forecasters`` forecast and ``daily``
+    observed count, so every forecaster is measured on the same ones.
+    """
+    together = forecasts.groupBy(CITY, "date").agg(
+        F.collect_list(F.struct("forecaster", "temperature")).alias("f")).where(F.size("f") == forecasters)
+    observed = daily.where(F.col("temperature").isNotNull()).select(CITY, "date", F.col("temperature").alias("observed"))
+    errors = together.join(observed, [CITY, "date"]).select("date", "observed", F.explode("f").alias("f")).select(
+        F.col("f.forecaster").alias("forecaster"), F.datediff("date", _date(start)).alias("step"),
+        (F.col("f.temperature") - F.col("observed")).alias("error"))
+    return errors.groupBy("forecaster", "step").agg(
+        F.count(F.lit(1)).alias("cities"), F.avg("error").alias("bias"),
+        F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))

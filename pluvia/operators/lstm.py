@@ -21,13 +21,14 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvia.operators import lstm_net as net
 from pluvia.operators.features import FEATURES, TARGETS
-from pluvia.session import ship_package
+from pluvia.session import path_exists, ship_package
+from pluvia.sources.tables import Tables
 
 CITY = "city_name"
 MAX_EPOCHS = 50
@@ -53,6 +54,10 @@ _SHARD_RESULT = T.StructType([
 ])
 
 
+SAVED_MODELS = ("saved_at timestamp_ntz, weights array<struct<name string, shape array<int>, values array<double>>>, "
+                "bounds array<struct<feature string, min double, max double>>")
+
+
 @dataclass
 class TrainedModel:
     params: np.ndarray
@@ -207,17 +212,45 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
         prepared.unpersist()
 
 
-def weights_frame(spark: SparkSession, params: np.ndarray) -> DataFrame:
-    """Model weights as rows ``(name, shape, values)`` for storage."""
-    p = net.unflatten(params)
-    rows = [(k, list(map(int, p[k].shape)), p[k].ravel().astype(float).tolist()) for k in net.PARAM_NAMES]
-    return spark.createDataFrame(rows, "name string, shape array<int>, values array<double>")
-
+@dataclass
+class SavedModel:
+    """Weights and scaler bounds (``feature, min, max``) as read back from a store."""
 
-def params_from_frame(weights: DataFrame) -> np.ndarray:
-    """Flat weights from a stored ``(name, shape, values)`` table (bounded: eight rows)."""
-    by_name = {r["name"]: np.asarray(r["values"], dtype=np.float64) for r in weights.collect()}
-    return np.concatenate([by_name[k] for k in net.PARAM_NAMES])
+    params: np.ndarray
+    bounds: DataFrame
+
+
+def save_model(tables: Tables, model: TrainedModel, bounds: DataFrame, saved_at: _dt.datetime) -> None:
+    """Append one row holding weights and scaler bounds to the store's ``saved_models``."""
+    p = net.unflatten(model.params)
+    weights = [(k, list(map(int, p[k].shape)), p[k].ravel().astype(float).tolist()) for k in net.PARAM_NAMES]
+    row = (saved_at, weights, [tuple(r) for r in bounds.select("feature", "min", "max").collect()])
+    tables.append("saved_models", tables.spark.createDataFrame([row], SAVED_MODELS))
+
+
+def saved_model(tables: Tables) -> SavedModel | None:
+    """The newest saved model, or None if the store holds none."""
+    if tables.append_dir is None or not path_exists(tables.spark, tables.append_path("saved_models")):
+        return None
+    rows = tables.spark.read.schema(SAVED_MODELS).parquet(tables.append_path("saved_models"))
+    row = rows.orderBy(F.col("saved_at").desc()).first()
+    if row is None:
+        return None
+    by_name = {w["name"]: np.asarray(w["values"], dtype=np.float64) for w in row["weights"]}
+    bounds = tables.spark.createDataFrame([tuple(b) for b in row["bounds"]], "feature string, min double, max double")
+    return SavedModel(np.concatenate([by_name[k] for k in net.PARAM_NAMES]), bounds)
+
+
+def forecast_accuracy(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per city: daily means and errors of temperature and rain over the forecast days that were observed."""
+    pairs = forecasts.select(CITY, "date", *[F.col(m).alias(f"f_{m}") for m in TARGETS]).join(
+        daily.select(CITY, "date", *TARGETS), [CITY, "date"])
+    figures = []
+    for m in TARGETS:
+        error = F.col(f"f_{m}") - F.col(m)
+        figures += [F.avg(m).alias(f"observed_{m}"), F.avg(f"f_{m}").alias(f"forecast_{m}"),
+                    F.avg(F.abs(error)).alias(f"{m}_mae"), F.sqrt(F.avg(error * error)).alias(f"{m}_rmse")]
+    return pairs.groupBy(CITY).agg(F.count(F.lit(1)).alias("days"), *figures)
 
 
 def _bounds(fit: DataFrame) -> dict[str, tuple[float, float]]:

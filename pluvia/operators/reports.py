@@ -169,7 +169,7 @@ def temperature_series(forecasts: DataFrame, n_cities: int = 5) -> DataFrame:
 
 def city_series(forecasts: DataFrame, city: str) -> DataFrame:
     """One city's temperature and rainfall per date, from its smallest-id row that date."""
-    one = forecasts.where(F.col(CITY) == F.lit(city))
+    one = forecasts_by_city(forecasts, city)
     return one.groupBy("date").agg(F.min_by("temperature", "id").alias("temperature"),
                                    F.min_by("rainfall", "id").alias("rainfall"))
 
@@ -227,6 +227,26 @@ def latest_run_forecasts(forecasts: DataFrame) -> DataFrame:
             .where(F.col("created_at") == F.col("_newest")).drop("_newest"))
 
 
+def forecast_revisions(forecasts: DataFrame) -> DataFrame:
+    """Newest forecast of each city and date beside the one of the run before it.
+
+    Rows of one created_at are one run (the smallest id counts where it repeats
+    a city and date); rows without created_at are left out, as are dates that
+    only one run forecast.
+    """
+    per_run = forecasts.where(F.col("created_at").isNotNull()).groupBy(CITY, "date", "created_at").agg(
+        F.min_by(F.struct("temperature", "rainfall"), "id").alias("now"))
+    key = Window.partitionBy(CITY, "date")
+    newest_first = key.orderBy(F.col("created_at").desc())
+    ranked = per_run.select(
+        CITY, "date", "now", F.lead("now").over(newest_first).alias("before"),
+        F.row_number().over(newest_first).alias("rank"), F.count(F.lit(1)).over(key).alias("runs"))
+    return ranked.where((F.col("rank") == 1) & (F.col("runs") > 1)).select(CITY, "date", "runs", *[
+        c for m in ("temperature", "rainfall") for c in (
+            F.col(f"now.{m}").alias(m), F.col(f"before.{m}").alias(f"previous_{m}"),
+            (F.col(f"now.{m}") - F.col(f"before.{m}")).alias(f"{m}_change"))])
+
+
 def loss_curve(runs: DataFrame) -> DataFrame:
     """One row per run and history position, padded to the longest of the three arrays."""
     h = F.col("training_history")

@@ -78,13 +78,12 @@ def dataset_checks(obs: DataFrame, ts_col: str = "datetime", min_cities: int = 2
     stats = obs.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct(CITY).alias("cities"),
-        (F.unix_micros(F.max(ts_col).cast("timestamp")) - F.unix_micros(F.min(ts_col).cast("timestamp"))).alias("span_us"),
+        (F.max(ts_col) - F.min(ts_col)).alias("span"),
     )
-    week_us = min_days * 24 * 3600 * 1_000_000
     messages = F.when(F.col("n") == 0, F.array(F.lit(MSG_EMPTY))).otherwise(
         F.array_compact(F.array(
             F.when(F.col("cities") < min_cities, F.lit(MSG_CITIES)),
-            F.when(F.coalesce(F.col("span_us"), F.lit(0)) < week_us, F.lit(MSG_SPAN)),
+            F.when(F.coalesce(F.col("span"), F.make_dt_interval()) < F.make_dt_interval(F.lit(min_days)), F.lit(MSG_SPAN)),
         )))
     return stats.select(F.explode(messages).alias("message"))
 

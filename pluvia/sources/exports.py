@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.functions import clean_field, parse_datetime, parse_measure
-from pluvia.sources.tables import spread_small_input
 
 # Export column -> reading column, for the measures.
 EXPORT_MEASURES = {
@@ -38,7 +37,6 @@ def type_exports(raw: DataFrame) -> DataFrame:
     text, else null; missing rain becomes 0. Absent export columns (older
     files lack gust and the last three) count as null.
     """
-    raw = spread_small_input(raw)
     present = set(raw.columns)
 
     def text(name: str):

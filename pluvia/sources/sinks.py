@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.functions import format_date_iso, format_fixed, report_slug
+from pluvia.session import new_run_dir
 from pluvia.sources.tables import FORECASTS, MODEL_RUNS, OBSERVATIONS, TRAINING_HISTORY, Tables, conform, next_ids
 
 # Header of the forecast CSV export.
@@ -25,31 +26,39 @@ def forecast_export_rows(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def export_forecast_csv(forecasts: DataFrame, path: str) -> None:
+def write_forecast_csv(forecasts: DataFrame, path: str) -> None:
     """Write the forecast export as CSV with a header; fields are quoted when needed."""
-    forecast_export_rows(forecasts).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-
-
-REPORT_WRITERS_PER_CITY = 4
+    forecast_export_rows(forecasts).write.option("header", True).option("escape", '"').csv(path)
 
 
 def write_city_forecast_csvs(forecasts: DataFrame, path: str) -> None:
-    """One CSV folder per city (``slug=report_<city>``) with columns date, city, temp, rain.
+    """One CSV per city, ``<path>/<slug>/<city>.csv``, with columns date, city, temp, rain.
 
-    Rows are spread over a few writer tasks per city (by a hash of the row id),
-    so a city holding a large share of the rows does not land in one task.
+    Cities whose names share a slug share its folder, each with its own file.
+    Characters that a path cannot hold are written as ``%XX``. Spark writes
+    the files into a staging folder; only their names pass through the driver.
     """
+    spark = forecasts.sparkSession
     rows = forecasts.select(
-        report_slug("city_name").alias("slug"),
-        format_date_iso("date").alias("date"),
-        F.col("city_name").alias("city"),
-        F.col("temperature").alias("temp"),
-        F.col("rainfall").alias("rain"),
-        F.pmod(F.xxhash64(*[c for c in ("id", "date", "temperature") if c in forecasts.columns]),
-               F.lit(REPORT_WRITERS_PER_CITY)).alias("_salt"),
+        report_slug("city_name").alias("slug"), F.col("city_name").alias("file"),
+        format_date_iso("date").alias("date"), F.col("city_name").alias("city"),
+        F.col("temperature").alias("temp"), F.col("rainfall").alias("rain"),
     )
-    (rows.repartition("slug", "_salt").drop("_salt").write.mode("overwrite").partitionBy("slug")
-     .option("header", True).option("escape", '"').csv(path))
+    staging = new_run_dir(spark, "city-csv")
+    (rows.repartition("slug", "file").sortWithinPartitions("slug", "file", "date")
+     .write.partitionBy("slug", "file").option("header", True).option("escape", '"').csv(staging))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(staging).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    made = set()
+    for status in fs.globStatus(hadoop.Path(f"{staging}/slug=*/file=*/part-*.csv")):
+        file = status.getPath().getParent()
+        folder = hadoop.Path(path, file.getParent().getName().removeprefix("slug="))
+        if folder.toString() not in made:
+            fs.mkdirs(folder)
+            made.add(folder.toString())
+        target = hadoop.Path(folder, file.getName().removeprefix("file=") + ".csv")
+        if not fs.rename(status.getPath(), target):
+            raise OSError(f"cannot write {target.toString()}")
 
 
 def model_run_row(tables: Tables, model_id: str, created_at: _dt.datetime, cities: int | None,
@@ -97,5 +106,5 @@ def append_forecasts(tables: Tables, forecasts: DataFrame, created_at: _dt.datet
     stamped = with_ids.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz"))
     path = tables.append_path("forecasts")
     (conform(stamped, FORECASTS).withColumn("run_id", F.lit(run_id))
-     .write.mode("append").partitionBy("date").parquet(path))
+     .hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path))
     return tables.spark.read.parquet(path).where(F.col("run_id") == run_id)

@@ -7,6 +7,7 @@ append to a read-only snapshot: readers see base rows plus appended rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -122,7 +123,8 @@ class Tables:
 
     ``base_dir`` holds ``<name>.parquet`` datasets and is only read.
     ``append_dir`` (if given) holds ``<name>/`` datasets that jobs append to;
-    ``read`` returns the union of both.
+    ``read`` returns the union of both. Ids continue from the stored maximum,
+    so one job at a time may append to a folder.
     """
 
     spark: SparkSession
@@ -154,6 +156,16 @@ class Tables:
         out = conform(df, schema) if schema is not None else df
         out.write.mode("append").parquet(self.append_path(name))
 
+    def result_path(self, name: str) -> str:
+        """A new folder for one run's result; earlier results stay."""
+        return f"{self.append_path(name)}/run_id={uuid.uuid4().hex}"
+
+    def write_result(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a derived table into a new folder and return it as stored."""
+        path = self.result_path(name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema."""
@@ -170,21 +182,3 @@ def next_ids(df: DataFrame, existing_ids: DataFrame, id_col: str = "id") -> Data
     top = existing_ids.agg(F.max(id_col).alias("m")).first()["m"]
     base = 0 if top is None else int(top)
     return df.withColumn(id_col, F.lit(base + 1) + F.monotonically_increasing_id())
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the session has cores.
-
-    A small table stored as one file (a few large rows, such as whole uploaded
-    files) would otherwise be parsed in a single task. Inputs that already
-    have enough partitions pass through without a shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if parts >= cores:
-        return df
-    return df.repartition(cores)

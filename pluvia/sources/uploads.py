@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.functions import clean_field, default_missing, parse_datetime, parse_measure
-from pluvia.sources.tables import spread_small_input
 
 # Source header names bound to the stored observation columns.
 FIELD_NAMES = {
@@ -73,7 +72,8 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     records = F.regexp_extract_all(F.regexp_replace("content", "^\ufeff", ""), F.lit(_CSV_RECORD), 1)
     records = F.transform(F.filter(records, lambda l: F.trim(F.rtrim(l, F.lit("\r"))) != ""), lambda l: F.rtrim(l, F.lit("\r")))
     header = _header_names(F.get("_records", F.lit(0)))
-    files = spread_small_input(uploads).withColumn("_records", records).select(
+    # A stored file holds few but large uploads, and parsing costs far more than moving them.
+    files = uploads.repartition("upload_id").withColumn("_records", records).select(
         "upload_id", "file_name",
         F.size(header).alias("header_fields"),
         *[F.array_position(header, src).cast("int").alias("_i_" + out) for out, src in FIELD_NAMES.items()],
@@ -195,9 +195,8 @@ def upload_summary(uploads: DataFrame) -> DataFrame:
     )
 
 
-def parser_complaints(uploads: DataFrame) -> DataFrame:
-    """Lines whose field count differs from the header's: reported, never dropped."""
-    lines = upload_lines(uploads)
+def parser_complaints(lines: DataFrame) -> DataFrame:
+    """Bound or validated lines whose field count differs from the header's: reported, never dropped."""
     return lines.where(F.col("line_fields") != F.col("header_fields")).select(
         "upload_id", "file_name", "line", "header_fields", "line_fields",
         F.format_string("Row %d: expected %d fields, found %d", "line", "header_fields", "line_fields").alias("complaint"),

@@ -2,9 +2,10 @@
 
 A streaming aggregation keeps per (city, day) sums and counts in the state
 store; there is no watermark, because late rows must update old days. In
-update mode each micro-batch emits the full state of the days it touched,
-written to its own batch folder; the daily table is the newest state of each
-day. Restarts resume from the checkpointed state, so no row counts twice.
+update mode each micro-batch emits the full state of the city days it touched, and
+these replace the rows of their dates in the daily table. Reading the table
+costs the same after any number of batches. Restarts resume from the
+checkpointed state, so no row counts twice.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvia.functions import nan_to_null
+from pluvia.session import path_exists
 from pluvia.sources.tables import OBSERVATIONS
-from pluvia.streaming.sinks import run_query, write_batch
+from pluvia.streaming.sinks import batch_ids, run_query, write_batch
 
 CITY = "city_name"
 MEAN_MEASURES = ["temperature", "wind_speed", "clouds_all", "visibility"]
@@ -25,6 +27,11 @@ MEAN_MEASURES = ["temperature", "wind_speed", "clouds_all", "visibility"]
 STATE_DECIMAL = "decimal(38,12)"
 
 
+STORED_STATE = ", ".join(
+    [f"{CITY} string"] + [f"sum_{m} {STATE_DECIMAL}, n_{m} bigint" for m in MEAN_MEASURES]
+    + [f"rainfall {STATE_DECIMAL}", "date date", "batch_id bigint"])
+
+
 def _state_aggregates():
     aggs = []
     for m in MEAN_MEASURES:
@@ -35,32 +42,68 @@ def _state_aggregates():
     return aggs
 
 
+def _version(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame | None:
+    """Which batch wrote the current rows of each date, as of ``batch_id``; None before the first batch."""
+    path = f"{store_dir}/dates/batch_id={batch_id}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return spark.read.schema("date date, written_by bigint").parquet(path).withColumnRenamed("written_by", "batch_id")
+
+
+def _states(spark: SparkSession, store_dir: str, version: DataFrame) -> DataFrame:
+    """State rows of the dates in ``version``; other folders of the table are not read."""
+    stored = spark.read.schema(STORED_STATE).parquet(f"{store_dir}/daily")
+    return stored.join(F.broadcast(version), ["date", "batch_id"], "left_semi").drop("batch_id")
+
+
+def merge_batch(updates: DataFrame, batch_id: int, store_dir: str) -> None:
+    """Bring the daily table up to date with the new states of one micro-batch.
+
+    Only the dates in the batch are rewritten: their unchanged cities and the
+    new states go to new files, and a list of dates (one row per day) names
+    the batch that holds each one. A replayed batch starts from the same
+    earlier list, so it changes nothing.
+    """
+    spark = updates.sparkSession
+    write_batch(updates, f"{store_dir}/updates", batch_id)
+    new = spark.read.schema(updates.schema).parquet(f"{store_dir}/updates/batch_id={batch_id}")
+    touched = new.select("date").distinct()
+    before = _version(spark, store_dir, batch_id - 1)
+    merged, dates = new, touched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    if before is not None:
+        old = _states(spark, store_dir, before.join(touched, "date", "left_semi"))
+        merged = new.unionByName(old.join(new, [CITY, "date"], "left_anti"))
+        dates = dates.unionByName(before.join(touched, "date", "left_anti"))
+    (merged.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "date").parquet(f"{store_dir}/daily"))
+    write_batch(dates.withColumnRenamed("batch_id", "written_by").coalesce(1), f"{store_dir}/dates", batch_id)
+
+
 def run_rollup_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
                       files_per_trigger: int = 1, continuous: bool = False, interval: str = "1 minute"):
-    """Fold the observation files under ``source_dir`` into the daily state: until caught up, or continuously."""
+    """Fold the observation files under ``source_dir`` into the daily table: until caught up, or continuously."""
     stream = (spark.readStream.schema(OBSERVATIONS).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir))
     keyed = stream.where(F.col(CITY).isNotNull() & F.col("datetime").isNotNull())
     state = keyed.groupBy(CITY, F.to_date("datetime").alias("date")).agg(*_state_aggregates())
     writer = (state.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: write_batch(df, f"{store_dir}/updates", bid))
+              .foreachBatch(lambda df, bid: merge_batch(df, bid, store_dir))
               .option("checkpointLocation", checkpoint_dir))
     return run_query(writer, continuous, interval)
 
 
 def _mean(m: str):
     """Exact sum (as the nearest double) over the count; null when the day has no value."""
-    return F.try_divide(F.col(f"s.sum_{m}").cast("double"), F.col(f"s.n_{m}").cast("double"))
+    return F.try_divide(F.col(f"sum_{m}").cast("double"), F.col(f"n_{m}").cast("double"))
 
 
 def current_daily(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The daily table: the newest emitted state of each (city, day), as means and the rain sum."""
-    updates = spark.read.parquet(f"{store_dir}/updates")
-    cols = [c for c in updates.columns if c not in (CITY, "date", "batch_id")]
-    newest = updates.groupBy(CITY, "date").agg(F.max_by(F.struct(*cols), "batch_id").alias("s"))
-    return newest.select(
+    """The daily table after the last finished batch, as means and the rain sum."""
+    last = max(b for b in batch_ids(spark, f"{store_dir}/dates") if path_exists(spark, f"{store_dir}/dates/batch_id={b}/_SUCCESS"))
+    return _states(spark, store_dir, _version(spark, store_dir, last)).select(
         CITY, "date",
         _mean("temperature").alias("temperature"),
-        F.col("s.rainfall").cast("double").alias("rainfall"),
+        F.col("rainfall").cast("double").alias("rainfall"),
         *[_mean(m).alias(m) for m in ["wind_speed", "clouds_all", "visibility"]],
     )

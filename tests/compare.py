@@ -7,7 +7,7 @@ import math
 import os
 from decimal import Decimal
 
-TABLES = ["observations", "raw_readings", "csv_uploads", "city_coords", "city_normals", "forecasts", "model_runs"]
+TABLES = ["observations", "raw_readings", "csv_uploads", "city_coords", "city_normals", "forecasts", "model_runs", "forecast_draws"]
 
 
 def duck_connection(base_dir: str):

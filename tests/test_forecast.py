@@ -113,12 +113,6 @@ def test_noise_draws_shift_forecasts(spark):
     assert [round(r.temperature, 6) for r in plain[:3]] == [24.0, 24.8, 25.36]
 
 
-def test_noise_draw_values(spark):
-    cities = spark.createDataFrame([("Manila",)], "city_name string")
-    d = {r.step: r for r in forecast.noise_draws(cities, seed=42).collect()}
-    assert len(d) == 30 and abs(d[0].u1 - 0.7153836591169238) < 1e-15
-
-
 def test_upload_job_twice_on_one_store_counts_twice(spark):
     import tempfile
 

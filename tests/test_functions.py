@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pluvia.functions import (
     clamp, clean_field, confidence_badge, default_missing, format_date_long, format_fixed, parse_datetime,
-    parse_measure, rainfall_band, report_slug, temperature_band, uniform_hash,
+    parse_measure, rainfall_band, report_slug, temperature_band,
 )
 from pluvia.operators.reports import sort_forecasts
 
@@ -74,11 +74,6 @@ def test_slug_and_dates(spark):
     assert col_values(d, format_date_long("v")) == ["May 1, 2026"]
 
 
-def test_uniform_hash_matches_known_value(spark):
-    s = one_col(spark, ["42|Manila|0|temp"], "string")
-    assert abs(col_values(s, uniform_hash("v"))[0] - 0.7153836591169238) < 1e-15
-
-
 def test_table_order_uses_root_collation(spark):
     rows = [(1, "Bislig", dt.date(2026, 5, 1)), (2, "Biñan", dt.date(2026, 5, 1)), (3, "bago", dt.date(2026, 5, 1))]
     df = spark.createDataFrame(rows, "id long, city_name string, date date")

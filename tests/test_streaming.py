@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from decimal import Decimal
 
 from compare import spark_rows
 from pyspark.sql import functions as F
@@ -35,6 +36,26 @@ def test_rollup_stream_with_late_rows_and_restart(spark):
     assert spark_rows(rollup.current_daily(spark, f"{run}/store")) == spark_rows(batch)
 
 
+def test_late_rows_rewrite_only_their_dates(spark):
+    run = _run_dir()
+    t = dt.datetime(2026, 3, 1, 6)
+    day = "city_name string, date date, sum_temperature decimal(38,12), n_temperature bigint, " \
+          "sum_wind_speed decimal(38,12), n_wind_speed bigint, sum_clouds_all decimal(38,12), n_clouds_all bigint, " \
+          "sum_visibility decimal(38,12), n_visibility bigint, rainfall decimal(38,12)"
+
+    def states(*rows):
+        return spark.createDataFrame([(c, (t + dt.timedelta(days=d)).date(), Decimal(s), n, None, 0, None, 0, None, 0, Decimal(1))
+                                      for c, d, s, n in rows], day)
+
+    rollup.merge_batch(states(("A", 0, 20, 1), ("B", 0, 30, 1), ("A", 1, 25, 1)), 0, run)
+    late = states(("A", 0, 50, 2), ("C", 0, 10, 1))
+    for _ in range(2):  # the second call replays the batch
+        rollup.merge_batch(late, 1, run)
+        got = {(r.city_name, r.date.day): r.temperature for r in rollup.current_daily(spark, run).collect()}
+        assert got == {("A", 1): 25.0, ("B", 1): 30.0, ("C", 1): 10.0, ("A", 2): 25.0}
+    assert spark.read.parquet(f"{run}/daily").where("batch_id = 1").select("date").distinct().count() == 1
+
+
 def test_upload_stream_processes_each_upload_once(spark):
     run = _run_dir()
     body = "city_name,datetime,main.temp\nA,2026-03-01 06:00:00,25\nB,bad,26\n"
