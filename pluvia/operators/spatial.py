@@ -1,29 +1,29 @@
 """Regular grids and linear interpolation on the Delaunay triangulation of city points.
 
-Triangulation runs per surface in ``applyInPandas``: one group holds the
-distinct positions of one surface (a dimension-sized set: the mapped cities),
-never fact rows. Grid points are not joined against all triangles: each
-triangle explodes only the grid indices inside its bounding box (the grid is
-regular, so indices follow from coordinates), keeps those inside the
-triangle, and takes barycentric weights. A point on a shared edge keeps the
-triangle with the smallest id. Points outside the hull stay null after the
-left join from the grid.
+Lifted to the height x^2 + y^2, the Delaunay triangle around a grid point is
+the one whose plane no city lies below. So no task needs all cities: each
+partition lowers the triangles around the grid points with its own cities,
+the lowest one per grid point wins, and rounds repeat until no partition
+finds a city below. The driver keeps one triangle per surface and grid point
+(a fixed grid), never the cities.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from pluvia.session import ship_package
+from pluvia.functions import nan_to_null
+from pluvia.session import ensure_checkpoint_dir, ship_package
 
 CITY = "city_name"
 GRID_SIZE = 100
 BANDS = 20
-_EPS = 1e-12
+POINTS_AT_ONCE = 256
+#: Height of the three outer corners that every search starts from: they lose against any city.
+OUTER_HEIGHT = 1e8
 
 
 def grid_bounds(points: DataFrame) -> DataFrame:
@@ -47,140 +47,58 @@ def spatial_grid(points: DataFrame, size: int = GRID_SIZE) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ triangulation
+# ------------------------------------------------------------------ interpolation
 
-def _circumcircle(ax, ay, bx, by, cx, cy):
-    d = 2.0 * (ax * (by - cy) + bx * (cy - ay) + cx * (ay - by))
-    if abs(d) < _EPS:
-        return None
-    a2, b2, c2 = ax * ax + ay * ay, bx * bx + by * by, cx * cx + cy * cy
-    ux = (a2 * (by - cy) + b2 * (cy - ay) + c2 * (ay - by)) / d
-    uy = (a2 * (cx - bx) + b2 * (ax - cx) + c2 * (bx - ax)) / d
-    return ux, uy, (ax - ux) ** 2 + (ay - uy) ** 2
+def _weights(corners: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Barycentric weights of the points ``at`` in triangles ``corners[..., 3, (x, y, ...)]``; -inf if flat."""
+    (ax, ay), (bx, by), (cx, cy) = (np.moveaxis(corners[..., k, :2], -1, 0) for k in range(3))
+    x, y = at[..., 0], at[..., 1]
+    det = (by - cy) * (ax - cx) + (cx - bx) * (ay - cy)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        a = ((by - cy) * (x - cx) + (cx - bx) * (y - cy)) / det
+        b = ((cy - ay) * (x - cx) + (ax - cx) * (y - cy)) / det
+    return np.where((det == 0)[..., None], -np.inf, np.stack([a, b, 1 - a - b], axis=-1))
 
 
-def _hull_area(pts: np.ndarray) -> float:
-    order = sorted(map(tuple, pts))
-    if len(order) < 3:
-        return 0.0
+def _exchange(corners: np.ndarray, at: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Lower each triangle around its grid point until no point lies below its plane.
 
-    def cross(o, a, b):
-        return (a[0] - o[0]) * (b[1] - o[1]) - (a[1] - o[1]) * (b[0] - o[0])
-
-    lower, upper = [], []
-    for p in order:
-        while len(lower) >= 2 and cross(lower[-2], lower[-1], p) <= 0:
-            lower.pop()
-        lower.append(p)
-    for p in reversed(order):
-        while len(upper) >= 2 and cross(upper[-2], upper[-1], p) <= 0:
-            upper.pop()
-        upper.append(p)
-    hull = lower[:-1] + upper[:-1]
-    area = 0.0
-    for k in range(len(hull)):
-        x1, y1 = hull[k]
-        x2, y2 = hull[(k + 1) % len(hull)]
-        area += x1 * y2 - x2 * y1
-    return abs(area) / 2.0
-
-
-def _tri_area(pts, t):
-    (ax, ay), (bx, by), (cx, cy) = pts[t[0]], pts[t[1]], pts[t[2]]
-    return abs((bx - ax) * (cy - ay) - (cx - ax) * (by - ay)) / 2.0
-
-
-def delaunay(pts: np.ndarray) -> list[tuple[int, int, int]]:
-    """Bowyer-Watson triangulation of distinct 2-D points; empty for fewer than 3 or collinear points.
-
-    Circumcircles live in NumPy arrays, so finding the triangles a new point
-    invalidates is one vectorised test per point.
+    Vertices are ``(x, y, height, real, measures...)``. Returns which triangles changed.
     """
-    n = len(pts)
-    if n < 3:
-        return []
-    hull = _hull_area(pts)
-    span = float(max(np.ptp(pts[:, 0]), np.ptp(pts[:, 1]), 1e-9))
-    if hull <= _EPS * span * span:
-        return []
-    cx0, cy0 = pts[:, 0].mean(), pts[:, 1].mean()
-    out: list[tuple[int, int, int]] = []
-    for scale in (100.0, 1e4, 1e6):
-        r = span * scale
-        work = np.vstack([pts, [[cx0 - 2 * r, cy0 - r], [cx0 + 2 * r, cy0 - r], [cx0, cy0 + 2 * r]]])
-        cap = 8 * n + 16
-        tri = np.zeros((cap, 3), dtype=np.int64)
-        circ = np.zeros((cap, 3))
-        alive = np.zeros(cap, dtype=bool)
-        count = 0
-
-        def add(a: int, b: int, c: int) -> None:
-            nonlocal tri, circ, alive, count, cap
-            cc = _circumcircle(*work[a], *work[b], *work[c])
-            if cc is None:
-                return
-            if count == cap:
-                cap *= 2
-                tri = np.resize(tri, (cap, 3))
-                circ = np.resize(circ, (cap, 3))
-                alive = np.concatenate([alive, np.zeros(cap - len(alive), dtype=bool)])
-            tri[count], circ[count], alive[count] = (a, b, c), cc, True
-            count += 1
-
-        add(n, n + 1, n + 2)
-        for k in range(n):
-            px, py = work[k]
-            live = np.flatnonzero(alive[:count])
-            d2 = (circ[live, 0] - px) ** 2 + (circ[live, 1] - py) ** 2
-            bad = live[d2 < circ[live, 2] * (1 + 1e-12)]
-            edges: dict[tuple[int, int], int] = {}
-            for t in tri[bad]:
-                for e in ((t[0], t[1]), (t[1], t[2]), (t[2], t[0])):
-                    key = (int(min(e)), int(max(e)))
-                    edges[key] = edges.get(key, 0) + 1
-            alive[bad] = False
-            for (a, b), seen in edges.items():
-                if seen == 1:
-                    add(a, b, k)
-        out = [tuple(sorted(map(int, tri[i]))) for i in np.flatnonzero(alive[:count]) if tri[i].max() < n]
-        if abs(sum(_tri_area(pts, t) for t in out) - hull) <= 1e-9 * max(hull, 1.0):
-            return out
-    return out
-
-
-_TRIANGLES = T.StructType([
-    T.StructField("surface", T.StringType()),
-    T.StructField("tri_id", T.IntegerType()),
-    T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()), T.StructField("c", T.IntegerType()),
-    T.StructField("ax", T.DoubleType()), T.StructField("ay", T.DoubleType()),
-    T.StructField("bx", T.DoubleType()), T.StructField("by", T.DoubleType()),
-    T.StructField("cx", T.DoubleType()), T.StructField("cy", T.DoubleType()),
-])
-
-
-def _triangulate_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("vid")
-    pts = pdf[["lon", "lat"]].to_numpy(dtype=np.float64)
-    ids = pdf["vid"].to_numpy()
-    tris = sorted(delaunay(pts))
-    rows = []
-    for k, (a, b, c) in enumerate(tris):
-        rows.append((pdf["surface"].iloc[0], k, int(ids[a]), int(ids[b]), int(ids[c]),
-                     pts[a, 0], pts[a, 1], pts[b, 0], pts[b, 1], pts[c, 0], pts[c, 1]))
-    return pd.DataFrame(rows, columns=[f.name for f in _TRIANGLES.fields])
+    changed = np.zeros(len(at), dtype=bool)
+    active = np.arange(len(at))
+    while len(active):
+        tri, q = corners[active], at[active]
+        plane = np.linalg.solve(np.dstack([tri[:, :, :2], np.ones(tri.shape[:2])]), tri[:, :, 2:3])[:, :, 0]
+        lowest, pick = np.zeros(len(active)), np.zeros(len(active), dtype=np.int64)
+        for start in range(0, len(points), POINTS_AT_ONCE):
+            part = points[start:start + POINTS_AT_ONCE]
+            above = part[:, 2] - plane[:, :2] @ part[:, :2].T - plane[:, 2:]
+            k = above.argmin(axis=1)
+            value = above[np.arange(len(k)), k]
+            better = value < lowest
+            lowest[better], pick[better] = value[better], start + k[better]
+        below = lowest < -1e-13 * (1 + np.abs(plane).sum(axis=1))
+        active, tri, q, plane, pick = (v[below] for v in (active, tri, q, plane, pick))
+        # the new point replaces the corner that leaves the grid point inside
+        options = np.repeat(tri[:, None], 3, axis=1)
+        for k in range(3):
+            options[:, k, k] = points[pick]
+        weights = _weights(options, q[:, None])
+        rows, best = np.arange(len(active)), weights.min(axis=2).argmax(axis=1)
+        height = (weights[rows, best] * options[rows, best, :, 2]).sum(axis=1)
+        lower = height < (plane[:, :2] * q).sum(axis=1) + plane[:, 2]
+        active = active[lower]
+        corners[active] = options[rows, best][lower]
+        changed[active] = True
+    return changed
 
 
 def surface_vertices(values: DataFrame, measures: list[str], key: str = "surface") -> DataFrame:
-    """Distinct positions per surface with the mean of each measure and a vertex id."""
-    agg = values.groupBy(key, "lon", "lat").agg(*[F.avg(m).alias(m) for m in measures])
-    return agg.withColumn("vid", F.dense_rank().over(Window.partitionBy(key).orderBy("lon", "lat")).cast("int"))
-
-
-def triangulate(vertices: DataFrame, key: str = "surface") -> DataFrame:
-    """Delaunay triangles of each surface's vertices (one Python group per surface)."""
-    ship_package(vertices.sparkSession)
-    pts = vertices.select(F.col(key).cast("string").alias("surface"), "vid", "lon", "lat")
-    return pts.groupBy("surface").applyInPandas(_triangulate_group, _TRIANGLES)
+    """Distinct positions per surface with the mean of each measure."""
+    placed = values.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    return placed.groupBy(F.col(key).cast("string").alias("surface"), "lon", "lat").agg(
+        *[F.avg(m).cast("double").alias(m) for m in measures])
 
 
 def interpolate(values: DataFrame, grid: DataFrame, measures: list[str], key: str = "surface") -> DataFrame:
@@ -188,51 +106,67 @@ def interpolate(values: DataFrame, grid: DataFrame, measures: list[str], key: st
 
     ``values`` has ``key, lon, lat`` and the measures; ``grid`` has
     ``i, j, lat, lon`` from ``spatial_grid`` (shared by all surfaces). The
-    result has one row per surface and grid point, null outside the hull.
+    result has one row per surface and grid point, null outside the hull and
+    everywhere if a surface has no three positions off one line.
     """
-    verts = surface_vertices(values, measures, key)
-    tris = triangulate(verts, key)
-    b = grid.agg(F.min("lat").alias("lat0"), F.max("lat").alias("lat1"),
-                 F.min("lon").alias("lon0"), F.max("lon").alias("lon1"),
-                 (F.max("i") + 1).alias("n_i"), (F.max("j") + 1).alias("n_j"))
-    t = tris.crossJoin(F.broadcast(b))
-    dlat = (F.col("lat1") - F.col("lat0")) / (F.col("n_i") - 1)
-    dlon = (F.col("lon1") - F.col("lon0")) / (F.col("n_j") - 1)
-
-    def idx_range(lo_val, hi_val, origin, step, count):
-        lo = F.when(step > 0, F.ceil((lo_val - origin) / step - 1e-9)).otherwise(F.lit(0))
-        hi = F.when(step > 0, F.floor((hi_val - origin) / step + 1e-9)).otherwise(count - 1)
-        return F.greatest(lo, F.lit(0)).cast("int"), F.least(hi, count - 1).cast("int")
-
-    i_lo, i_hi = idx_range(F.least("ay", "by", "cy"), F.greatest("ay", "by", "cy"), F.col("lat0"), dlat, F.col("n_i"))
-    j_lo, j_hi = idx_range(F.least("ax", "bx", "cx"), F.greatest("ax", "bx", "cx"), F.col("lon0"), dlon, F.col("n_j"))
-    cand = (t.withColumn("i", F.explode(F.sequence(i_lo, F.greatest(i_lo, i_hi))))
-            .withColumn("j", F.explode(F.sequence(j_lo, F.greatest(j_lo, j_hi))))
-            .where((F.col("i") <= i_hi) & (F.col("j") <= j_hi)))
-    cand = cand.join(F.broadcast(grid.select("i", "j", F.col("lat").alias("py"), F.col("lon").alias("px"))), ["i", "j"])
-    det = (F.col("by") - F.col("cy")) * (F.col("ax") - F.col("cx")) + (F.col("cx") - F.col("bx")) * (F.col("ay") - F.col("cy"))
-    l1 = ((F.col("by") - F.col("cy")) * (F.col("px") - F.col("cx")) + (F.col("cx") - F.col("bx")) * (F.col("py") - F.col("cy"))) / det
-    l2 = ((F.col("cy") - F.col("ay")) * (F.col("px") - F.col("cx")) + (F.col("ax") - F.col("cx")) * (F.col("py") - F.col("cy"))) / det
-    tol = F.lit(-1e-9)
-    inside = (cand.withColumn("l1", l1).withColumn("l2", l2).withColumn("l3", F.lit(1.0) - F.col("l1") - F.col("l2"))
-              .where((F.col("l1") >= tol) & (F.col("l2") >= tol) & (F.col("l3") >= tol)))
-    first = inside.groupBy("surface", "i", "j").agg(F.min_by(F.struct("tri_id", "a", "b", "c", "l1", "l2", "l3"), "tri_id").alias("t"))
-    vals = verts.select(F.col(key).cast("string").alias("surface"), "vid", *measures)
-
-    def vertex(alias: str, col: str):
-        v = vals.select("surface", F.col("vid").alias(col), *[F.col(m).alias(f"{alias}_{m}") for m in measures])
-        return v
-
-    w = (first.select("surface", "i", "j", "t.*")
-         .join(vertex("va", "a"), ["surface", "a"]).join(vertex("vb", "b"), ["surface", "b"])
-         .join(vertex("vc", "c"), ["surface", "c"]))
-    interp = w.select("surface", "i", "j", *[
-        (F.col("l1") * F.col(f"va_{m}") + F.col("l2") * F.col(f"vb_{m}") + F.col("l3") * F.col(f"vc_{m}")).alias(m)
-        for m in measures
-    ])
-    surfaces = values.select(F.col(key).cast("string").alias("surface")).distinct()
-    full = surfaces.crossJoin(grid)
-    return full.join(interp, ["surface", "i", "j"], "left")
+    spark = values.sparkSession
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    verts = surface_vertices(values, measures, key).checkpoint()
+    centres = {r["surface"]: (r["lon"], r["lat"]) for r in
+               verts.groupBy("surface").agg(F.avg("lon").alias("lon"), F.avg("lat").alias("lat")).collect()}
+    cells = grid.select("i", "j", "lat", "lon").toPandas()
+    schema = "surface string, i int, j int, lat double, lon double, " + ", ".join(f"{m} double" for m in measures)
+    if not centres or cells.empty:
+        return spark.createDataFrame([], schema)
+    origin = cells[["lon", "lat"]].to_numpy().min(axis=0)
+    span = float(np.ptp(cells[["lon", "lat"]].to_numpy(), axis=0).max()) or 1.0
+    at = (cells[["lon", "lat"]].to_numpy() - origin) / span
+
+    def inward(surface: str) -> np.ndarray:
+        """Grid points moved by a hair towards the middle: off edges, and inside the hull if on its border."""
+        return at + 1e-9 * ((np.array(centres[surface]) - origin) / span - at) + np.array([6e-13, 4e-13])
+
+    outer = np.array([[x, y, OUTER_HEIGHT, 0.0] + [0.0] * len(measures) for x, y in ((-2, -2), (6, -2), (-2, 6))])
+    state = {s: np.repeat(outer[None], len(at), axis=0) for s in centres}
+    targets = {s: inward(s) for s in centres}
+
+    def improve(batches):
+        corners, touched = {}, {}
+        for pdf in batches:
+            for surface, rows in pdf.groupby("surface"):
+                if surface not in corners:
+                    corners[surface] = shared.value[0][surface].copy()
+                    touched[surface] = np.zeros(len(corners[surface]), dtype=bool)
+                xy = (rows[["lon", "lat"]].to_numpy() - origin) / span
+                points = np.column_stack([xy, (xy ** 2).sum(axis=1), np.ones(len(xy)), rows[measures].to_numpy(dtype=np.float64)])
+                touched[surface] |= _exchange(corners[surface], shared.value[1][surface], points)
+        for surface, tri in corners.items():
+            cell = np.flatnonzero(touched[surface])
+            if not len(cell):
+                continue
+            tri, q = tri[cell], shared.value[1][surface][cell]
+            yield pd.DataFrame({"surface": surface, "cell": cell, "height": (_weights(tri, q) * tri[:, :, 2]).sum(axis=1),
+                                "corners": list(tri.reshape(len(cell), -1))})
+
+    while True:
+        shared = spark.sparkContext.broadcast((state, targets))
+        found = verts.mapInPandas(improve, "surface string, cell long, height double, corners array<double>")
+        lowest = found.groupBy("surface", "cell").agg(F.min(F.struct("height", "corners")).alias("t")) \
+            .select("surface", "cell", "t.corners").toPandas()
+        shared.unpersist()
+        if lowest.empty:
+            break
+        for surface, rows in lowest.groupby("surface"):
+            state[surface][rows["cell"].to_numpy()] = np.stack(rows["corners"].to_list()).reshape(len(rows), *outer.shape)
+
+    parts = []
+    for surface, tri in state.items():
+        result = (_weights(tri, at)[:, :, None] * tri[:, :, 4:]).sum(axis=1)
+        result[tri[:, :, 3].min(axis=1) == 0] = np.nan
+        parts.append(pd.concat([cells, pd.DataFrame(result, columns=measures)], axis=1).assign(surface=surface))
+    full = pd.concat(parts)[["surface", "i", "j", "lat", "lon", *measures]]
+    return spark.createDataFrame(full, schema).select("surface", "i", "j", "lat", "lon", *[nan_to_null(F.col(m)).alias(m) for m in measures])
 
 
 def contour_bands(surface: DataFrame, value_col: str, bands: int = BANDS, keys: list[str] | None = None) -> DataFrame:

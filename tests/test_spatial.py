@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import triangulation
 
 from pluvia.operators import spatial
 
@@ -41,21 +42,21 @@ def test_plane_is_reproduced_and_outside_is_null(spark):
 def test_delaunay_has_empty_circumcircles():
     rng = np.random.default_rng(2)
     pts = rng.uniform(0, 10, size=(60, 2))
-    tris = spatial.delaunay(pts)
+    tris = triangulation.delaunay(pts)
     assert len(tris) > 0
     for a, b, c in tris:
-        cc = spatial._circumcircle(*pts[a], *pts[b], *pts[c])
+        cc = triangulation._circumcircle(*pts[a], *pts[b], *pts[c])
         for k in range(len(pts)):
             if k in (a, b, c):
                 continue
             assert (pts[k, 0] - cc[0]) ** 2 + (pts[k, 1] - cc[1]) ** 2 >= cc[2] * (1 - 1e-9)
-    area = sum(spatial._tri_area(pts, t) for t in tris)
-    assert abs(area - spatial._hull_area(pts)) < 1e-9
+    area = sum(triangulation._tri_area(pts, t) for t in tris)
+    assert abs(area - triangulation._hull_area(pts)) < 1e-9
 
 
 def test_degenerate_inputs_give_no_triangles():
-    assert spatial.delaunay(np.array([[0.0, 0.0], [1.0, 1.0]])) == []
-    assert spatial.delaunay(np.array([[0.0, 0.0], [1.0, 1.0], [2.0, 2.0], [3.0, 3.0]])) == []
+    assert triangulation.delaunay(np.array([[0.0, 0.0], [1.0, 1.0]])) == []
+    assert triangulation.delaunay(np.array([[0.0, 0.0], [1.0, 1.0], [2.0, 2.0], [3.0, 3.0]])) == []
 
 
 def test_grid_edges_included(spark):
@@ -89,7 +90,7 @@ def test_surface_matches_brute_force_search_over_triangles(spark):
         GROUP BY c.lon, c.lat ORDER BY 1, 2""").fetchall()
     pts = np.array([r[:2] for r in rows])
     vals = np.array([r[2] for r in rows])
-    tris = spatial.delaunay(pts)
+    tris = triangulation.delaunay(pts)
     lon0, lon1, lat0, lat1 = pts[:, 0].min(), pts[:, 0].max(), pts[:, 1].min(), pts[:, 1].max()
     for r in jobs.interpolate_surface(spark, base).collect():
         px, py = lon0 + r.j * (lon1 - lon0) / 99, lat0 + r.i * (lat1 - lat0) / 99
@@ -106,3 +107,47 @@ def test_surface_matches_brute_force_search_over_triangles(spark):
             assert r.temperature is None
         else:
             assert abs(r.temperature - expected) < 1e-9
+
+
+def _search(pts, vals, tris, px, py):
+    for a, b, c in tris:
+        (ax, ay), (bx, by), (cx, cy) = pts[a], pts[b], pts[c]
+        det = (by - cy) * (ax - cx) + (cx - bx) * (ay - cy)
+        l1 = ((by - cy) * (px - cx) + (cx - bx) * (py - cy)) / det
+        l2 = ((cy - ay) * (px - cx) + (ax - cx) * (py - cy)) / det
+        if min(l1, l2, 1 - l1 - l2) >= -1e-9:
+            return l1 * vals[a] + l2 * vals[b] + (1 - l1 - l2) * vals[c]
+    return None
+
+
+def test_many_cities_over_many_partitions_match_one_triangulation(spark):
+    rng = np.random.default_rng(7)
+    pts = np.vstack([rng.normal([120, 10], 0.2, (700, 2)), rng.uniform([118, 6], [127, 18], (800, 2))])
+    vals = rng.normal(size=len(pts))
+    df = spark.createDataFrame([("s", *map(float, p), float(v)) for p, v in zip(pts, vals)],
+                               "surface string, lon double, lat double, v double")
+    grid = spatial.spatial_grid(df, size=25)
+    tris = triangulation.delaunay(pts)
+    for r in spatial.interpolate(df, grid, ["v"]).collect():
+        expected = _search(pts, vals, tris, r.lon, r.lat)
+        assert (r.v is None) == (expected is None)
+        assert expected is None or abs(r.v - expected) < 1e-7
+
+
+def test_no_values_from_cities_on_one_line(spark):
+    rows = [("line", float(k), float(k), 1.0) for k in range(5)] + [("two", 0.0, 0.0, 1.0), ("two", 4.0, 4.0, 1.0)]
+    df = spark.createDataFrame(rows, "surface string, lon double, lat double, v double")
+    out = spatial.interpolate(df, spatial.spatial_grid(df, size=5), ["v"]).collect()
+    assert len(out) == 50 and all(r.v is None for r in out)
+
+
+def test_daily_surfaces_have_each_date_and_grid_point(spark):
+    from conftest import data_dir
+
+    from pluvia.plans import jobs
+
+    base = data_dir("sf0.001")
+    out = jobs.interpolate_daily(spark, base).toPandas()
+    dates = sorted(r[0] for r in spark.read.parquet(f"{base}/forecasts.parquet").select("date").distinct().collect())[:5]
+    assert set(out["date"]) <= set(dates) and not out.duplicated(["date", "i", "j"]).any()
+    assert (out.groupby("date").size() == 10000).all() and out["temperature"].notna().any()

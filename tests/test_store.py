@@ -58,7 +58,7 @@ def test_saved_weights_score_the_day_after_the_newest_window(spark, store):
     rows = {}
     for r in daily.orderBy("date").collect():
         rows.setdefault(r.city_name, []).append(r)
-    city = next(r.city_name for r in got)
+    city = next(c for c, days in rows.items() if len(days) >= 5 and all(None not in r for r in days[-5:]))
     last = rows[city][-5:]
     x = np.array([[(r[f] - bounds[f][0]) / (bounds[f][1] - bounds[f][0]) for f in features.FEATURES] for r in last])
     out = lstm_net.predict(lstm_net.unflatten(params), x[None])[0]
