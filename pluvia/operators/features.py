@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pluvia.operators.ordering import with_position
+
 CITY = "city_name"
 FEATURES = ["temperature", "rainfall", "wind_speed", "clouds_all", "visibility"]
 TARGETS = ["temperature", "rainfall"]
@@ -94,22 +96,9 @@ def scoring_windows(scaled: DataFrame, features: list[str] | None = None, seq_le
 def train_val_split(samples: DataFrame, train_fraction: float = TRAIN_FRACTION) -> DataFrame:
     """Mark the first floor(fraction * N) samples, in (city, target_date) order, as train.
 
-    The global order is built from per-city counts: the running sum over the
-    city table (one row per city) gives each city's offset, which joins back
-    to the samples; numbering within a city is a window over that city only.
+    Positions come from range partitions and their counts, so no task orders all samples.
     """
-    counts = samples.groupBy(CITY).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        CITY, "_n",
-        F.coalesce(F.sum("_n").over(Window.orderBy(CITY).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
-    total = counts.agg(F.sum("_n").alias("_total"))
-    cut = total.select(F.floor(F.col("_total") * F.lit(train_fraction)).alias("_cut"))
-    local = F.row_number().over(Window.partitionBy(CITY).orderBy("target_date"))
-    indexed = (samples.withColumn("_local", local)
-               .join(offsets.select(CITY, "_offset"), CITY)
-               .crossJoin(F.broadcast(cut)))
-    idx = F.col("_offset") + F.col("_local") - 1
-    return indexed.withColumn("split", F.when(idx < F.col("_cut"), F.lit("train")).otherwise(F.lit("val"))) \
-        .drop("_local", "_offset", "_cut")
+    numbered = with_position(samples, [F.col(CITY), F.col("target_date")], "_position")
+    cut = numbered.agg(F.floor(F.count(F.lit(1)) * F.lit(train_fraction)).alias("_cut"))
+    split = F.when(F.col("_position") <= F.col("_cut"), F.lit("train")).otherwise(F.lit("val"))
+    return numbered.crossJoin(F.broadcast(cut)).withColumn("split", split).drop("_position", "_cut")
