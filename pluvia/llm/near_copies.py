@@ -14,6 +14,10 @@ documents are linked when their sets have a Jaccard similarity of 0.75 or more.
 3. Candidates are confirmed on the full sets. First each document's most
    similar candidates are, which joins most groups; then only candidates that
    still lie in different groups, since others can't change the outcome.
+4. Where more documents share a prefix than have been neighbours there, and they
+   still lie in different groups, every pair across groups is compared on the
+   full sets. Such a region is dealt into tiles of bounded size, and each pair of
+   tiles passes on a tree over what it linked, not all its pairs.
 """
 
 from __future__ import annotations
@@ -33,13 +37,16 @@ from pluvia.session import ship_package
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 HASHES = 64
-ORDERS = 12
-PREFIX = 5
+ORDERS = 16
+PREFIX = 4
 NEIGHBOURS = 8
+#: Documents that share so many hashes of an order's prefix are a region. Of pairs right at the threshold, one in 6,000 shares none.
+REGION_HASHES = 3
+#: A tile holds about so many documents, and so many shingles, at most.
+TILE_ROWS, TILE_SHINGLES = 1024, 1 << 20
+TILE_COLUMNS = 2048
 #: Candidates below this estimate are dropped: over five standard errors under the threshold.
 LEAST_ESTIMATE = 0.47
-#: Farther neighbours are skipped once this many nearer ones are surely similar.
-SURE_ESTIMATE, SURE_NEIGHBOURS = 0.85, 2
 
 _rng = np.random.Generator(np.random.PCG64(9))
 _FACTORS = _rng.integers(1, 2**62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,14 +115,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now = [region, batch.column("doc_id").to_numpy(), batch.column("n_shingles").to_numpy(), W.binary_values(batch.column("sketch"), np.uint8)[0].reshape(n, HASHES)]
         held = 0 if kept is None else len(kept[0])
         region, ids, sizes, sketch = now if kept is None else [np.concatenate(x) for x in zip(kept, now, strict=True)]
-        sure = np.zeros(len(ids), np.int8)
         for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
             later = np.arange(max(step, held), len(ids))
-            later = later[(region[later] == region[later - step]) & (sure[later] < SURE_NEIGHBOURS)]
+            later = later[region[later] == region[later - step]]
             a, b = sizes[later], sizes[later - step]
             later = later[100 * np.minimum(a, b) >= SIMILAR_PERCENT * np.maximum(a, b)]
             estimate = (sketch[later] == sketch[later - step]).mean(axis=1) if len(later) else np.zeros(0)
-            sure[later[estimate >= SURE_ESTIMATE]] += 1
             likely = estimate >= LEAST_ESTIMATE
             later, estimate = later[likely], estimate[likely]
             a, b = ids[later], ids[later - step]
@@ -150,6 +155,95 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(a, "a").join(b, "b").mapInArrow(_confirm, "a long, b long")
 
 
+def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of every document's region in each order."""
+    for batch in batches:
+        n = batch.num_rows
+        values = W.binary_values(batch.column("signature"), np.uint32)[0].reshape(n, HASHES)
+        regions = np.zeros((n, ORDERS), np.uint64)
+        for tree, chosen in enumerate(_ORDER_HASHES):
+            regions[:, tree] = tree + 1
+            for i in chosen[:REGION_HASHES]:
+                regions[:, tree] = W.mix(regions[:, tree] * np.uint64(31) + values[:, i])
+        offsets = pa.array(np.arange(n + 1, dtype=np.int32) * ORDERS)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("n_shingles"), batch.column("component_id"), pa.ListArray.from_arrays(offsets, pa.array(regions.view(np.int64).ravel()))],
+            names=["doc_id", "n_shingles", "component_id", "regions"],
+        )
+
+
+def _common(keys: np.ndarray, owner: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles each document of ``a`` shares with each of ``b``."""
+    order = np.argsort(keys, kind="stable")
+    keys, owner = keys[order], owner[order]
+    begin = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    count = np.diff(np.append(begin, len(keys)))
+    # shingles that stand in the same documents form one column with a weight
+    owners = np.add.reduceat(W.mix(owner.astype(np.uint64) + np.uint64(1)), begin)
+    shared = np.flatnonzero(count > 1)
+    _, first, weight = np.unique(owners[shared], return_index=True, return_counts=True)
+    columns, common = shared[first], np.zeros((len(a), len(b)), np.float32)
+    for k in range(0, len(columns), TILE_COLUMNS):
+        some = columns[k : k + TILE_COLUMNS]
+        size = count[some]
+        column = np.repeat(np.arange(len(some)), size)
+        x = np.zeros((int(owner.max()) + 1, len(some)), np.float32)
+        x[owner[np.arange(len(column)) + (begin[some] - np.cumsum(size) + size)[column]], column] = 1
+        common += (x[a] * weight[k : k + TILE_COLUMNS].astype(np.float32)) @ x[b].T
+    return common
+
+
+def _tile_links(rows: pa.Table) -> pa.Table:
+    """A tree over each group that links of one pair of tiles join."""
+    rows = rows.combine_chunks()
+    ids, component, tile = (rows.column(x).to_numpy() for x in ("doc_id", "component_id", "tile"))
+    keys, at = W.binary_values(rows.column("shingles").chunk(0), np.uint64)
+    n, size = len(ids), np.diff(at)
+    a, b = np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max())
+    common = _common(keys, np.repeat(np.arange(n), size), a, b)
+    linked = (100 * common >= SIMILAR_PERCENT * (size[a][:, None] + size[b] - common)) & (component[a][:, None] != component[b])
+    close = np.zeros((n, n), bool)
+    close[np.ix_(a, b)] = linked
+    close |= close.T
+    label = np.arange(n)
+    while True:
+        lower = np.minimum(label, np.where(close, label, n).min(axis=1))
+        if (lower == label).all():
+            break
+        label = lower
+    order = np.argsort(label, kind="stable")
+    begin = np.searchsorted(label[order], label[order])
+    place = np.arange(n) - begin
+    child = np.flatnonzero(place)
+    return pa.table({"a": ids[order[child]], "b": ids[order[begin[child] + (place[child] - 1) // 8]]})
+
+
+def _crowded_links(docs: DataFrame, sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """Links between groups in regions that hold more documents than were neighbours."""
+    found = sketches.join(members.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    found = found.select("doc_id", "n_shingles", "component_id", "signature").mapInArrow(_regions, "doc_id long, n_shingles long, component_id long, regions array<long>")
+    rows = stored(found, "regions").withColumn("region", F.explode("regions")).drop("regions")
+    # pairs within a group can't change the outcome, so a region's largest group meets only the others
+    groups = rows.groupBy("region", "component_id").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    crowded = groups.groupBy("region").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), F.max(F.struct("n", "component_id", "size")).alias("main"))
+    tiles = lambda n, size: F.ceil(F.greatest(n / TILE_ROWS, size / TILE_SHINGLES)).cast("int")
+    crowded = crowded.where((F.col("n") > NEIGHBOURS + 1) & (F.col("main.n") < F.col("n"))).select(
+        "region", F.col("main.component_id").alias("main"), tiles(F.col("main.n"), F.col("main.size")).alias("own"),
+        tiles(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("others"),
+    )
+    of_main, last = F.col("component_id") == F.col("main"), F.col("own") + F.col("others") - 1
+    place = F.xxhash64("doc_id")
+    placed = rows.join(crowded, "region").select(
+        "region", "doc_id", "component_id",
+        F.when(of_main, F.pmod(place, "own")).otherwise(F.col("own") + F.pmod(place, "others")).cast("int").alias("tile"),
+        F.explode(F.sequence(F.when(of_main, F.col("own")).otherwise(0), last)).alias("with"),
+    )
+    placed = stored(placed, "tiles")
+    sets = docs.join(placed.select("doc_id").distinct().hint("merge"), "doc_id").mapInArrow(_full_sets, "doc_id long, shingles binary")
+    pairs = placed.select("region", "doc_id", "component_id", "tile", F.least("tile", "with").alias("low"), F.greatest("tile", "with").alias("high"))
+    return pairs.join(stored(sets, "shingle-sets").hint("merge"), "doc_id").groupBy("region", "low", "high").applyInArrow(_tile_links, "a long, b long")
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """Group documents whose shingle sets are similar, directly or through others.
 
@@ -166,7 +260,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     groups = stored(sketches.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first_id")), "equal-sets")
     first = groups.select(F.col("first_id").alias("doc_id"))
 
-    ordered = sketches.select("doc_id", "n_shingles", "signature").join(first, "doc_id").mapInArrow(_orders, _SORTED)
+    distinct = sketches.select("doc_id", "n_shingles", "signature").join(first, "doc_id")
+    ordered = distinct.mapInArrow(_orders, _SORTED)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = ordered.repartitionByRange(parts, "tree", "prefix", "doc_id").sortWithinPartitions("tree", "prefix", "doc_id")
     candidates = ordered.mapInArrow(_neighbours, "a long, b long, estimate double").groupBy("a", "b").agg(F.max("estimate").alias("estimate"))
@@ -182,7 +277,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     so_far = connected_components(links)
     apart = _apart(candidates, so_far).join(nearest, ["a", "b"], "left_anti")
     links = links.union(stored(_confirmed(apart, sets), "links"))
-    members = connected_components(links).withColumnRenamed("id", "first_id")
+    members = connected_components(links)
+    crowded = stored(_crowded_links(docs, distinct, members), "links")
+    if not crowded.isEmpty():
+        members = connected_components(links.union(crowded))
+    members = members.withColumnRenamed("id", "first_id")
 
     return (
         sketches.select("doc_id", *same_set).join(groups, same_set, "left").join(members, "first_id", "left")

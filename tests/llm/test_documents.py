@@ -44,6 +44,14 @@ def test_near_copies_match_brute_force(odd_docs):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if group[i] == i}
 
 
+def test_near_copies_of_one_text_that_differ_among_themselves(spark):
+    """Made-up reposts of one text, each with its own addition: only the original links them."""
+    base = " ".join(f"w{k}" for k in range(200))
+    rows = [(i, base if i == 300 else f"{base} " + " ".join(f"x{i}y{k}" for k in range(48))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in near_copies.near_copies(docs).collect()} == {0}
+
+
 def test_repeated_passages_match_brute_force(spark, odd_docs, tmp_path):
     words = {i: re.findall(SPACE, t) for i, t in _texts(odd_docs).items()}
     seen = Counter(tuple(w[k : k + 35]) for w in words.values() for k in range(len(w) - 34))
