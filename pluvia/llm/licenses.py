@@ -3,13 +3,14 @@
 Two searches complement each other:
 
 * Phrases: places where the words of a known phrase stand consecutively.
-* Notices: an exact set-similarity join of text blocks (lines) with license
-  templates. A block matches when it holds at least CONTAINMENT of a template's
-  distinct words. Words are ordered from rare to frequent over all texts. A
-  template's matches must share one of its first, rarest words (prefix filter);
-  they have enough known words (length filter); and behind the first shared word
-  both sides have enough words left (positional filter). Only blocks that pass
-  are compared word by word, and none that match can fail to pass.
+* Notices: an exact set-similarity join of word windows with license templates,
+  wherever lines break. A template matches where a window somewhat longer than
+  itself holds at least CONTAINMENT of its distinct words. Words are ordered from
+  rare to frequent over all texts. A match must share one of the template's
+  first, rarest words (prefix filter), so only the blocks of text around these
+  are looked at; and from that word on, block and template must share enough
+  words (length and positional filters). Only blocks that pass are compared
+  window by window, and none that match can fail to pass.
 """
 
 from __future__ import annotations
@@ -55,6 +56,12 @@ def _template_words(text: str) -> set[str]:
     return set(re.findall("[a-z0-9]+", text.lower()))
 
 
+def _window_length(text: str) -> int:
+    """Words in which a notice must lie: those of its template and a quarter more, at least two."""
+    n = len(re.findall("[a-z0-9]+", text.lower()))
+    return n + max(2, n // 4)
+
+
 def _phrase_places(phrase: str) -> Column:
     """Numbers of the words in ``_words`` at which a phrase begins."""
     parts = phrase.split()
@@ -71,39 +78,39 @@ def _phrase_places(phrase: str) -> Column:
     return F.when(hopeful, F.filter(F.sequence(F.lit(0), last), begins)).otherwise(F.array().cast("array<int>"))
 
 
-def _match_lines(docs: DataFrame, known: DataFrame, templates: dict[str, list[str]], containment: float) -> DataFrame:
-    """``doc_id``, ``label`` and ``share`` for every line and template that match.
+def _match_notices(docs: DataFrame, known: DataFrame, templates: dict[str, list[str]], containment: float) -> DataFrame:
+    """``doc_id``, ``label`` and ``share`` for every block and template that match.
 
     ``known`` holds the template words of every document. The driver handles as
     many word counts as the templates have words.
     """
-    sets = [(label, _template_words(text)) for label, texts in templates.items() for text in texts]
+    sets = [(label, _template_words(text), _window_length(text)) for label, texts in templates.items() for text in texts]
     counts = {row["word"]: row["count"] for row in known.select(F.explode("known").alias("word")).groupBy("word").count().collect()}
-    vocabulary = sorted(set().union(*(words for _, words in sets)), key=lambda word: (counts.get(word, 0), word))
+    vocabulary = sorted(set().union(*(words for _, words, _ in sets)), key=lambda word: (counts.get(word, 0), word))
     prefixes = []
-    for label, words in sets:
+    for label, words, length in sets:
         ordered, needed = sorted(words, key=vocabulary.index), ceil(len(words) * containment - 1e-9)
-        prefixes += [(word, label, ordered, place, needed) for place, word in enumerate(ordered[: len(ordered) - needed + 1])]
-    index = docs.sparkSession.createDataFrame(prefixes, "word string, label string, template array<string>, place int, needed int")
-    literal = lambda words: F.array(*map(F.lit, words))
-
-    # a document without any prefix word has no line with one; testing the texts again spares shuffling them
-    hopeful = F.arrays_overlap(_words(F.lower("text")), literal(sorted({word for word, *_ in prefixes})))
-    lines = docs.where("doc_id is not null").where(hopeful).select("doc_id", F.explode(F.split("text", r"\n")).alias("line"))
-    blocks = lines.select("doc_id", F.array_intersect(literal(vocabulary), _words(F.lower("line"))).alias("words"))
-    shared = blocks.select("doc_id", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(index), "word")
-    possible = shared.where(
-        # length filter, then enough words left on both sides from the first shared word on
-        (F.size("words") >= F.col("needed"))
-        & (F.least(F.size("words") - F.col("at"), F.size("template") - F.col("place")) >= F.col("needed"))
-        & ~F.arrays_overlap(F.slice("template", F.lit(1), F.col("place")), "words")
-    )
-    overlap = F.size(F.array_intersect("template", "words"))
-    return possible.where(overlap >= F.col("needed")).select("doc_id", "label", (overlap / F.size("template")).alias("share"))
+        prefixes += [(word, label, ordered, ordered[place:], needed, length) for place, word in enumerate(ordered[: len(ordered) - needed + 1])]
+    index = docs.sparkSession.createDataFrame(prefixes, "word string, label string, template array<string>, rest array<string>, needed int, length int")
+    rare, reach = sorted({word for word, *_ in prefixes}), max((length for *_, length in sets), default=1)
+
+    # a document without any prefix word has no notice; testing the texts again spares shuffling them
+    texts = docs.where("doc_id is not null").select("doc_id", _words(F.lower("text")).alias("_words"))
+    texts = texts.where(F.arrays_overlap("_words", F.array(*map(F.lit, rare))))
+    places = F.filter(F.sequence(F.lit(0), F.size("_words") - 1), lambda at: F.get("_words", at).isin(rare))
+    around = lambda at: F.slice("_words", F.greatest(at - reach + 2, F.lit(1)), F.least(at + 1, F.lit(reach)) + reach - 1)
+    blocks = texts.select("doc_id", F.explode(F.transform(places, lambda at: F.struct(F.get("_words", at).alias("word"), around(at).alias("words")))).alias("block"))
+    shared = blocks.select("doc_id", "block.*").join(F.broadcast(index), "word")
+    # the rarest word that a match shares is the one its block lies around, so all others follow it in the template
+    possible = shared.where(F.size(F.array_intersect("rest", "words")) >= F.col("needed"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("length") + 1, F.lit(1)))
+    overlap = F.array_max(F.transform(starts, lambda at: F.size(F.array_intersect("template", F.slice("words", at, F.col("length"))))))
+    found = possible.select("doc_id", "label", "needed", F.size("template").alias("size"), overlap.alias("overlap"))
+    return found.where("overlap >= needed").select("doc_id", "label", (F.col("overlap") / F.col("size")).alias("share"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
-    """Licenses named in each whole text, by phrases and by lines that match a template.
+    """Licenses named in each whole text, by phrases and by notices that match a template.
 
     Words are runs of ASCII letters and digits and of all other characters
     beyond ASCII, in lower case. One row per row of ``docs``: ``doc_id``,
@@ -119,7 +126,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     facts = words.select("doc_id", F.size("_words").cast("long").alias("n_words"), known.alias("known"), *(c.alias(name) for name, c in places.items()))
     facts = stored(facts, "license-words")
 
-    matches = _match_lines(docs, facts, templates, containment)
+    matches = _match_notices(docs, facts, templates, containment)
     matches = matches.groupBy("doc_id").agg(F.collect_set("label").alias("matched"), F.max("share").alias("share"))
     every = F.concat(*places)
     labels = [F.when(F.size(name) > 0, F.lit(label)) for name, label in zip(places, phrases.values(), strict=True)]

@@ -125,6 +125,14 @@ def test_licenses_by_phrase_and_template(spark):
     assert got[6].matched == ["mit"] and 0.8 <= got[6].score < 1
 
 
+def test_license_notices_across_lines(spark):
+    """A wrapped header is found; its words scattered over one long line are none."""
+    bsd = "/* Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:\n */"
+    filler = " and so the story of the town goes on and on "
+    docs = spark.createDataFrame([(1, filler * 9 + bsd + filler * 9), (2, f"all{filler}rights{filler}reserved"), (3, bsd)], "doc_id long, text string")
+    assert {r.doc_id: (r.matched, r.score) for r in licenses.scan_licenses(docs).collect()} == {1: (["bsd"], 1.0), 2: ([], 0.0), 3: (["bsd"], 1.0)}
+
+
 def _labelled(spark):
     """Made-up texts: insults stand only in those labelled toxic."""
     plain = "the river runs past a quiet town where people meet in the market every morning".split()
