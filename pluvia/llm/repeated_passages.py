@@ -12,8 +12,13 @@ for each window, which together with the eight bytes of the minimiser tell
 windows apart. Sorting a bucket then counts every window.
 
 A window that repeats within a task's slice of texts is sent once, marked as
-repeated; its other places are known at once. A passage in a third of all
-documents therefore costs its bucket one string per slice, not per document.
+repeated; its other places are known at once. So a window in a third of all
+documents costs its bucket one string per slice, not per document.
+
+Windows across the edge of such a passage differ in every document but share its
+minimiser. Minimisers are therefore counted first, and the windows of crowded
+ones travel singly to buckets of their own fingerprints: equal windows still
+meet, and the rest spread over all tasks.
 """
 
 from __future__ import annotations
@@ -67,7 +72,18 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, first
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many runs of windows each minimiser has."""
+    for batch in batches:
+        for part in W.row_slices(batch, "text"):
+            rows, _, _, least = _window_keys(part.column("text"))
+            new = np.ones(len(rows), bool)
+            new[1:] = (rows[1:] != rows[:-1]) | (least[1:] != least[:-1])
+            found, runs = np.unique(least[new], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(runs)], names=["minimiser", "runs"])
+
+
+def _pack(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Super-k-mers of every slice; places known to repeat carry a length but no windows."""
     for batch in batches:
         for group in W.row_slices(batch, "text", SLICE_BYTES):
@@ -80,6 +96,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(rows):
                 continue
             repeated, first = _repeats(prints)
+            least = np.where(np.isin(least, crowded), W.mix(prints), least) if len(crowded) else least
             new = np.ones(len(rows), bool)
             new[1:] = (rows[1:] != rows[:-1]) | (least[1:] != least[:-1]) | (repeated[1:] != repeated[:-1]) | (first[1:] != first[:-1])
             begin = np.flatnonzero(new)
@@ -135,14 +152,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _spans(pa.Table.from_batches(held))
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """All windows with the minimiser, or for crowded ones the fingerprint, by which they meet."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    runs = docs.select("text").mapInArrow(_minimisers, "minimiser long, runs long").groupBy("minimiser").agg(F.sum("runs").alias("runs"))
+    # at most one in BUCKET_ROWS runs has a crowded minimiser of its own, so these fit the driver
+    crowded = np.array([row.minimiser for row in runs.where(F.col("runs") > BUCKET_ROWS).collect()], np.int64).view(np.uint64)
+    return texts.mapInArrow(lambda batches: _pack(batches, crowded), _PACKED)
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Word spans [start, stop) of each document covered by repeated windows.
 
     One row per document that has any: ``doc_id`` and ``spans``, an array of
     start and stop. Spans may touch or overlap.
     """
-    packed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_pack, _PACKED)
-    spans = packed.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(_count, _SPANS)
+    spans = _packed(docs).repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(_count, _SPANS)
     return spans.where("doc_id is not null").groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 

@@ -65,6 +65,16 @@ def test_repeated_passages_match_brute_force(spark, odd_docs, tmp_path):
     assert {i: re.findall(SPACE, t) for i, t in cut.items()} == left
 
 
+def test_edges_of_a_common_passage_spread_over_buckets(spark, monkeypatch):
+    """Made-up documents that share 30 words, each among words of its own, and two that are equal."""
+    monkeypatch.setattr(repeated_passages, "BUCKET_ROWS", 50)
+    own = lambda i, x: " ".join(f"{x}{i}y{k}" for k in range(40))
+    shared = " ".join(f"w{k}" for k in range(30))
+    docs = spark.createDataFrame([(i, f"{own(i % 299, 'a')} {shared} {own(i % 299, 'b')}") for i in range(300)], "doc_id long, text string").repartition(4)
+    assert repeated_passages._packed(docs).groupBy("minimiser").count().agg(F.max("count")).first()[0] <= 50
+    assert {r.doc_id: sorted(r.spans)[0].start for r in repeated_passages.repeated_spans(docs).collect()} == {0: 0, 299: 0}
+
+
 def test_packing_places_every_token_once(odd_docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(odd_docs, vocabulary).collect()
