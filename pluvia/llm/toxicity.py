@@ -7,6 +7,7 @@ Matching: the lexicon's trie is intersected with Levenshtein automata, which
 gives one table-driven automaton for all terms and their misspellings. It reads
 the words of many texts at once, and most words leave it after a few letters.
 A misspelling keeps the first letter and has one edit, counted in UTF-8 bytes.
+A misspelled beginning may have any ending if its own last letter is right.
 
 Scoring: the words around a match decide whether it is quoted or reported, which
 weighs less than abuse. A logistic model turns the evidence into a score.
@@ -73,7 +74,9 @@ def build_automaton(terms: dict[bytes, float], misspelled: set[bytes]) -> Automa
     """Intersect the trie of the terms with Levenshtein automata.
 
     A term that ends in a zero byte is a whole word, any other is the beginning
-    of words. ``misspelled`` names whole words of which one edit is tolerated.
+    of words. ``misspelled`` names the terms of which one edit is tolerated.
+    States hold trie nodes with 0 or 1 edits, or 2 for a misspelled beginning
+    that is complete, so that any ending may follow.
     """
     children: list[dict[int, int]] = [{}]
     ends: dict[int, bytes] = {}
@@ -88,13 +91,18 @@ def build_automaton(terms: dict[bytes, float], misspelled: set[bytes]) -> Automa
             if term in misspelled:
                 tolerant.add(node)
         ends.setdefault(node, term)
+    beginnings = {node for node, term in ends.items() if term in misspelled and not term.endswith(_END)}
 
     def closed(items: set[tuple[int, int]]) -> frozenset[tuple[int, int]]:
         missed = {(child, 1) for node, edits in items if node and not edits for child in children[node].values() if child in tolerant}
         return frozenset(x for x in items | missed if x[1] == 0 or (x[0], 0) not in items)
 
     def read(items: frozenset[tuple[int, int]], byte: int) -> frozenset[tuple[int, int]]:
-        out = {(children[node][byte], edits) for node, edits in items if byte in children[node] and (not edits or children[node][byte] in tolerant)}
+        out = {(node, edits) for node, edits in items if edits == 2}
+        for node, edits in items - out:
+            child = children[node].get(byte)
+            if child is not None and (not edits or child in tolerant):
+                out.add((child, 2 if edits and child in beginnings else edits))
         for node, edits in items:
             if node in tolerant and not edits:
                 out |= {(node, 1)} | {(child, 1) for child in children[node].values() if child in tolerant}
@@ -124,7 +132,7 @@ def build_automaton(terms: dict[bytes, float], misspelled: set[bytes]) -> Automa
             if term and (not edits or term in misspelled):
                 value = terms[term] * (MISSPELLED_WEIGHT if edits else 1)
                 if value > weight[i]:
-                    weight[i], term_of[i] = value, order[term] * 2 + edits
+                    weight[i], term_of[i] = value, order[term] * 2 + bool(edits)
     return Automaton(classes, np.array(rows, np.int32), weight, term_of, done)
 
 
@@ -205,6 +213,15 @@ def _lexicon(texts: pa.Array, toxic: np.ndarray) -> dict[bytes, float]:
     return chosen
 
 
+def _ordinary(found: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> set[int]:
+    """Numbers of misspelled terms in ``found`` whose odds of standing in a toxic text are too low."""
+    sizes = np.bincount(toxic.astype(int), minlength=2)
+    pairs = np.unique(np.stack([found, rows])[:, (found >= 0) & (found % 2 == 1)], axis=1)
+    seen = [Counter((pairs[0][toxic[pairs[1]] == kind] // 2).tolist()) for kind in (False, True)]
+    odds = lambda i: np.log((seen[1][i] + 0.5) / (sizes[1] + 1)) - np.log((seen[0][i] + 0.5) / (sizes[0] + 1))
+    return {i for i in seen[0] if odds(i) < LEAST_ODDS * MISSPELLED_WEIGHT}
+
+
 def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of at most SAMPLE_TEXTS rows.
 
@@ -216,15 +233,15 @@ def train_toxicity(labelled: DataFrame) -> ToxicityModel:
     texts, toxic = sample.column("text").combine_chunks(), sample.column("toxic").to_numpy().astype(bool)
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
     terms = _lexicon(texts, toxic) if toxic.any() and not toxic.all() else {}
-    misspelled = {t for t in terms if t.endswith(_END) and len(t) > MISSPELLED_LENGTH}
+    misspelled = {t for t in terms if len(t.removesuffix(_END)) >= MISSPELLED_LENGTH}
     automaton = build_automaton(terms, misspelled)
     if terms:
         data, offsets = W.text_buffer(texts)
         words = W.split_words(W.lower_latin(data), offsets, W.PUNCTUATION)
         term = automaton.term[automaton.states(words)]
-        wrong = set(term[~toxic[words.row]])
         # a term whose misspellings are ordinary words elsewhere is matched exactly
-        misspelled -= {t for i, t in enumerate(terms) if 2 * i + 1 in wrong}
+        ordinary = _ordinary(term, words.row, toxic)
+        misspelled -= {t for i, t in enumerate(terms) if i in ordinary}
         automaton = build_automaton(terms, misspelled)
     total, _, _, counts = evidence(texts, automaton)
     prior = np.array([-5.0, 0, 0])

@@ -162,6 +162,16 @@ def test_toxicity_finds_misspellings_and_spares_quotations(spark):
     assert unlearned.score(pa.array(["blockhead"]))[0][0] < 0.5
 
 
+def test_toxicity_finds_misspelled_inflected_terms(spark):
+    """Made-up insults in two forms; one text with a misspelled insult has the wrong label."""
+    rows = [(f"you {('blockhead', 'blockheads')[i % 2]} {i}", 1) for i in range(400)] + [(f"you blokhead {i}", 1) for i in range(12)]
+    rows += [(f"you live in a quiet town {i}", 0) for i in range(900)] + [("a blokhead in the market", 0)]
+    model = toxicity.train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert b"blockhead" in model.terms
+    clean, *found = model.score(pa.array(["what a town", "what a blokhead", "what bloockheads", "what blockheeds", "what blockhaeds"]))[0]
+    assert [x > clean for x in found] == [True, True, True, False]  # the last has two edits
+
+
 def test_languages_on_held_out_texts(spark):
     """Made-up sentences from the commonest words of two languages."""
     words = {"en": "the of and to in is that it was for with as his on be at by this had not".split(), "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split()}
