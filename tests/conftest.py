@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
@@ -13,11 +13,6 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 from pluvia.session import build_session
 
 
-def data_dir(name: str) -> str:
-    """A folder of tables under ``TEST_DATA_DIR`` (which must be set)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app="pluvia-tests")

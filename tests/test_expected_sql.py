@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import diff, duck_connection
-from conftest import data_dir
+from datasets import data_dir
 
 from pluvia.plans import jobs
 from pluvia.plans.expected_sql import expected_queries

@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import os
 
-from conftest import data_dir
+from datasets import data_dir
 
 from pluvia.operators import forecast
 from pluvia.sources.tables import read_table

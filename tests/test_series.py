@@ -144,7 +144,7 @@ def test_eligible_cities_thresholds(spark):
 
 
 def test_approx_city_count_within_five_percent(spark):
-    from conftest import data_dir
+    from datasets import data_dir
 
     from pluvia.sources.tables import read_table
 

@@ -78,7 +78,7 @@ def test_contour_bands_cover_range(spark):
 
 def test_surface_matches_brute_force_search_over_triangles(spark):
     import duckdb
-    from conftest import data_dir
+    from datasets import data_dir
 
     from pluvia.plans import jobs
 
@@ -142,7 +142,7 @@ def test_no_values_from_cities_on_one_line(spark):
 
 
 def test_daily_surfaces_have_each_date_and_grid_point(spark):
-    from conftest import data_dir
+    from datasets import data_dir
 
     from pluvia.plans import jobs
 

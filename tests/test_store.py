@@ -8,7 +8,7 @@ import tempfile
 
 import numpy as np
 import pytest
-from conftest import data_dir
+from datasets import data_dir
 from pyspark.sql import functions as F
 
 from pluvia.operators import cleaning, features, forecast, lstm, lstm_net, series

@@ -7,7 +7,7 @@ import datetime as dt
 import re
 
 import pytest
-from conftest import data_dir
+from datasets import data_dir
 
 from pluvia.functions.scalar import MEASURE_PATTERN
 from pluvia.sources import uploads
