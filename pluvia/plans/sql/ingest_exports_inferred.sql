@@ -4,7 +4,7 @@ WITH k AS (SELECT source_file, city_name, datetime, temperature, coalesce(rainfa
          TRY_CAST(nullif(regexp_extract(trim(replace(main_temp, '"', '')), '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS temperature, TRY_CAST(nullif(regexp_extract(trim(replace(rain_1h, '"', '')), '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS rainfall, TRY_CAST(nullif(regexp_extract(trim(replace(wind_speed, '"', '')), '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS wind_speed,
          TRY_CAST(nullif(regexp_extract(trim(replace(wind_gust, '"', '')), '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS wind_gust, TRY_CAST(nullif(regexp_extract(trim(replace(main_humidity, '"', '')), '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS humidity, TRY_CAST(nullif(regexp_extract(trim(replace(main_pressure, '"', '')), '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS pressure,
          TRY_CAST(nullif(regexp_extract(trim(replace(visibility, '"', '')), '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS visibility, TRY_CAST(nullif(regexp_extract(trim(replace(clouds_all, '"', '')), '^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)', 1), '') AS DOUBLE) AS clouds_all
-  FROM raw_readings) b WHERE city_name IS NOT NULL AND city_name <> '' AND datetime IS NOT NULL AND temperature IS NOT NULL)
+  FROM raw_readings) b WHERE city_name IS NOT NULL AND city_name <> '' AND datetime IS NOT NULL)
 SELECT source_file, city_name, datetime, temperature, rainfall, wind_speed,
        coalesce(wind_gust, (SELECT median(wind_gust) FROM k)) AS wind_gust, humidity, pressure,
        coalesce(visibility, (SELECT median(visibility) FROM k)) AS visibility, clouds_all,

@@ -31,11 +31,12 @@ def type_exports(raw: DataFrame) -> DataFrame:
     """Clean and type export rows; one output row per kept input row.
 
     Fields lose their double quotes and surrounding spaces. Rows without a
-    city, with a datetime outside the four styles (or impossible), or without
-    a numeric temperature are dropped. Zone suffixes are dropped and the
-    written wall time kept. Measures take the leading decimal number of the
-    text, else null; missing rain becomes 0. Absent export columns (older
-    files lack gust and the last three) count as null.
+    city, or with a datetime outside the four styles (or impossible), are
+    dropped; a reading without a temperature still has its other measures and
+    stays. Zone suffixes are dropped and the written wall time kept. Measures
+    take the leading decimal number of the text, else null; missing rain
+    becomes 0. Absent export columns (older files lack gust and the last
+    three) count as null.
     """
     present = set(raw.columns)
 
@@ -52,6 +53,6 @@ def type_exports(raw: DataFrame) -> DataFrame:
     )
     kept = typed.where(
         F.col("city_name").isNotNull() & (F.col("city_name") != "")
-        & F.col("datetime").isNotNull() & F.col("temperature").isNotNull()
+        & F.col("datetime").isNotNull()
     )
     return kept.withColumn("rainfall", F.coalesce("rainfall", F.lit(0.0))).select(*TYPED_READING_COLUMNS)

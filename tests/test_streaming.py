@@ -103,7 +103,8 @@ def test_export_stream_types_each_file_once(spark):
         export_stream.run_export_stream(spark, f"{run}/landing", f"{run}/store", f"{run}/ck")
     got = export_stream.streamed_readings(spark, f"{run}/store")
     assert spark_rows(got) == spark_rows(exports.type_exports(raw))
-    assert got.count() == 3
+    assert got.count() == 4
+    assert got.where("temperature is null").select("city_name", "rainfall").collect() == [("Beta", 1.5)]
     assert cols[-1] == "source_file"
 
 
