@@ -11,6 +11,8 @@ short documents and those that mostly repeat themselves before that.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +27,12 @@ MOST_REPEATED_PERCENT = 30
 #: A document may lose such a share of its characters with its failing lines.
 MOST_REMOVED = 0.4
 
-#: More than one word in so many with a stray mark fails a line.
-WORDS_PER_MARK = 5
-#: A line of fewer words must end as a sentence does.
-SENTENCE_WORDS = 4
-#: A separator for every so many words makes a line a menu.
-WORDS_PER_SEPARATOR = 6
+#: More than one stray mark for every so many characters fails a line.
+CHARS_PER_MARK = 30
+#: A shorter line must end as a sentence does.
+SENTENCE_CHARS = 24
+#: A separator for every so many characters makes a line a menu.
+CHARS_PER_SEPARATOR = 36
 
 #: Marks that prose hardly has: symbols, brackets of markup, doubled exclamation and question marks.
 STRAY_MARK = r"[#*$%&<>=\\^~{}_@]++|[!?]{2,}+"
@@ -86,13 +88,13 @@ def repeated_words(words: Column, length: int = REPEATED_WORDS) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line breaks the punctuation, navigation or boilerplate rule."""
 
-    def judge(n_words: Column) -> Column:
-        marks = F.regexp_count(line, F.lit(STRAY_MARK)) * WORDS_PER_MARK > n_words
-        unended = (n_words < SENTENCE_WORDS) & ~line.rlike(SENTENCE_END)
-        menu = F.regexp_count(line, F.lit(SEPARATOR)) * WORDS_PER_SEPARATOR > n_words
-        return marks | unended | menu | F.lower(line).rlike("|".join(BOILERPLATE))
-
-    return _bound(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]++")), judge)
+    size = F.length(line)
+    dense = lambda pattern, chars: F.regexp_count(line, F.lit(pattern)) * chars > size
+    unended = (size < SENTENCE_CHARS) & ~line.rlike(SENTENCE_END)
+    # prose has hardly any of these marks, so one look at both kinds settles most lines
+    marked = dense(f"{STRAY_MARK}|{SEPARATOR}", CHARS_PER_SEPARATOR) & (dense(STRAY_MARK, CHARS_PER_MARK) | dense(SEPARATOR, CHARS_PER_SEPARATOR))
+    notice = _bound(F.lower(line), lambda lower: reduce(or_, (lower.contains(phrase) for phrase in BOILERPLATE)))
+    return unended | marked | notice
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
