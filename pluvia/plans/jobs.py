@@ -9,7 +9,6 @@ checkpoint folder and return what they wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +34,9 @@ def _tables(spark: SparkSession, base_dir: str, run: str | None = None, store_di
     return Tables(spark, base_dir, new_run_dir(spark, run) if run else None)
 
 
-def _run_id() -> str:
-    return uuid.uuid4().hex
-
-
 def _next_created_at(tables: Tables) -> _dt.datetime:
     """The current time in UTC, or a second after the newest stored run if that is later."""
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     stored = [tables.read(name).agg(F.max("created_at")).first()[0] for name in ("forecasts", "model_runs")]
     return max([now] + [t + _dt.timedelta(seconds=1) for t in stored if t is not None])
 
@@ -139,24 +134,21 @@ def consolidate_observations(spark: SparkSession, base_dir: str, store_dir: str
 def ingest_uploads_zero_fill(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse uploads leniently, append kept rows to observations, return the rows appended.
 
-    The appended rows carry new unique ids; the count of returned rows is the
-    number of rows inserted. Appends go to ``store_dir`` when given (runs
-    sharing it accumulate), else to a fresh run folder.
+    The number of rows inserted is stored as ``inserted``. Appends go to
+    ``store_dir`` when given (runs sharing it accumulate), else to a fresh run
+    folder.
     """
     tables = _tables(spark, base_dir, "ingest-zero-fill", store_dir)
-    readings = uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill")
-    return _append_observations(tables, readings).select(*uploads.UPLOAD_READING_COLUMNS)
-
-
-def _append_observations(tables: Tables, readings: DataFrame) -> DataFrame:
-    return append_observations(tables, readings, _run_id())
+    stored = append_observations(tables, uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill"))
+    tables.write_result("inserted", stored.agg(F.count(F.lit(1)).alias("rows_inserted")))
+    return stored.select(*uploads.UPLOAD_READING_COLUMNS)
 
 
 def ingest_uploads_sparse(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Parse uploads keeping optional measures sparse, append them, and store the new table summary."""
     tables = _tables(spark, base_dir, "ingest-sparse", store_dir)
     readings = uploads.parse_uploads(tables.read("csv_uploads"), "sparse")
-    stored = _append_observations(tables, readings)
+    stored = append_observations(tables, readings)
     tables.write_result("summary", series.dataset_summary(tables.read("observations")))
     return stored.select(*uploads.UPLOAD_READING_COLUMNS)
 
@@ -164,17 +156,11 @@ def ingest_uploads_sparse(spark: SparkSession, base_dir: str, store_dir: str | N
 def ingest_uploads_validated(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Validate every upload line; quarantine rejects, append valid rows, keep parser complaints."""
     tables = _tables(spark, base_dir, "ingest-validated", store_dir)
-    raw = tables.read("csv_uploads")
-    run = _run_id()
-    checked = uploads.validate_uploads(raw).withColumn("run_id", F.lit(run))
-    path = tables.append_path("validated_lines")
-    checked.write.mode("append").parquet(path)
-    stored = spark.read.parquet(path).where(F.col("run_id") == run)
-    stored.where(F.col("reason").isNotNull()).select(
-        "upload_id", "file_name", "line", "raw_line", "reason", *[c for c in stored.columns if c.startswith("f_")]
-    ).write.mode("append").parquet(tables.append_path("quarantine"))
-    _append_observations(tables, stored.where(F.col("reason").isNull()))
-    uploads.parser_complaints(stored).write.mode("append").parquet(tables.append_path("parser_complaints"))
+    stored = tables.add_run("validated_lines", uploads.validate_uploads(tables.read("csv_uploads")))
+    tables.add_run("quarantine", stored.where(F.col("reason").isNotNull()).select(
+        "upload_id", "file_name", "line", "raw_line", "reason", *[c for c in stored.columns if c.startswith("f_")]))
+    append_observations(tables, stored.where(F.col("reason").isNull()))
+    tables.add_run("parser_complaints", uploads.parser_complaints(stored))
     return stored.select(*uploads.VALIDATED_COLUMNS)
 
 
@@ -191,7 +177,7 @@ def upload_and_summarize(spark: SparkSession, base_dir: str, store_dir: str | No
     """
     tables = _tables(spark, base_dir, "upload", store_dir)
     readings = uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill")
-    inserted = _append_observations(tables, readings).agg(F.count(F.lit(1)).alias("rows_inserted"))
+    inserted = append_observations(tables, readings).agg(F.count(F.lit(1)).alias("rows_inserted"))
     summary = series.dataset_summary(tables.read("observations"))
     return inserted.crossJoin(summary)
 
@@ -387,7 +373,7 @@ def generate_baseline_forecast(spark: SparkSession, base_dir: str, start: str =
     obs = tables.read("observations")
     created = created_at or _next_created_at(tables)
     fc = forecast.baseline_forecast(series.distinct_cities(obs), tables.read("city_normals"), start)
-    written = append_forecasts(tables, fc, created, _run_id())
+    written = append_forecasts(tables, fc, created)
 
     counts = obs.agg(F.count_distinct("city_name").alias("cities"), F.count(F.lit(1)).alias("rows")).first()
     run = model_run_row(
@@ -438,7 +424,7 @@ def upload_to_dashboard(spark: SparkSession, base_dir: str, start: str = FORECAS
     """
     store = store_dir or new_run_dir(spark, "dashboard")
     tables = _tables(spark, base_dir, store_dir=store)
-    stored = _append_observations(tables, uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill"))
+    stored = append_observations(tables, uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill"))
     generate_baseline_forecast(spark, base_dir, start, store_dir=store)
     forecasts = tables.read("forecasts")
     return (stored.agg(F.count(F.lit(1)).alias("readings_inserted"))
@@ -527,7 +513,7 @@ def lstm_predict(spark: SparkSession, base_dir: str, store_dir: str | None = Non
 def _forecast_with(tables: Tables, model: lstm.SavedModel, seeds: DataFrame, start: str, days: int) -> DataFrame:
     """Forecast the seeded cities, append the rows as one run and return them as stored."""
     fc = lstm.forecast_cities(seeds, model.params, model.bounds, start, days)
-    return append_forecasts(tables, fc, _next_created_at(tables), _run_id()).select(*forecast.FORECAST_COLUMNS)
+    return append_forecasts(tables, fc, _next_created_at(tables)).select(*forecast.FORECAST_COLUMNS)
 
 
 def lstm_forecast_run(spark: SparkSession, base_dir: str, last_date: str = SEED_END,
@@ -551,7 +537,7 @@ def reforecast_after_upload(spark: SparkSession, base_dir: str, last_date: str =
     """
     tables = _tables(spark, base_dir, "reforecast", store_dir)
     model = _model(tables)
-    readings = _append_observations(tables, uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill"))
+    readings = append_observations(tables, uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill"))
     touched = readings.select("city_name").distinct()
     seeds = series.forecast_seeds(_stored_daily(tables), last_date).join(touched, "city_name", "left_semi")
     return _forecast_with(tables, model, seeds, start, days)

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -81,6 +82,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def claim_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file that must not exist yet; of several jobs that try, exactly one gets True.
+
+    HDFS and other Hadoop filesystems with an atomic create decide that
+    themselves. Hadoop's local filesystem looks first and creates afterwards,
+    so there the operating system decides.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    hpath = hadoop.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hpath.getParent())
+    if fs.getUri().getScheme() == "file":
+        try:
+            os.close(os.open(fs.makeQualified(hpath).toUri().getPath(), os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(hpath, False).close()
+    except Py4JJavaError:
+        if not fs.exists(hpath):
+            raise
+        return False
+    return True
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name, so that readers see all of it or nothing."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(source).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hadoop.Path(target).getParent())
+    if not fs.rename(hadoop.Path(source), hadoop.Path(target)):
+        raise OSError(f"cannot write {target}")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+
+
 _SHIPPED: set[str] = set()
 
 

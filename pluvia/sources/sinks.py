@@ -6,10 +6,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pluvia.functions import format_date_iso, format_fixed, report_slug
 from pluvia.session import new_run_dir
-from pluvia.sources.tables import FORECASTS, MODEL_RUNS, OBSERVATIONS, TRAINING_HISTORY, Tables, conform, next_ids
+from pluvia.sources.tables import FORECASTS, MODEL_RUNS, OBSERVATIONS, TRAINING_HISTORY, Tables, conform
 
 # Header of the forecast CSV export.
 EXPORT_HEADER = ["City", "Date", "Temperature (°C)", "Rainfall (mm)", "Confidence"]
@@ -64,47 +65,35 @@ def write_city_forecast_csvs(forecasts: DataFrame, path: str) -> None:
 def model_run_row(tables: Tables, model_id: str, created_at: _dt.datetime, cities: int | None,
                   data_points: int | None, accuracy: float | None = None, loss: float | None = None,
                   val_loss: float | None = None, history: dict | None = None) -> DataFrame:
-    """A one-row model_runs frame with a new id above the stored ones."""
+    """A one-row model_runs frame with a new id."""
     spark = tables.spark
-    top = tables.read("model_runs").agg(F.max("id")).first()[0]
-    new_id = 1 if top is None else int(top) + 1
     hist = None
     if history is not None:
         hist = (list(map(int, history["epochs"])), list(map(float, history["trainLoss"])),
                 list(map(float, history["valLoss"])))
-    row = [(new_id, model_id, accuracy, loss, val_loss, hist, cities, data_points, created_at)]
+    row = [(tables.reserve_ids("model_runs"), model_id, accuracy, loss, val_loss, hist, cities, data_points, created_at)]
     schema = MODEL_RUNS
     df = spark.createDataFrame(row, schema)
     return df.withColumn("training_history", F.col("training_history").cast(TRAINING_HISTORY))
 
 
-def append_observations(tables: Tables, readings: DataFrame, run_id: str,
+def append_observations(tables: Tables, readings: DataFrame,
                         keep: tuple[str, ...] = ("upload_id", "line")) -> DataFrame:
     """Append readings to the observations table with new unique ids; returns this run's rows.
 
     Columns absent from the readings are stored as null; provenance columns
-    listed in ``keep`` (when present) and the ``run_id`` are stored beside the
-    observation columns, so a store shared by many runs can return one run's rows.
+    listed in ``keep`` (when present) are stored beside the observation columns.
     """
-    with_ids = next_ids(readings, tables.read("observations").select("id"))
-    present = set(with_ids.columns)
-    cols = [(F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in OBSERVATIONS.fields]
-    extra = [c for c in keep if c in present]
-    path = tables.append_path("observations")
-    with_ids.select(*cols, *extra, F.lit(run_id).alias("run_id")).write.mode("append").parquet(path)
-    return tables.spark.read.parquet(path).where(F.col("run_id") == run_id)
+    extra = [c for c in keep if c in readings.columns]
+    rows = tables.with_new_ids("observations", readings)
+    return tables.add_run("observations", conform(rows, T.StructType([*OBSERVATIONS, *(readings.schema[c] for c in extra)])))
 
 
-def append_forecasts(tables: Tables, forecasts: DataFrame, created_at: _dt.datetime, run_id: str) -> DataFrame:
+def append_forecasts(tables: Tables, forecasts: DataFrame, created_at: _dt.datetime) -> DataFrame:
     """Append one run's forecast rows with new ids and one created_at, partitioned by date.
 
     Date partitions let later date-range lookups skip whole folders. Returns
     this run's stored rows.
     """
-    with_ids = next_ids(forecasts, tables.read("forecasts").select("id"))
-    stamped = with_ids.withColumn("created_at", F.lit(created_at).cast("timestamp_ntz"))
-    path = tables.append_path("forecasts")
-    (conform(stamped, FORECASTS).withColumn("run_id", F.lit(run_id))
-     .hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(path))
-    return tables.spark.read.parquet(path).where(F.col("run_id") == run_id)
+    stamped = tables.with_new_ids("forecasts", forecasts).withColumn("created_at", F.lit(created_at).cast("timestamp_ntz"))
+    return tables.add_run("forecasts", conform(stamped, FORECASTS).hint("rebalance", "date"), partition_by=("date",))

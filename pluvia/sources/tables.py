@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvia.session import path_exists
+from pluvia.session import claim_file, move_folder, names_in, path_exists
+
+#: An append numbers up to 2**20 partitions of up to 2**26 rows each, within a block of ids of its own.
+ROW_BITS = 26
+PARTITION_BITS = 20
+ID_BLOCK = 1 << (ROW_BITS + PARTITION_BITS)
 
 OBSERVATIONS = T.StructType([
     T.StructField("id", T.LongType()),
@@ -117,14 +122,20 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
+def new_run_id() -> str:
+    """A name for one run; the leading letter keeps Spark from reading it as a number."""
+    return f"r{uuid.uuid4().hex}"
+
+
 @dataclass
 class Tables:
     """A folder of base tables plus an optional folder of appended rows.
 
     ``base_dir`` holds ``<name>.parquet`` datasets and is only read.
     ``append_dir`` (if given) holds ``<name>/`` datasets that jobs append to;
-    ``read`` returns the union of both. Ids continue from the stored maximum,
-    so one job at a time may append to a folder.
+    ``read`` returns the union of both. Any number of jobs may append at once:
+    each run writes a folder of its own, which joins the table when it is
+    complete, and takes its ids from a block that no other run can get.
     """
 
     spark: SparkSession
@@ -146,19 +157,54 @@ class Tables:
             reader = reader.schema(schema)
         df = reader.parquet(self.base_path(name))
         if self.append_dir is not None and path_exists(self.spark, self.append_path(name)):
-            extra = self.spark.read.parquet(self.append_path(name))
-            df = df.unionByName(conform(extra, df.schema))
+            stored = self.spark.read if schema is None else self.spark.read.schema(schema)
+            df = df.unionByName(conform(stored.parquet(self.append_path(name)), df.schema))
         return df
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def add_run(self, name: str, df: DataFrame, run_id: str | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Append rows as one run and return them as stored."""
+        run_id = run_id or new_run_id()
+        writing, final = (f"{self.append_path(name)}/{x}{run_id}" for x in ("_writing-", "run_id="))
+        df.write.partitionBy(*partition_by).parquet(writing)
+        move_folder(self.spark, writing, final)
+        return self.spark.read.schema(df.schema).parquet(final)
+
+    def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows, conformed to the table's schema when it has one."""
         schema = SCHEMAS.get(name)
-        out = conform(df, schema) if schema is not None else df
-        out.write.mode("append").parquet(self.append_path(name))
+        return self.add_run(name, conform(df, schema) if schema is not None else df)
+
+    def reserve_ids(self, name: str) -> int:
+        """First of ID_BLOCK ids for one append.
+
+        Blocks are claimed by creating a file named by their number. The first
+        lies above all stored ids; a job that fails leaves its block unused.
+        """
+        log = f"{self.append_path('_ids')}/{name}"
+        taken = [int(x) for x in names_in(self.spark, log) if x.isdigit()]
+        if taken:
+            block = max(taken) + 1
+        else:
+            block = (self.read(name).agg(F.max("id")).first()[0] or 0) // ID_BLOCK + 1
+        while not claim_file(self.spark, f"{log}/{block}"):
+            block += 1
+        return block * ID_BLOCK
+
+    def with_new_ids(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows with an ``id`` that no stored row has, without a shuffle or a count.
+
+        A row's id follows from its partition and its place there, so a retried
+        task gives the same ids again. They need not be dense.
+        """
+        place = F.monotonically_increasing_id()
+        partition, row = F.shiftright(place, 33), place.bitwiseAND(F.lit((1 << 33) - 1))
+        fits = (partition < 1 << PARTITION_BITS) & (row < 1 << ROW_BITS)
+        new = F.when(fits, F.lit(self.reserve_ids(name)) + F.shiftleft(partition, ROW_BITS) + row)
+        return df.withColumn("id", F.coalesce(new, F.raise_error(F.lit("too many rows in a partition, or partitions, for one append")).cast("long")))
 
     def result_path(self, name: str) -> str:
         """A new folder for one run's result; earlier results stay."""
-        return f"{self.append_path(name)}/run_id={uuid.uuid4().hex}"
+        return f"{self.append_path(name)}/run_id={new_run_id()}"
 
     def write_result(self, name: str, df: DataFrame) -> DataFrame:
         """Write a derived table into a new folder and return it as stored."""
@@ -170,15 +216,3 @@ class Tables:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema."""
     return Tables(spark, base_dir).read(name)
-
-
-def next_ids(df: DataFrame, existing_ids: DataFrame, id_col: str = "id") -> DataFrame:
-    """Give every row a new id above the largest existing one.
-
-    Ids come from ``monotonically_increasing_id`` offset by the current
-    maximum: unique, without a shuffle or a single-task numbering, and stable
-    when a task is retried over the same input split. They need not be dense.
-    """
-    top = existing_ids.agg(F.max(id_col).alias("m")).first()["m"]
-    base = 0 if top is None else int(top)
-    return df.withColumn(id_col, F.lit(base + 1) + F.monotonically_increasing_id())

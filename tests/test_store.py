@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pluvia.operators import cleaning, features, forecast, lstm, lstm_net, series
 from pluvia.plans import jobs
+from pluvia.session import claim_file
 from pluvia.sources.sinks import write_city_forecast_csvs
 from pluvia.sources.tables import Tables
 
@@ -50,6 +52,26 @@ def test_dashboard_counts_what_it_appended(spark, store):
     assert rows == jobs.dataset_summary(spark, base).first().row_count + 2 * first.readings_inserted
 
 
+def test_jobs_append_to_one_store_at_the_same_time(spark, store):
+    base = data_dir("sf0.001")
+    work = [jobs.ingest_uploads_zero_fill, jobs.generate_baseline_forecast, jobs.ingest_uploads_sparse, jobs.generate_baseline_forecast]
+    with ThreadPoolExecutor(len(work)) as pool:
+        written = [f.result().count() for f in [pool.submit(job, spark, base, store_dir=store) for job in work]]
+    tables, before = Tables(spark, base, store), Tables(spark, base)
+    for name, rows in {"observations": written[0] + written[2], "forecasts": written[1] + written[3], "model_runs": 2}.items():
+        ids = tables.read(name).select("id")
+        assert ids.count() == ids.distinct().count() == before.read(name).count() + rows
+    assert jobs.latest_run_forecasts(spark, base, store_dir=store).count() == written[1]
+    inserted, = spark.read.parquet(f"{store}/inserted").collect()
+    assert inserted.rows_inserted == written[0]
+
+
+def test_a_file_is_claimed_once(spark, store):
+    with ThreadPoolExecutor(8) as pool:
+        got = list(pool.map(lambda i: claim_file(spark, f"{store}/claims/{i // 8}"), range(80)))
+    assert [sum(got[i : i + 8]) for i in range(0, 80, 8)] == [1] * 10
+
+
 def test_saved_weights_score_the_day_after_the_newest_window(spark, store):
     daily, params = _save_fixed_model(spark, store)
     got = jobs.lstm_predict(spark, data_dir("sf0.001"), store_dir=store).collect()
