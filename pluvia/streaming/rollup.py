@@ -2,10 +2,11 @@
 
 A streaming aggregation keeps per (city, day) sums and counts in the state
 store; there is no watermark, because late rows must update old days. In
-update mode each micro-batch emits the full state of the city days it touched, and
-these replace the rows of their dates in the daily table. Reading the table
-costs the same after any number of batches. Restarts resume from the
-checkpointed state, so no row counts twice.
+update mode each micro-batch emits the full state of the city days it touched.
+These go to a small folder of their own, and every few batches all folders are
+merged into one new daily table. A reader takes the newest merged table and the
+few folders since then, so reading costs the same after any number of batches.
+Restarts resume from the checkpointed state, so no row counts twice.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pluvia.functions import nan_to_null
-from pluvia.session import path_exists
+from pluvia.session import names_in, path_exists
 from pluvia.sources.tables import OBSERVATIONS
-from pluvia.streaming.sinks import batch_ids, run_query, write_batch
+from pluvia.streaming.sinks import drop_folders, run_query, write_batch
 
 CITY = "city_name"
 MEAN_MEASURES = ["temperature", "wind_speed", "clouds_all", "visibility"]
+#: After so many batches their folders are merged.
+BATCHES_PER_MERGE = 16
 
 
 # Sums in the state are exact decimals, so the result does not depend on how
@@ -27,9 +30,8 @@ MEAN_MEASURES = ["temperature", "wind_speed", "clouds_all", "visibility"]
 STATE_DECIMAL = "decimal(38,12)"
 
 
-STORED_STATE = ", ".join(
-    [f"{CITY} string"] + [f"sum_{m} {STATE_DECIMAL}, n_{m} bigint" for m in MEAN_MEASURES]
-    + [f"rainfall {STATE_DECIMAL}", "date date", "batch_id bigint"])
+STATE = [f"sum_{m} {STATE_DECIMAL}, n_{m} bigint" for m in MEAN_MEASURES] + [f"rainfall {STATE_DECIMAL}"]
+STORED_STATE = ", ".join([f"{CITY} string, date date", *STATE, "batch_id bigint"])
 
 
 def _state_aggregates():
@@ -42,42 +44,44 @@ def _state_aggregates():
     return aggs
 
 
-def _version(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame | None:
-    """Which batch wrote the current rows of each date, as of ``batch_id``; None before the first batch."""
-    path = f"{store_dir}/dates/batch_id={batch_id}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        return None
-    return spark.read.schema("date date, written_by bigint").parquet(path).withColumnRenamed("written_by", "batch_id")
+def _merged_until(spark: SparkSession, store_dir: str, batch_id: int) -> int:
+    """The last batch in the newest complete merged table up to ``batch_id``; -1 without one."""
+    found = [int(x.removeprefix("batch_id=")) for x in names_in(spark, f"{store_dir}/daily") if x.startswith("batch_id=")]
+    complete = (b for b in sorted(found, reverse=True) if b <= batch_id and path_exists(spark, f"{store_dir}/daily/batch_id={b}/_SUCCESS"))
+    return next(complete, -1)
 
 
-def _states(spark: SparkSession, store_dir: str, version: DataFrame) -> DataFrame:
-    """State rows of the dates in ``version``; other folders of the table are not read."""
-    stored = spark.read.schema(STORED_STATE).parquet(f"{store_dir}/daily")
-    return stored.join(F.broadcast(version), ["date", "batch_id"], "left_semi").drop("batch_id")
+def _states(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
+    """The newest state of every city day, as of ``batch_id``."""
+    merged = _merged_until(spark, store_dir, batch_id)
+    stored = spark.read.schema(STORED_STATE)
+    rows = stored.parquet(f"{store_dir}/updates").where(F.col("batch_id").between(merged + 1, batch_id))
+    if merged >= 0:
+        rows = rows.unionByName(stored.parquet(f"{store_dir}/daily").where(F.col("batch_id") == merged))
+    state = F.struct(*[c for c in rows.columns if c not in (CITY, "date", "batch_id")])
+    return rows.groupBy(CITY, "date").agg(F.max_by(state, "batch_id").alias("state")).select(CITY, "date", "state.*")
 
 
-def merge_batch(updates: DataFrame, batch_id: int, store_dir: str) -> None:
-    """Bring the daily table up to date with the new states of one micro-batch.
+def store_batch(updates: DataFrame, batch_id: int, store_dir: str, written: list[tuple[int, str]] | None = None) -> None:
+    """Store the new states of one micro-batch, and merge all batches when it is time.
 
-    Only the dates in the batch are rewritten: their unchanged cities and the
-    new states go to new files, and a list of dates (one row per day) names
-    the batch that holds each one. A replayed batch starts from the same
-    earlier list, so it changes nothing.
+    A replayed batch replaces its own folder and keeps a finished merge.
+    ``written`` collects the folders of this run. Those that the merge before
+    the newest one made needless are removed; whoever still reads from that
+    merge finds its files in place. Folders of earlier runs stay.
     """
-    spark = updates.sparkSession
+    spark, written = updates.sparkSession, [] if written is None else written
     write_batch(updates, f"{store_dir}/updates", batch_id)
-    new = spark.read.schema(updates.schema).parquet(f"{store_dir}/updates/batch_id={batch_id}")
-    touched = new.select("date").distinct()
-    before = _version(spark, store_dir, batch_id - 1)
-    merged, dates = new, touched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    if before is not None:
-        old = _states(spark, store_dir, before.join(touched, "date", "left_semi"))
-        merged = new.unionByName(old.join(new, [CITY, "date"], "left_anti"))
-        dates = dates.unionByName(before.join(touched, "date", "left_anti"))
-    (merged.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", "date").parquet(f"{store_dir}/daily"))
-    write_batch(dates.withColumnRenamed("batch_id", "written_by").coalesce(1), f"{store_dir}/dates", batch_id)
+    written.append((batch_id, f"{store_dir}/updates/batch_id={batch_id}"))
+    if (batch_id + 1) % BATCHES_PER_MERGE:
+        return
+    before = _merged_until(spark, store_dir, batch_id - 1)
+    if _merged_until(spark, store_dir, batch_id) != batch_id:
+        write_batch(_states(spark, store_dir, batch_id), f"{store_dir}/daily", batch_id)
+    # a merged table is needless once the next one is complete, a batch's folder once it is merged
+    needless = [(b, path) for b, path in written if b < before or (b == before and "/updates/" in path)]
+    drop_folders(spark, [path for _, path in needless])
+    written[:] = [x for x in written if x not in needless] + [(batch_id, f"{store_dir}/daily/batch_id={batch_id}")]
 
 
 def run_rollup_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
@@ -87,8 +91,9 @@ def run_rollup_stream(spark: SparkSession, source_dir: str, store_dir: str, chec
               .parquet(source_dir))
     keyed = stream.where(F.col(CITY).isNotNull() & F.col("datetime").isNotNull())
     state = keyed.groupBy(CITY, F.to_date("datetime").alias("date")).agg(*_state_aggregates())
+    written: list[tuple[int, str]] = []
     writer = (state.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: merge_batch(df, bid, store_dir))
+              .foreachBatch(lambda df, bid: store_batch(df, bid, store_dir, written))
               .option("checkpointLocation", checkpoint_dir))
     return run_query(writer, continuous, interval)
 
@@ -100,8 +105,9 @@ def _mean(m: str):
 
 def current_daily(spark: SparkSession, store_dir: str) -> DataFrame:
     """The daily table after the last finished batch, as means and the rain sum."""
-    last = max(b for b in batch_ids(spark, f"{store_dir}/dates") if path_exists(spark, f"{store_dir}/dates/batch_id={b}/_SUCCESS"))
-    return _states(spark, store_dir, _version(spark, store_dir, last)).select(
+    done = [int(x.removeprefix("batch_id=")) for x in names_in(spark, f"{store_dir}/updates") if x.startswith("batch_id=")]
+    last = max(b for b in done if path_exists(spark, f"{store_dir}/updates/batch_id={b}/_SUCCESS"))
+    return _states(spark, store_dir, last).select(
         CITY, "date",
         _mean("temperature").alias("temperature"),
         F.col("rainfall").cast("double").alias("rainfall"),

@@ -28,12 +28,11 @@ def read_batches(spark: SparkSession, table_dir: str, schema=None) -> DataFrame
     return reader.parquet(table_dir)
 
 
-def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
-    """Ids of the batch folders under a table."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_dir)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    names = [f.getPath().getName() for f in files]
-    return [int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")]
+def drop_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders that the caller wrote itself and nobody reads any more."""
+    for folder in paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def run_query(writer, continuous: bool, interval: str):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -36,24 +37,23 @@ def test_rollup_stream_with_late_rows_and_restart(spark):
     assert spark_rows(rollup.current_daily(spark, f"{run}/store")) == spark_rows(batch)
 
 
-def test_late_rows_rewrite_only_their_dates(spark):
-    run = _run_dir()
-    t = dt.datetime(2026, 3, 1, 6)
-    day = "city_name string, date date, sum_temperature decimal(38,12), n_temperature bigint, " \
-          "sum_wind_speed decimal(38,12), n_wind_speed bigint, sum_clouds_all decimal(38,12), n_clouds_all bigint, " \
-          "sum_visibility decimal(38,12), n_visibility bigint, rainfall decimal(38,12)"
-
-    def states(*rows):
-        return spark.createDataFrame([(c, (t + dt.timedelta(days=d)).date(), Decimal(s), n, None, 0, None, 0, None, 0, Decimal(1))
-                                      for c, d, s, n in rows], day)
-
-    rollup.merge_batch(states(("A", 0, 20, 1), ("B", 0, 30, 1), ("A", 1, 25, 1)), 0, run)
-    late = states(("A", 0, 50, 2), ("C", 0, 10, 1))
-    for _ in range(2):  # the second call replays the batch
-        rollup.merge_batch(late, 1, run)
-        got = {(r.city_name, r.date.day): r.temperature for r in rollup.current_daily(spark, run).collect()}
-        assert got == {("A", 1): 25.0, ("B", 1): 30.0, ("C", 1): 10.0, ("A", 2): 25.0}
-    assert spark.read.parquet(f"{run}/daily").where("batch_id = 1").select("date").distinct().count() == 1
+def _states(spark, *rows):
+    names = ", ".join(f"sum_{m} decimal(38,12), n_{m} bigint" for m in rollup.MEAN_MEASURES)
+    day = lambda d: dt.date(2026, 3, d)
+    return spark.createDataFrame([(c, day(d), Decimal(s), n, None, 0, None, 0, None, 0, Decimal(1)) for c, d, s, n in rows],
+                                 f"city_name string, date date, {names}, rainfall decimal(38,12)")
+
+
+def test_merges_keep_the_newest_state_and_drop_old_folders(spark, monkeypatch):
+    monkeypatch.setattr(rollup, "BATCHES_PER_MERGE", 2)
+    run, written = _run_dir(), []
+    for batch in range(7):
+        for _ in range(2):  # the second call replays the batch
+            rollup.store_batch(_states(spark, ("A", 1, 20 * (batch + 1), batch + 1), ("A", 2 + batch, 7, 1)), batch, run, written)
+            got = {r.date.day: r.temperature for r in rollup.current_daily(spark, run).collect()}
+            assert got == {1: 20.0} | {2 + b: 7.0 for b in range(batch + 1)}
+    folders = {x: sorted(os.listdir(f"{run}/{x}")) for x in ("updates", "daily")}
+    assert folders == {"updates": ["batch_id=4", "batch_id=5", "batch_id=6"], "daily": ["batch_id=3", "batch_id=5"]}
 
 
 def test_upload_stream_processes_each_upload_once(spark):
