@@ -12,6 +12,7 @@ one half are kept.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -27,7 +28,9 @@ from pluvia.llm.example_pages import example_pages
 from pluvia.llm.logistic import fit_logistic
 from pluvia.session import ship_package
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>|<[!?/][^>]*+>""", re.DOTALL)
+#: A comment's begin, a tag (whole if no quoted value hides a ``>``), or another mark up to its ``>``.
+_TAG = re.compile(r"""<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9:-]*+)(?:((?:[^"'>]++|"[^">]*+"|'[^'>]*+')*+)>)?|[!?/])""")
+_QUOTE_OR_END = re.compile("[\"'>]")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _MARK = re.compile(r'data-main="(\d)"')
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -55,13 +58,45 @@ def _text_kind(text: str, linked: int) -> str:
     return f"text {min(size.bit_length() // 2, 5)} {0 if not linked else 1 if 2 * linked < size else 2}"
 
 
+class _Tags:
+    """Finds where tags end, in time proportional to the page however it is broken."""
+
+    def __init__(self, html: str) -> None:
+        self.html = html
+        #: No tag ends behind this place.
+        self.last = html.rfind(">") + 1
+        #: Quotes from which a tag never ends; what leads to one of them needn't be read again.
+        self._endless: set[int] = set()
+
+    def end(self, at: int) -> int:
+        """The first ``>`` outside quotes, or the very first one if quotes hide all of them."""
+        html, start, met = self.html, at, []
+        while mark := _QUOTE_OR_END.search(html, at, self.last):
+            quote = mark.start()
+            if html[quote] == ">":
+                return quote
+            if quote in self._endless:
+                break
+            met.append(quote)
+            at = html.find(html[quote], quote + 1, self.last) + 1
+            if not at:
+                break
+        self._endless.update(met)
+        return html.index(">", start)
+
+
 def parse_page(html: str) -> Page:
     """The tree of block elements and runs of text; tolerates missing and stray end tags."""
     parents, kinds, texts = [-1], ["root"], {}
     stack = [("", 0)]
+    opened: Counter[str] = Counter()
     run: list[str] = []
     links = linked = at = 0
-    find, end = _TAG.search, len(html)
+    find, end, tags = _TAG.search, len(html), _Tags(html)
+
+    def close(depth: int) -> None:
+        opened.subtract(name for name, _ in stack[depth:])
+        del stack[depth:]
 
     def close_run() -> None:
         nonlocal linked
@@ -74,19 +109,26 @@ def parse_page(html: str) -> Page:
         linked = 0
 
     while at < end:
-        tag = find(html, at)
-        piece = html[at : tag.start() if tag else end]
+        tag = find(html, at, tags.last)
+        piece = html[at : tag.start()] if tag else html[at:].partition("<!--")[0]
         if piece:
             piece = unescape(piece) if "&" in piece else piece
             run.append(piece)
             linked += len(piece) if links else 0
         if not tag:
             break
-        at = tag.end()
-        name = (tag[2] or tag[5] or "").lower()
-        if not name:
+        if tag[1]:
+            at = html.find("-->", tag.end()) + 3
+            if at < 3:
+                break
             continue
-        closing, attributes = tag[1] or tag[4], tag[3] or tag[6] or ""
+        if not tag[3]:
+            at = html.index(">", tag.end()) + 1
+            continue
+        name, closing, attributes, at = tag[3].lower(), tag[2], tag[4], tag.end()
+        if attributes is None:
+            at = tags.end(at) + 1
+            attributes = html[tag.end() : at - 1]
         if name in INLINE:
             if name == "a":
                 links = 0 if closing else 1
@@ -96,26 +138,25 @@ def parse_page(html: str) -> Page:
             continue
         close_run()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            if opened[name]:
+                close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == name))
             continue
         if name in SILENT:
             stop = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
             at = stop.start() if stop else end
             continue
         if stack[-1][0] == "p":
-            stack.pop()
+            close(len(stack) - 1)
         if name in CLOSES:
             ends, within = CLOSES[name]
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] in within:
                     break
                 if stack[depth][0] in ends:
-                    del stack[depth:]
+                    close(depth)
                     break
         if name not in VOID:
+            opened[name] += 1
             stack.append((name, len(parents)))
             parents.append(stack[-2][1])
             kinds.append(f"{name} {attributes}" if attributes else name)

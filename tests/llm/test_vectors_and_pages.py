@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from pluvia.llm import article_text, lattice_links, top_products
@@ -54,3 +56,15 @@ def test_articles_of_known_layouts(spark):
     got = {r.page_id: r.text for r in article_text.extract_articles(df).collect()}
     want = "A & B First paragraph of the story. Second one."
     assert (got[0], got[1], got[2], got[4]) == (want, "", "", want)
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    """Made-up pages that never end what they begin."""
+    for part in ("<a ", '<p x="', "<a \">\"", "<div>", "<!--", "<li><div>", "</x>"):
+        page = part * (1_000_000 // len(part))
+        began = time.process_time()
+        article_text.parse_page(page)
+        article_text.parse_page(f"{page}>")
+        assert time.process_time() - began < 10
+    page = article_text.parse_page('<p class="a>b">one</p><p x=">two</p><!-- no end <p>three')
+    assert list(page.texts.values()) == ["one", "two"]
