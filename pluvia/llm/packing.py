@@ -2,10 +2,14 @@
 
 Documents are dealt at random into shards of a few million tokens. Within a
 shard every source is a queue, and each sequence is filled by deficit
-round-robin: a source earns its share of every sequence, the one that is owed
-most is served next, and what it gets is taken off. Debts carry over from one
-sequence to the next, and a shard starts with what the shards before it left
-owing, so the proportions hold along the whole output.
+round-robin: a source earns its share of every sequence, and the one that is
+owed most is served what it is owed, if that is not too short a piece. So every
+sequence has the sources' proportions but for such a piece of each. What is
+still owed carries over to the next sequence, and a shard starts with what the
+shards before it left owing.
+
+Repeated documents lie far apart: a queue holds each of its documents once
+before any comes again.
 
 All tokens are placed, and nearly none are padding: a shard's last, shorter
 sequence is cut into lengths that are powers of two.
@@ -15,9 +19,11 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +37,11 @@ from pluvia.session import ship_package
 SEQUENCE_TOKENS = 1024
 SHARD_TOKENS = 4 << 20
 END_OF_TEXT = 0
+#: A source gets so many tokens at least, if its document and the sequence have room.
+LEAST_PIECE = 64
 
+#: A text that the vocabulary encodes as one token, numbered after all others.
+MARKER = "<|endoftext|>"
 #: How the vocabulary's texts are split before pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -45,7 +55,11 @@ def _encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={MARKER: len(ranks)})
+
+
+def _encode(encoding, text: str) -> list[int]:
+    return encoding.encode(text, allowed_special="all", disallowed_special=())
 
 
 #: First bytes of the white space characters beyond ASCII.
@@ -128,13 +142,13 @@ def encode_texts(texts: pa.Array, vocabulary: str) -> tuple[np.ndarray, np.ndarr
             new[:] = True
         source = inner[place[new]]
         size = chunks.ends[source] - chunks.starts[source]
-        ids = np.array(encoding.encode_ordinary(data[_spans(chunks.starts[source], size)].tobytes().decode()), known.ids.dtype)
+        ids = np.array(_encode(encoding, data[_spans(chunks.starts[source], size)].tobytes().decode()), known.ids.dtype)
         stops = np.searchsorted(np.cumsum(_token_bytes(vocabulary)[ids]), np.cumsum(size)) + 1
         known.add(keys[new], np.diff(stops, prepend=0), ids)
         at = np.searchsorted(known.keys, keys)
     # the first and last chunk of a text may border on anything
     ends = np.flatnonzero(edge[:n])
-    own = [encoding.encode_ordinary(data[a:b].tobytes().decode()) for a, b in zip(chunks.starts[ends], chunks.ends[ends], strict=True)]
+    own = [_encode(encoding, data[a:b].tobytes().decode()) for a, b in zip(chunks.starts[ends], chunks.ends[ends], strict=True)]
     start, size = np.zeros(n, np.int64), np.zeros(n, np.int64)
     size[ends] = list(map(len, own))
     start[ends] = len(known.ids) + np.cumsum(size[ends]) - size[ends]
@@ -177,7 +191,7 @@ def fill_sequences(queues: dict[str, list[int]], share: dict[str, float], owed:
         while offset < size:
             source = max(owed, key=owed.__getitem__)
             place, start = at[source]
-            length = min(size - offset, queues[source][place] - start)
+            length = min(size - offset, queues[source][place] - start, max(LEAST_PIECE, ceil(owed[source])))
             yield source, place, start, length, sequence, offset
             owed[source] -= length
             offset += length
@@ -197,7 +211,12 @@ def _pack_shard(key: tuple, shard: pa.Table) -> pa.Table:
     shares = {source[i]: share[i] for i in range(len(ids)) if share[i] is not None}
     debts = {source[i]: owed[i] for i in range(len(ids)) if share[i] is not None}
     queues: dict[str, list[int]] = {x: [] for x in sorted(shares, key=lambda x: (x is None, x))}
+    seen: Counter = Counter()
+    turns = []
     for i in sorted((i for i in range(len(ids)) if share[i] is None), key=lambda i: (order[i], ids[i] is None, ids[i])):
+        turns.append((seen[source[i], ids[i]], len(turns), i))
+        seen[source[i], ids[i]] += 1
+    for _, _, i in sorted(turns):
         queues[source[i]].append(i)
     out: dict[str, list] = {x: [] for x in ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")}
     held, current = None, -1
@@ -222,11 +241,12 @@ def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``doc_id`` are packed like any others. An empty table gives no pieces.
     """
     ship_package(docs.sparkSession)
-    tokens = stored(tokenize(docs, vocabulary), "tokens")
+    tokens = stored(tokenize(docs, vocabulary).withColumn("row", F.monotonically_increasing_id()), "tokens")
     total = tokens.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("n")).first()["n"]
     shards = max(1, round(total / SHARD_TOKENS))
+    # rows of one document may be many; their numbers, fixed once they are stored, deal them over all shards
     seeded = F.xxhash64("doc_id", "n_tokens", F.lit(5))
-    tokens = tokens.withColumns({"shard": F.pmod(seeded, F.lit(shards)), "place": F.xxhash64(seeded)})
+    tokens = tokens.withColumns({"shard": F.pmod(F.xxhash64("row", seeded), F.lit(shards)), "place": F.xxhash64(seeded)}).drop("row")
 
     earlier = Window.partitionBy("source").orderBy("shard")
     whole = Window.partitionBy("source")

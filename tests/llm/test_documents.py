@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pluvia.llm import languages, licenses, mixing, near_copies, packing, repeated_passages, toxicity
 
@@ -78,7 +79,7 @@ def test_edges_of_a_common_passage_spread_over_buckets(spark, monkeypatch):
 def test_packing_places_every_token_once(odd_docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(odd_docs, vocabulary).collect()
-    encode = packing._encoding(vocabulary).encode_ordinary
+    encode = lambda text: Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
     for i, text in _texts(odd_docs).items():
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         assert b"".join(p.ids for p in own) == np.array([*encode(text), 0], "<u4").tobytes()
@@ -90,13 +91,31 @@ def test_packing_places_every_token_once(odd_docs):
         assert size <= 1024 and size & (size - 1) == 0
 
 
-def test_chunked_encoding_equals_whole_texts():
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    texts = ["a b", " a  b\n\nc \n", "x  y  z é à b", "it's 12,5 €\tok", "", None, "\n", "日本 語 　 a"] * 3
-    ids, at = packing.encode_texts(pa.array(texts, pa.string()), vocabulary)
+def test_ids_equal_the_tokenizers_library(spark):
+    """Random made-up texts, with the vocabulary's own marker among their words."""
+    rng = random.Random(2)
+    parts = ["a", " b", "  c", "\n", "\n\nd ", packing.MARKER, f" {packing.MARKER}", "<|end", "it's", "12,5", "€", "\t", "日本", "\u3000", "\xa0x", " é", "!?"]
+    texts = ["", None, packing.MARKER, *("".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(500))]
+    ids, at = packing.encode_texts(pa.array(texts, pa.string()), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for i, text in enumerate(texts):
-        assert ids[at[i] : at[i + 1]].tolist() == [*packing._encoding(vocabulary).encode_ordinary(text or ""), 0]
-    assert zlib.crc32(ids.tobytes()) == zlib.crc32(packing.encode_texts(pa.array(texts, pa.string()), vocabulary)[0].tobytes())
+        assert ids[at[i] : at[i + 1]].tolist() == [*library.encode(text or "", add_special_tokens=False).ids, 0], text
+
+
+def test_sequences_keep_proportions_and_part_copies(spark):
+    """Made-up documents of two sources, each given three times."""
+    rows = [(i, f"s{i % 3 == 0}", f"w{i} " * 150) for i in range(300)] * 3
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).collect()
+    sequences: dict = {}
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        sequences.setdefault(p.sequence_id, []).append(p)
+    total = sum(p.length for p in pieces)
+    share = sum(p.length for p in pieces if p.doc_id % 3 == 0) / total
+    full = [own for own in sequences.values() if sum(p.length for p in own) == 1024]
+    assert len(full) > 100
+    for own in full[:-20]:  # near the end one source may have run out
+        assert abs(sum(p.length for p in own if p.doc_id % 3 == 0) - 1024 * share) <= 2 * packing.LEAST_PIECE
+        assert all(a.doc_id != b.doc_id or b.start == a.start + a.length for a, b in zip(own, own[1:], strict=False))
 
 
 def test_source_mix_meets_capped_targets(spark, odd_docs, tmp_path):
