@@ -21,6 +21,8 @@ from pluvia.streaming.sinks import drop_folders, run_query, write_batch
 
 CITY = "city_name"
 MEAN_MEASURES = ["temperature", "wind_speed", "clouds_all", "visibility"]
+#: A batch folds in up to so many files; its fixed costs are the same for one file.
+FILES_PER_BATCH = 64
 #: After so many batches their folders are merged.
 BATCHES_PER_MERGE = 16
 
@@ -85,7 +87,7 @@ def store_batch(updates: DataFrame, batch_id: int, store_dir: str, written: list
 
 
 def run_rollup_stream(spark: SparkSession, source_dir: str, store_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = 1, continuous: bool = False, interval: str = "1 minute"):
+                      files_per_trigger: int = FILES_PER_BATCH, continuous: bool = False, interval: str = "1 minute"):
     """Fold the observation files under ``source_dir`` into the daily table: until caught up, or continuously."""
     stream = (spark.readStream.schema(OBSERVATIONS).option("maxFilesPerTrigger", files_per_trigger)
               .parquet(source_dir))
