@@ -4,7 +4,7 @@ The mix holds as many words as the input. Each source's target is its weight's
 share, but at most MAX_EPOCHS times its own size; what that frees goes to the
 other sources by weight, until no target is above its limit. A source is then
 repeated as often as its target asks: whole repetitions take every document,
-and the fraction left takes a seeded choice of them.
+and the fraction left takes documents in a seeded order, the last of them in part.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pluvia.llm.storage import stored
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
 SEED = 17
-#: The seeded choice cuts a source into so many random parts; only documents of one part are repeated in part.
+#: A source is cut into so many random parts; only within the one where its fraction ends are documents put in order.
 PARTS = 4096
 
 WHITE_SPACE = r"[\x20\x09-\x0D]++"
@@ -27,14 +27,14 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
-def _sized(docs: DataFrame) -> DataFrame:
-    """Add words, and a document's random part of its source."""
+def _parted(docs: DataFrame) -> DataFrame:
+    """Add a document's random part of its source, and its place there."""
     seeded = F.xxhash64(F.col("doc_id"), F.lit(SEED))
-    return docs.withColumns({
-        "_size": F.when(F.col("text").isNull(), 0).otherwise(F.size(_words("text"))).cast("long"),
-        "_part": F.pmod(seeded, F.lit(PARTS)).cast("int"),
-        "_luck": F.pmod(F.shiftrightunsigned(seeded, 20), F.lit(1 << 20)) / (1 << 20),
-    })
+    return docs.withColumns({"_part": F.pmod(seeded, F.lit(PARTS)).cast("int"), "_place": F.shiftrightunsigned(seeded, 12)})
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_size", F.when(F.col("text").isNull(), 0).otherwise(F.size(_words("text"))).cast("long"))
 
 
 def water_fill(sources: DataFrame, max_epochs: float = MAX_EPOCHS) -> DataFrame:
@@ -70,7 +70,7 @@ def _plan(sized: DataFrame) -> DataFrame:
         parts.withColumn("_before", before).withColumnRenamed("source", "_source")
         .join(sources.select(F.col("source").alias("_source2"), "_rest"), F.col("_source").eqNullSafe(F.col("_source2")))
         .where("words > 0 and _before <= _rest and _rest < _before + words")
-        .select("_source", F.col("_part").alias("_cut"), ((F.col("_rest") - F.col("_before")) / F.col("words")).alias("_share"))
+        .select("_source", F.col("_part").alias("_cut"), F.floor(F.col("_rest") - F.col("_before") + 1e-6).alias("_left"))
     )
     plan = sources.join(cut, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source", "_rest", "weight")
     return stored(plan.withColumnRenamed("source", "_source"), "mixing-plan")
@@ -78,12 +78,19 @@ def _plan(sized: DataFrame) -> DataFrame:
 
 def _taken(docs: DataFrame) -> DataFrame:
     """Add whole repetitions and the words of a partial one."""
-    sized = _sized(docs)
-    plan = _plan(sized)
-    joined = sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    parted = _parted(docs)
+    plan = _plan(_sized(parted))
+    joined = parted.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    ends = F.coalesce(F.col("_part") == F.col("_cut"), F.lit(False))
     extra = F.coalesce((F.col("_part") < F.col("_cut")).cast("int"), F.lit(0))
-    part = F.when(F.col("_part") == F.col("_cut"), F.floor(F.col("_share") * F.col("_size") + F.col("_luck"))).otherwise(0)
-    return joined.withColumn("_copies", (F.col("_whole") + extra).cast("int")).withColumn("_piece", part.cast("long"))
+    settled = _sized(joined.where(~ends)).withColumns({"_copies": (F.col("_whole") + extra).cast("int"), "_piece": F.lit(0).cast("long")})
+
+    earlier = Window.partitionBy("_source").orderBy("_place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    room = F.col("_left") - F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+    last = _sized(joined.where(ends)).withColumn("_piece", F.greatest(F.lit(0), F.least(room, "_size")).cast("long"))
+    fits = (F.col("_piece") > 0) & (F.col("_piece") == F.col("_size"))
+    last = last.withColumn("_copies", (F.col("_whole") + fits.cast("int")).cast("int")).withColumn("_piece", F.when(fits, 0).otherwise(F.col("_piece")))
+    return settled.unionByName(last)
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:

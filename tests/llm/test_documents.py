@@ -137,8 +137,9 @@ def test_source_mix_meets_capped_targets(spark, odd_docs, tmp_path):
     for s in sources:
         own = [r for r in rows if r.source == s]
         assert abs(own[0].target - target[s]) < 1e-6 * sum(whole.values())
-        assert abs(sum(r.taken for r in own) - target[s]) <= len(own)
+        assert abs(sum(r.taken for r in own) - target[s]) <= 1
         assert all(r.taken <= 3 * r.size for r in own)
+        assert sum(r.size > 0 and r.taken % r.size > 0 for r in own) <= 1, "one document at most is cut"
     mixed = mixing.mix_sources(odd_docs)
     assert mixed.columns == odd_docs.columns
     assert sum(len(re.findall(SPACE, r.text or "")) for r in mixed.collect()) == sum(r.taken for r in rows)
