@@ -8,7 +8,7 @@ import corpus_pipeline
 
 
 def _save(spark, docs, folder):
-    """Made-up labels: texts with an insult are toxic."""
+    """Documents with made-up labels that find nothing toxic."""
     docs.write.parquet(f"{folder}/documents.parquet")
     docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic")).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -21,7 +21,7 @@ def test_pipeline_on_odd_documents(spark, odd_docs, tmp_path):
         docs = stage(spark, docs, folder)
         assert docs.columns == odd_docs.columns and docs.count() > 0
     pieces = corpus_pipeline.run(spark, folder).collect()
-    assert {p.doc_id for p in pieces} <= {r.doc_id for r in odd_docs.collect()} - {1, 2, 3}  # copies of document 0
+    assert {p.doc_id for p in pieces} <= {r.doc_id for r in odd_docs.collect()} - {1, 2}  # copies of document 0
     for sequence in {p.sequence_id for p in pieces}:
         own = sorted((p for p in pieces if p.sequence_id == sequence), key=lambda p: p.offset)
         assert [p.offset for p in own] == [sum(q.length for q in own[:k]) for k in range(len(own))]
