@@ -1,9 +1,10 @@
 """Cleaning operators: rain gaps, median imputation, calendar fields.
 
-The exact median is a distributed selection: a histogram of the column over
-a value range is aggregated on the executors, the driver keeps only the bucket
-counts, and the range narrows to the bucket holding the wanted rank until it
-holds a single value. No step gathers the column in one task or on the driver.
+Exact medians are a distributed selection. One scan sketches the quantiles of
+all columns at once, which brackets each middle rank between two close values.
+The next counts the values in the brackets, and the medians are read off those
+counts. Only where a bracket still holds very many values does a scan in between
+sketch the brackets again. No step gathers a column in one task or on the driver.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from pyspark.sql import functions as F
 
 from pluvia.functions import nan_to_null
 
-HISTOGRAM_BUCKETS = 4096
 APPROX_ACCURACY = 10000
+#: Parts that a bracket is cut into if it holds too many values to count.
+BRACKET_PARTS = 1000
+#: The driver gets the counts of about so many different values at most.
+COUNTED_VALUES = 1 << 20
 
 
 def fill_rain_zero(df: DataFrame, col: str = "rainfall") -> DataFrame:
@@ -22,59 +26,67 @@ def fill_rain_zero(df: DataFrame, col: str = "rainfall") -> DataFrame:
     return df.withColumn(col, F.coalesce(nan_to_null(F.col(col)), F.lit(0.0)))
 
 
-def _narrow(values: DataFrame, ranks: list[int], lo: float, hi: float, below: int = 0) -> list[float]:
-    """Values at the ascending 0-based ``ranks``; ``values`` within [lo, hi] start at rank ``below``.
-
-    One histogram a round serves all ranks until they fall in different buckets.
+def _narrowed(values: DataFrame, brackets: dict[str, tuple], ranks: dict[str, tuple[int, int]]) -> dict[str, tuple]:
+    """Brackets that hold a few thousandths of the values, from one scan over all columns."""
+    steps = [k / BRACKET_PARTS for k in range(BRACKET_PARTS + 1)]
+    within = {c: F.when(F.col(c).between(lo, hi), F.col(c)) for c, (lo, hi) in brackets.items()}
+    row = values.agg(*(F.struct(F.count_if(F.col(c) < brackets[c][0]).alias("below"), F.count(v).alias("n"),
+                                F.percentile_approx(v, steps, APPROX_ACCURACY).alias("at")).alias(c) for c, v in within.items())).first()
+    place = lambda c, rank: (rank - row[c]["below"]) * BRACKET_PARTS // max(row[c]["n"], 1)
+    part = lambda c, k: row[c]["at"][min(max(k, 0), BRACKET_PARTS)]
+    return {c: (part(c, place(c, ranks[c][0]) - 2), part(c, place(c, ranks[c][1]) + 3)) for c in brackets}
+
+
+def _at_ranks(values: DataFrame, brackets: dict[str, tuple], ranks: dict[str, tuple[int, int]]) -> dict[str, float]:
+    """Medians of the columns whose middle ranks lie in their brackets, from counts of the values there."""
+    cells = [F.struct(F.lit(c).alias("column"), F.when(F.col(c) >= lo, F.col(c)).alias("value"), (F.col(c) <= hi).alias("kept"))
+             for c, (lo, hi) in brackets.items()]
+    counts = (values.select(F.explode(F.array(*cells)).alias("cell")).where("cell.kept")
+              .groupBy("cell.column", "cell.value").count().orderBy("column", F.col("value").asc_nulls_first()).collect())
+    found: dict[str, list] = {}
+    before = dict.fromkeys(brackets, 0)
+    for column, value, count in counts:
+        here = range(before[column], before[column] + count)
+        found.setdefault(column, []).extend(value for rank in ranks[column] if value is not None and rank in here)
+        before[column] = here.stop
+    return {c: (v[0] + v[1]) / 2.0 for c, v in found.items() if len(v) == 2}
+
+
+def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
+    """Exact median of each column's non-null, non-NaN values (mean of the middle two when even), in two or three scans.
+
+    Each scan rereads only these columns from the source; pass a stored table
+    rather than an expensive plan.
     """
-    while lo < hi:
-        window = values.where(F.col("v").between(lo, hi))
-        # halves keep the width finite for any pair of doubles
-        share = (F.col("v") / 2 - F.lit(lo / 2)) / F.lit(hi / 2 - lo / 2)
-        bucket = F.least(F.floor(share * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1))
-        hist = (window.groupBy(bucket.cast("int").alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                .orderBy("b").collect())
-        found: dict[int, tuple] = {}
-        start = below
-        for row in hist:
-            for k in ranks:
-                if start <= k < start + row["n"]:
-                    found[k] = (row["lo"], row["hi"], start)
-            start += row["n"]
-        if len(set(found.values())) > 1:
-            return [v for k in ranks for v in _narrow(values, [k], *found[k])]
-        if (lo, hi) == found[ranks[0]][:2]:
-            raise ValueError("no median for a column with infinite values")
-        lo, hi, below = found[ranks[0]]
-    return [lo] * len(ranks)
+    values = df.select(*(nan_to_null(F.col(c)).cast("double").alias(c) for c in cols))
+    medians: dict[str, float | None] = dict.fromkeys(cols)
+    wanted = cols
+    # the sketch promises the first margin; the others would catch a broken promise, the last one in any case
+    for margin in (3 / APPROX_ACCURACY, 30 / APPROX_ACCURACY, 0.5):
+        row = values.agg(*(F.struct(F.count(c).alias("n"), F.percentile_approx(c, [0.5 - margin, 0.5 + margin], APPROX_ACCURACY).alias("at")).alias(c)
+                           for c in wanted)).first()
+        wanted = [c for c in wanted if row[c]["n"]]
+        ranks = {c: ((row[c]["n"] - 1) // 2, row[c]["n"] // 2) for c in wanted}
+        brackets = {c: tuple(row[c]["at"]) for c in wanted}
+        inside = sum(row[c]["n"] for c in wanted) * 2 * (margin + 1 / APPROX_ACCURACY)
+        while wanted and inside > COUNTED_VALUES:
+            brackets, inside = _narrowed(values, brackets, ranks), inside * 7 / BRACKET_PARTS
+        medians |= _at_ranks(values, brackets, ranks) if wanted else {}
+        wanted = [c for c in wanted if medians[c] is None]
+        if not wanted:
+            break
+    return medians
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:
-    """Exact median of the non-null, non-NaN values (mean of the middle two when even)."""
-    # Each pass rereads only this column from the source (column pruning);
-    # caching it would copy a possibly huge column into executor storage.
-    values = df.select(nan_to_null(F.col(col)).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = stats["n"]
-    if n == 0:
-        return None
-    low, high = _narrow(values, [(n - 1) // 2, n // 2], stats["lo"], stats["hi"])
-    return (low + high) / 2.0
+    """The exact median of one column; see ``exact_medians``."""
+    return exact_medians(df, [col])[col]
 
 
 def impute_median(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace nulls in each column with that column's exact whole-table median.
-
-    Each median reads its column a few times; pass a stored table (or a
-    checkpointed frame) rather than an expensive plan.
-    """
-    out = df
-    for c in cols:
-        m = exact_median(df, c)
-        if m is not None:
-            out = out.withColumn(c, F.coalesce(F.col(c), F.lit(m)))
-    return out
+    """Replace nulls in each column with that column's exact whole-table median."""
+    known = {c: m for c, m in exact_medians(df, cols).items() if m is not None}
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(m)) for c, m in known.items()}) if known else df
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = APPROX_ACCURACY) -> dict[str, float | None]:

@@ -135,20 +135,22 @@ def _epoch_function(bc_state, epoch: int, seed: int, steps_shape: tuple, train:
 
 
 def _sum_rows(batches):
-    """One row with the sums of all rows of a partition."""
-    total = None
-    for batch in batches:
-        for row in batch.to_dict("records"):
-            total = row if total is None else {k: total[k] + row[k] for k in row}
-    if total is not None:
-        yield pd.DataFrame([total])
+    """One row with the sums of a partition's few rows, added in the order of their shards."""
+    rows = sorted((row for batch in batches for row in batch.to_dict("records")), key=lambda row: row["shard"])
+    if rows:
+        total = {k: sum((row[k] for row in rows[1:]), start=rows[0][k]) for k in rows[0]}
+        yield pd.DataFrame([total | {"shard": rows[0]["shard"] // SUMMED_AT_ONCE}])
 
 
 def summed_on_executors(rows: DataFrame, count: int) -> DataFrame:
-    """Add up ``count`` rows in a tree of tasks until a few are left."""
+    """Add up the rows of shards 0 to ``count`` - 1 in a tree of tasks until a few are left.
+
+    Neighbouring shards meet in one task, so rounding doesn't depend on which
+    task ends first.
+    """
     while count > SUMMED_AT_ONCE:
         count = math.ceil(count / SUMMED_AT_ONCE)
-        rows = rows.repartition(count).mapInPandas(_sum_rows, rows.schema)
+        rows = rows.repartitionById(count, F.floor(F.col("shard") / SUMMED_AT_ONCE).cast("int")).mapInPandas(_sum_rows, rows.schema)
     return rows
 
 
@@ -180,7 +182,7 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
             train = epoch <= max_epochs
             bc = spark.sparkContext.broadcast({"params": flat, "m": m, "v": v, "t": t})
             fn = _epoch_function(bc, epoch, seed, (5, len(FEATURES)), train)
-            rows = summed_on_executors(prepared.mapInPandas(fn, _SHARD_RESULT), shards).collect()
+            rows = sorted(summed_on_executors(prepared.mapInPandas(fn, _SHARD_RESULT), shards).collect(), key=lambda r: r["shard"])
             bc.unpersist()
             n_train = sum(r["n_train"] for r in rows)
             n_val = sum(r["n_val"] for r in rows)

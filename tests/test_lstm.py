@@ -88,6 +88,7 @@ def test_many_shards_are_summed_on_the_executors(spark, monkeypatch):
     fit = features.minmax_fit(daily)
     samples = features.train_val_split(features.training_sequences(features.minmax_scale(daily, fit)))
     in_tree = lstm.train_model(samples, max_epochs=3, seed=4, shards=70)
+    assert np.array_equal(in_tree.params, lstm.train_model(samples.repartition(7), max_epochs=3, seed=4, shards=70).params)
     assert in_tree.n_train == samples.where("split = 'train'").count()
     assert in_tree.history["valLoss"] == sorted(in_tree.history["valLoss"], reverse=True)
     monkeypatch.setattr(lstm, "SUMMED_AT_ONCE", 100)

@@ -131,5 +131,15 @@ def test_exact_median_of_wide_and_repeated_values(spark):
     for values in ([3.0], [1.0, 2.0], [5.0] * 9 + [1e300, -1e300], [1.0, 1.0, 1.0000000000000002, 7.0], [-1.7e308, 1.7e308, 3.0, 4.0]):
         df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "v double")
         assert cleaning.exact_median(df, "v") == float(np.median(values))
-    with pytest.raises(ValueError):
-        cleaning.exact_median(spark.createDataFrame([(1.0,), (2.0,), (float("inf"),)], "v double"), "v")
+    assert cleaning.exact_median(spark.createDataFrame([(1.0,), (2.0,), (float("inf"),)], "v double"), "v") == 2.0
+
+
+@pytest.mark.parametrize("counted", [1 << 20, 50])
+def test_medians_of_several_columns_at_once(spark, monkeypatch, counted):
+    """With few values allowed to be counted, brackets are narrowed first."""
+    monkeypatch.setattr(cleaning, "COUNTED_VALUES", counted)
+    rng = np.random.default_rng(6)
+    rows = [(float(a), float(b), float(c) if c > 0 else None, None) for a, b, c in zip(rng.normal(size=30_001), rng.integers(0, 4, 30_001), rng.normal(size=30_001))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(9)
+    want = {name: float(np.median([r[i] for r in rows if r[i] is not None])) for i, name in enumerate("abc")}
+    assert cleaning.exact_medians(df, list("abcd")) == want | {"d": None}
