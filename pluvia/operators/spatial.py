@@ -4,8 +4,10 @@ Lifted to the height x^2 + y^2, the Delaunay triangle around a grid point is
 the one whose plane no city lies below. So no task needs all cities: each
 partition lowers the triangles around the grid points with its own cities,
 the lowest one per grid point wins, and rounds repeat until no partition
-finds a city below. The driver keeps one triangle per surface and grid point
-(a fixed grid), never the cities.
+finds a city below. Cities below a plane lie in a circle, so they are sorted
+into tiles and a grid point meets only those in tiles that its circle touches.
+The driver keeps one triangle per surface and grid point (a fixed grid), never
+the cities.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from pluvia.session import ensure_checkpoint_dir, ship_package
 CITY = "city_name"
 GRID_SIZE = 100
 BANDS = 20
-POINTS_AT_ONCE = 256
+#: Cities per tile on average, and how many comparisons are done at once.
+TILE_CITIES = 4
+COMPARED_AT_ONCE = 1 << 20
 #: Height of the three outer corners that every search starts from: they lose against any city.
 OUTER_HEIGHT = 1e8
 
@@ -60,37 +64,96 @@ def _weights(corners: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.where((det == 0)[..., None], -np.inf, np.stack([a, b, 1 - a - b], axis=-1))
 
 
+class _Tiles:
+    """Cities ``(x, y, height, ...)`` sorted into square tiles, row by row."""
+
+    def __init__(self, points: np.ndarray) -> None:
+        self.side = max(1, int((len(points) / TILE_CITIES) ** 0.5))
+        self.low = points[:, :2].min(axis=0)
+        self.width = float(np.ptp(points[:, :2], axis=0).max()) / self.side or 1.0
+        column, row = self.tile(points[:, :2]).T
+        order = np.argsort(row * self.side + column, kind="stable")
+        self.points = points[order]
+        self.start = np.searchsorted((row * self.side + column)[order], np.arange(self.side ** 2 + 1))
+        self.compared = 0
+
+    def tile(self, at: np.ndarray) -> np.ndarray:
+        """Column and row; the nearest ones for places outside."""
+        return np.clip(np.floor((at - self.low) / self.width), 0, self.side - 1).astype(np.int64)
+
+    def lowest(self, plane: np.ndarray, at: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The city farthest below each plane, up to ``reach`` tiles from the grid point.
+
+        Returns how far it lies below (0 without one), its place in ``points``,
+        and whether no city beyond the reach can lie below either.
+        """
+        centre = plane[:, :2] / 2
+        square = np.maximum(plane[:, 2] + (centre ** 2).sum(axis=1), 0.0)
+        hair = 1e-14 * np.sqrt(square) + 1e-9
+        own, radius = self.tile(at), np.sqrt(square) + hair
+        first = np.maximum(own[:, 1] - reach, self.tile(centre - radius[:, None])[:, 1])
+        last = np.minimum(own[:, 1] + reach, self.tile(centre + radius[:, None])[:, 1])
+        # the circle's chord in every row of tiles, cut to the reach
+        rows = np.maximum(last - first + 1, 0)
+        which = np.repeat(np.arange(len(at)), rows)
+        row = np.arange(len(which)) - np.repeat(np.cumsum(rows) - rows, rows) + first[which]
+        bottom = self.low[1] + row * self.width
+        away = np.maximum(np.maximum(bottom - centre[which, 1], centre[which, 1] - bottom - self.width), 0.0)
+        # places outside count to the outermost tiles, so these reach on without end
+        half = np.sqrt(np.maximum(square[which] - away ** 2, 0.0)) + hair[which]
+        left, right = (self.tile(np.column_stack([centre[which, 0] + x, bottom]))[:, 0] for x in (-half, half))
+        begin = self.start[row * self.side + np.maximum(left, own[which, 0] - reach[which])]
+        end = self.start[row * self.side + np.minimum(right, own[which, 0] + reach[which]) + 1]
+        sizes = np.maximum(end - begin, 0)
+        value, pick = np.zeros(len(at)), np.zeros(len(at), dtype=np.int64)
+        done = np.cumsum(sizes)
+        self.compared += int(sizes.sum())
+        cuts = np.searchsorted(done, np.arange(0, sizes.sum() + COMPARED_AT_ONCE, COMPARED_AT_ONCE), side="right")
+        for a, b in zip(cuts, [*cuts[1:], len(sizes)], strict=True):
+            n = sizes[a:b]
+            if not n.sum():
+                continue
+            city = np.arange(n.sum()) + np.repeat(begin[a:b] - (np.cumsum(n) - n), n)
+            q = np.repeat(which[a:b], n)
+            above = self.points[city, 2] - (plane[q, :2] * self.points[city, :2]).sum(axis=1) - plane[q, 2]
+            order = np.lexsort((above, q))
+            best = order[np.unique(q[order], return_index=True)[1]]
+            best = best[above[best] < value[q[best]]]
+            value[q[best]], pick[q[best]] = above[best], city[best]
+        return value, pick, reach >= self.side
+
+
 def _exchange(corners: np.ndarray, at: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Lower each triangle around its grid point until no point lies below its plane.
 
-    Vertices are ``(x, y, height, real, measures...)``. Returns which triangles changed.
+    Vertices are ``(x, y, height, real, measures...)``. Returns which triangles
+    changed. Near cities come first: they shrink the circle in which others count.
     """
     changed = np.zeros(len(at), dtype=bool)
-    active = np.arange(len(at))
+    tiles = _Tiles(points)
+    active, reach = np.arange(len(at)), np.ones(len(at), dtype=np.int64)
     while len(active):
         tri, q = corners[active], at[active]
         plane = np.linalg.solve(np.dstack([tri[:, :, :2], np.ones(tri.shape[:2])]), tri[:, :, 2:3])[:, :, 0]
-        lowest, pick = np.zeros(len(active)), np.zeros(len(active), dtype=np.int64)
-        for start in range(0, len(points), POINTS_AT_ONCE):
-            part = points[start:start + POINTS_AT_ONCE]
-            above = part[:, 2] - plane[:, :2] @ part[:, :2].T - plane[:, 2:]
-            k = above.argmin(axis=1)
-            value = above[np.arange(len(k)), k]
-            better = value < lowest
-            lowest[better], pick[better] = value[better], start + k[better]
+        lowest, pick, complete = tiles.lowest(plane, q, reach[active])
         below = lowest < -1e-13 * (1 + np.abs(plane).sum(axis=1))
-        active, tri, q, plane, pick = (v[below] for v in (active, tri, q, plane, pick))
+        farther = active[~below & ~complete]
+        reach[farther] *= 4
+        active, tri, q, plane, pick, complete = (v[below] for v in (active, tri, q, plane, pick, complete))
         # the new point replaces the corner that leaves the grid point inside
         options = np.repeat(tri[:, None], 3, axis=1)
         for k in range(3):
-            options[:, k, k] = points[pick]
+            options[:, k, k] = tiles.points[pick]
         weights = _weights(options, q[:, None])
         rows, best = np.arange(len(active)), weights.min(axis=2).argmax(axis=1)
         height = (weights[rows, best] * options[rows, best, :, 2]).sum(axis=1)
         lower = height < (plane[:, :2] * q).sum(axis=1) + plane[:, 2]
+        stuck = active[~lower & ~complete]
+        reach[stuck] *= 4
         active = active[lower]
         corners[active] = options[rows, best][lower]
         changed[active] = True
+        active = np.concatenate([active, farther, stuck])
     return changed
 
 

@@ -151,3 +151,22 @@ def test_daily_surfaces_have_each_date_and_grid_point(spark):
     dates = sorted(r[0] for r in spark.read.parquet(f"{base}/forecasts.parquet").select("date").distinct().collect())[:5]
     assert set(out["date"]) <= set(dates) and not out.duplicated(["date", "i", "j"]).any()
     assert (out.groupby("date").size() == 10000).all() and out["temperature"].notna().any()
+
+
+def test_comparisons_per_grid_point_stay_flat_as_cities_grow(monkeypatch):
+    made = []
+    real = spatial._Tiles
+
+    def recorded(points):
+        made.append(real(points))
+        return made[-1]
+
+    monkeypatch.setattr(spatial, "_Tiles", recorded)
+    axis = np.linspace(0, 1, 30)
+    at = np.array([(x, y) for x in axis for y in axis]) * (1 - 1e-9) + 7e-10
+    for n in (1_000, 30_000):
+        xy = np.random.default_rng(n).random((n, 2))
+        corners = np.repeat(np.array([[[x, y, spatial.OUTER_HEIGHT, 0.0] for x, y in ((-2, -2), (6, -2), (-2, 6))]]), len(at), axis=0)
+        assert spatial._exchange(corners, at, np.column_stack([xy, (xy ** 2).sum(axis=1), np.ones(n)])).all()
+    few, many = (tiles.compared / len(at) for tiles in made)
+    assert many < 2 * few < 2_000
