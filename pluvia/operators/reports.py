@@ -71,17 +71,26 @@ def sort_forecasts(forecasts: DataFrame) -> DataFrame:
 def forecast_page(forecasts: DataFrame, term: str = "", page: int = 1, page_size: int = 10) -> DataFrame:
     """One 1-based page of the searched, sorted table, with total rows and pages.
 
-    The page is cut out of the table order by offset and limit, and only its
-    own rows are numbered.
+    The table is sorted by date first, so the row counts of its days tell on
+    which of them the page lies. Only their rows are read again and sorted: a
+    late page costs as much as an early one. A page behind the end is empty.
     """
     found = search_cities(forecasts, term)
+    skipped, before, days = (page - 1) * page_size, 0, []
+    for day, count in found.groupBy("date").count().orderBy("date").collect():
+        if before < skipped + page_size and skipped < before + count:
+            days.append((day, before))
+        before += count
     order = _table_order()
-    skipped = (page - 1) * page_size
-    rows = found.orderBy(*order).offset(skipped).limit(page_size)
-    rows = rows.withColumn("position", (F.row_number().over(Window.orderBy(*order)) + skipped).cast("bigint"))
-    totals = found.agg(F.count(F.lit(1)).cast("bigint").alias("total_rows")).withColumn(
-        "total_pages", F.ceil(F.col("total_rows") / F.lit(page_size)).cast("bigint"))
-    return rows.crossJoin(F.broadcast(totals))
+    first, start = days[0] if days else (None, 0)
+    on_page = F.col("date").eqNullSafe(first) | F.col("date").between(first, days[-1][0]) if days else F.lit(False)
+    if first is None and len(days) > 1:
+        on_page = F.col("date").isNull() | (F.col("date") <= days[-1][0])
+    rows = found.where(on_page).orderBy(*order).offset(skipped - start if days else 0).limit(page_size)
+    return rows.withColumns({
+        "position": (F.row_number().over(Window.orderBy(*order)) + skipped).cast("bigint"),
+        "total_rows": F.lit(before).cast("bigint"), "total_pages": F.lit(-(-before // page_size)).cast("bigint"),
+    })
 
 
 def city_forecast_means(forecasts: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from pluvia.operators import reports
 from pluvia.operators.ordering import with_position
 
 
@@ -30,3 +31,15 @@ def test_positions_beyond_the_range_sample_with_other_columns(spark):
     out = with_position(df, [F.col("key"), F.col("id")])
     found = out.agg(F.countDistinct("position").alias("n"), F.min("position").alias("low"), F.max("position").alias("high")).first()
     assert tuple(found) == (400_000, 1, 400_000)
+
+
+def test_pages_follow_each_other_through_the_table(spark):
+    """Made-up forecasts on a few uneven days, one of them unknown."""
+    days = [None] * 3 + ["2026-05-01"] * 25 + ["2026-05-02"] * 2 + ["2026-05-03"] * 2 + ["2026-05-09"] * 11
+    rows = [(i * 7 % 43, f"City {i * 5 % 9}", day) for i, day in enumerate(days)]
+    fc = spark.createDataFrame(rows, "id long, city_name string, date string").withColumn("date", F.to_date("date"))
+    whole = [(r.position, r.id) for r in reports.sort_forecasts(fc).orderBy("position").collect()]
+    pages = [reports.forecast_page(fc, page=k, page_size=6).orderBy("position").collect() for k in range(1, 10)]
+    assert [(r.position, r.id) for page in pages for r in page] == whole
+    assert [len(page) for page in pages] == [6] * 7 + [1, 0]
+    assert {(r.total_rows, r.total_pages) for page in pages for r in page} == {(43, 8)}
