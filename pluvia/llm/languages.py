@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pluvia.llm import words as W
 from pluvia.session import ship_package
 
-#: Learning reads at most so many texts of each language, of at most so many bytes each.
-SAMPLE_TEXTS, SAMPLE_BYTES = 250, 8192
+#: Learning reads at most so many texts of each language, and of longer ones so many characters from the middle.
+SAMPLE_TEXTS, SAMPLE_CHARS = 250, 8192
 SYMBOLS = 64
 #: A context gets a node of its own when it was met so often.
 LEAST_PAIR, LEAST_TRIPLE = 20, 60
@@ -87,7 +87,9 @@ def _escaped(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 def train_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a sample of a few hundred rows per language."""
-    sample = labelled.where(f"text is not null and lang is not null and octet_length(text) <= {SAMPLE_BYTES}").select("lang", "text").orderBy("lang", "text").toPandas()
+    begin = F.greatest(F.lit(1), F.floor((F.length("text") - SAMPLE_CHARS) / 2)).cast("int")
+    excerpts = labelled.where("text is not null and lang is not null").select("lang", F.substring("text", begin, F.lit(SAMPLE_CHARS)).alias("text"))
+    sample = excerpts.orderBy("lang", "text").toPandas()
     languages = sorted(sample["lang"].unique())
     symbols = np.zeros(256, np.int16)
     buffers = {x: W.text_buffer(pa.array(sample.loc[sample["lang"] == x, "text"], pa.string())) for x in languages}

@@ -201,6 +201,16 @@ def test_languages_on_held_out_texts(spark):
     assert [r.lang_pred for r in languages.identify_languages(docs, model).orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und"]
 
 
+def test_languages_of_long_texts_and_other_scripts(spark):
+    """Made-up texts from common words of languages in four scripts; one language has only very long texts."""
+    words = {"el": "και το να του η που με για δεν είναι", "he": "של את על לא זה הוא היא עם כי גם", "ru": "и в не на что он с как это по", "uk": "і в не на що він з як це до", "en": "the of and to in is that it was for"}
+    text = lambda lang, i, n=12: " ".join(words[lang].split()[(i * 7 + k * k + k * i) % 10] for k in range(n))
+    rows = [(text(x, i, 6_000 if x == "el" else 40), x) for x in words for i in range(20)]
+    docs = spark.createDataFrame([(i, text(x, 77)) for i, x in enumerate(words)], "doc_id long, text string")
+    found = languages.identify_languages(docs, languages.train_languages(spark.createDataFrame(rows, "text string, lang string")))
+    assert [r.lang_pred for r in found.orderBy("doc_id").collect()] == list(words)
+
+
 def test_empty_tables(spark, odd_docs, tmp_path):
     folder = _save(odd_docs.where(F.lit(False)), tmp_path)
     for query in (near_copies.near_copy_groups, repeated_passages.repeated_passages, mixing.source_mix, packing.packed_sequences, licenses.document_licenses, languages.document_languages):
