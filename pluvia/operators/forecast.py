@@ -208,3 +208,65 @@ def forecast_errors(forecasts: DataFrame, daily: DataFrame, start: _dt.date | st
     return errors.groupBy("forecaster", "step").agg(
         F.count(F.lit(1)).alias("cities"), F.avg("error").alias("bias"),
         F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
+
+
+def best_forecasters(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each city's forecaster with the smallest mean absolute temperature error, and that error.
+
+    ``forecasts`` has ``forecaster, city_name, date, temperature``. Errors are
+    taken over the days that ``daily`` observed and rounded to six decimals;
+    ties go to the first name. Cities without any such day are left out.
+    """
+    observed = daily.where(F.col("temperature").isNotNull()).select(CITY, "date", F.col("temperature").alias("observed"))
+    errors = forecasts.join(observed, [CITY, "date"]).groupBy(CITY, "forecaster").agg(
+        F.round(F.avg(F.abs(F.col("temperature") - F.col("observed"))), 6).alias("error"))
+    best = errors.where(F.col("error").isNotNull()).groupBy(CITY).agg(F.min(F.struct("error", "forecaster")).alias("best"))
+    return best.select(CITY, "best.forecaster", F.col("best.error").alias("held_out_error"))
+
+
+def score_runs(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
+    """How far each stored forecast run lies from the days observed since.
+
+    Rows that share a ``created_at`` are one run; rows without one are left
+    out. Of several rows of a run for one city and date the smallest id counts.
+    A run without any observed day has null errors.
+    """
+    counted = forecasts.where(F.col("created_at").isNotNull()).groupBy("created_at", CITY, "date").agg(
+        F.min_by(F.struct("temperature", "rainfall"), "id").alias("forecast"))
+    observed = daily.select(CITY, "date", F.struct("temperature", "rainfall").alias("observed"))
+    rows = counted.join(observed, [CITY, "date"], "left")
+    scored = F.col("observed").isNotNull()
+    errors = []
+    for m in ("temperature", "rainfall"):
+        error = nan_to_null(F.col("forecast")[m]) - F.col("observed")[m]
+        errors += [F.avg(error).alias(f"{m}_bias"), F.avg(F.abs(error)).alias(f"{m}_mae"), F.sqrt(F.avg(error * error)).alias(f"{m}_rmse")]
+    return rows.groupBy("created_at").agg(
+        F.count(F.lit(1)).alias("forecast_days"), F.count_if(scored).alias("scored_days"),
+        F.count_distinct(F.when(scored, F.col(CITY))).alias("scored_cities"), *errors)
+
+
+def error_ranges(forecasts: DataFrame, past: DataFrame, daily: DataFrame, start: _dt.date | str, past_start: _dt.date | str,
+                 low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """Forecast rows with a range that past errors of the same forecaster give them.
+
+    ``past`` holds earlier forecasts from ``past_start`` on, ``daily`` what was
+    observed. Errors (observed minus forecast) of all cities are pooled by days
+    ahead; a row's range is its forecast plus the pooled errors at the shares
+    ``low`` and ``high``. ``errors`` counts the cities pooled; with none the
+    range is null. Each pool holds one error per city.
+    """
+    observed = daily.select(CITY, "date", F.struct("temperature", "rainfall").alias("observed"))
+    measures = ("temperature", "rainfall")
+    errors = past.join(observed, [CITY, "date"]).select(
+        F.datediff("date", _date(past_start)).alias("ahead"), *((F.col("observed")[m] - F.col(m)).alias(m) for m in measures))
+    errors = errors.where(F.col("temperature").isNotNull() & F.col("rainfall").isNotNull())
+    at = lambda m, share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {m})")
+    pools = errors.groupBy("ahead").agg(F.count(F.lit(1)).alias("errors"), *(
+        at(m, share).alias(f"{m}_{side}_error") for m in measures for side, share in (("low", low), ("high", high))))
+    rows = forecasts.withColumn("ahead", F.datediff("date", _date(start))).join(pools, "ahead", "left")
+    limit = lambda m, side: F.col(m) + F.col(f"{m}_{side}_error")
+    # greatest() skips nulls, so a missing range has to stay missing by hand
+    rain = lambda side: F.when(F.col("errors").isNotNull(), F.greatest(F.lit(0.0), limit("rainfall", side)))
+    return rows.select(
+        CITY, "date", "temperature", limit("temperature", "low").alias("temperature_low"), limit("temperature", "high").alias("temperature_high"),
+        "rainfall", rain("low").alias("rainfall_low"), rain("high").alias("rainfall_high"), F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pluvia.functions import clamp, nan_to_null
@@ -158,3 +158,37 @@ def forecast_seeds(daily: DataFrame, last_date: _dt.date | str | None = None, da
         F.count(F.lit(1)).alias("_n"), F.count_if(~complete).alias("_bad"))
     good = per_city.where((F.col("_n") == days) & (F.col("_bad") == 0)).select(CITY)
     return windowed.join(good, CITY, "left_semi").select(CITY, "date", "step", *measures)
+
+
+def complete_days(daily: DataFrame, first_date: _dt.date | str, last_date: _dt.date | str,
+                  measures: list[str] | None = None) -> DataFrame:
+    """Every city's daily rows on all dates from ``first_date`` to ``last_date``, gaps filled.
+
+    ``daily`` has at most one row per city and date; cities without a row in
+    the span are left out. ``observed`` tells the days that had a row. A missing
+    day or a null is a gap, filled for each measure on its own: linearly by date
+    between the nearest earlier and later values in the span, with the only
+    neighbour at either end, and not at all where the span holds no value.
+    """
+    measures = measures or DAILY_MEASURES
+    first, last = (F.lit(str(d)).cast("date") for d in (first_date, last_date))
+    within = daily.where(F.col("date").between(first, last)).select(CITY, "date", F.lit(True).alias("observed"), *measures)
+    dates = within.select(CITY).distinct().select(CITY, F.explode(F.sequence(first, last)).alias("date"))
+    rows = dates.join(within, [CITY, "date"], "left")
+    # both windows run forwards in their own order, so each row costs the same however long the span is
+    earlier = Window.partitionBy(CITY).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy(CITY).orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, 0)
+    known = {m: F.when(F.col(m).isNotNull(), F.struct("date", F.col(m).alias("value"))) for m in measures}
+    rows = rows.withColumns({f"{m}_before": F.last(v, ignorenulls=True).over(earlier) for m, v in known.items()})
+    rows = rows.withColumns({f"{m}_after": F.last(v, ignorenulls=True).over(later) for m, v in known.items()})
+    return rows.select(CITY, "date", F.coalesce("observed", F.lit(False)).alias("observed"), *(_between(m).alias(m) for m in measures))
+
+
+def _between(measure: str) -> Column:
+    """The measure, or its value on the line between the days before and after; never outside the two."""
+    a, b = F.col(f"{measure}_before"), F.col(f"{measure}_after")
+    share = F.datediff("date", a["date"]) / F.datediff(b["date"], a["date"])
+    return F.when(F.col(measure).isNotNull(), F.col(measure)).when(
+        a.isNotNull() & b.isNotNull(),
+        F.greatest(F.least(a["value"], b["value"]), F.least(F.greatest(a["value"], b["value"]), a["value"] + (b["value"] - a["value"]) * share)),
+    ).otherwise(F.coalesce(a["value"], b["value"]))

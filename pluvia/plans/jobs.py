@@ -23,6 +23,7 @@ from pluvia.sources.tables import Tables
 
 FORECAST_START = "2026-05-01"
 SEED_END = "2026-04-30"
+HISTORY_START = "2026-03-01"
 HOLDOUT_START = "2026-04-01"
 EXAMPLE_CITY = "Malinawon City"
 
@@ -129,6 +130,19 @@ def consolidate_observations(spark: SparkSession, base_dir: str, store_dir: str
     return tables.write_result("consolidated", cleaning.consolidate_observations(tables.read("observations")))
 
 
+def complete_daily_history(spark: SparkSession, base_dir: str, first_date: str = HISTORY_START, last_date: str = SEED_END,
+                           store_dir: str | None = None) -> DataFrame:
+    """Every city's daily rows without a missing day, gaps filled from the days around them; written as a table.
+
+    A single missing day costs a city its model forecast. Spellings and
+    repeated loads are consolidated first.
+    """
+    tables = _tables(spark, base_dir, "complete-history", store_dir)
+    readings = tables.write_result("consolidated", cleaning.consolidate_observations(tables.read("observations")))
+    daily = series.daily_rollup(cleaning.preprocess_observations(readings))
+    return tables.write_result("complete_daily", series.complete_days(daily, first_date, last_date))
+
+
 # ---------------------------------------------------------------- ingest
 
 def ingest_uploads_zero_fill(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -182,6 +196,23 @@ def upload_and_summarize(spark: SparkSession, base_dir: str, store_dir: str | No
     return inserted.crossJoin(summary)
 
 
+def load_uploads_once(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Append only those uploaded readings that the store doesn't hold yet; per upload, what became of its readings.
+
+    Loading the same files again into one ``store_dir`` adds nothing.
+    """
+    tables = _tables(spark, base_dir, "load-once", store_dir)
+    files = tables.read("csv_uploads")
+    marked = tables.write_result("marked_readings", uploads.mark_stored(
+        uploads.parse_uploads(files, "zero_fill"), tables.read("observations")))
+    new = F.col("first") & ~F.col("stored")
+    append_observations(tables, marked.where(new))
+    counts = marked.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if("stored").alias("already_stored"), F.count_if(new).alias("inserted"),
+        F.count_if(~F.col("first") & ~F.col("stored")).alias("repeated"))
+    return files.select("upload_id", "file_name").join(counts, "upload_id", "left").fillna(0, counts.columns[1:])
+
+
 def ingest_exports_inferred(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Export rows typed and cleaned as the training loader does, with calendar fields."""
     tables = _tables(spark, base_dir, "exports", store_dir)
@@ -401,19 +432,50 @@ def recursive_mean_forecast_noisy(spark: SparkSession, base_dir: str, start: str
                                             noise=forecast.stored_draws(t.read("forecast_draws")))
 
 
+def _formula_forecasts(obs: DataFrame, normals: DataFrame, start: str) -> DataFrame:
+    """The rows of all three formula forecasters, told apart by ``forecaster``."""
+    baseline = forecast.baseline_forecast(series.distinct_cities(obs), normals, start).withColumn("forecaster", F.lit("baseline"))
+    recursive = forecast.recursive_mean_forecast(obs, start).withColumn("forecaster", F.lit("recursive"))
+    return baseline.union(recursive).union(forecast.seasonal_mean_forecast(obs, start).withColumn("forecaster", F.lit("seasonal")))
+
+
+def _before(obs: DataFrame, start: str) -> DataFrame:
+    return obs.where(F.col("datetime") < F.lit(start).cast("timestamp_ntz"))
+
+
 def forecaster_backtest(spark: SparkSession, base_dir: str, start: str = HOLDOUT_START,
                         store_dir: str | None = None) -> DataFrame:
     """Temperature error by days ahead of the three formula forecasters, run on readings before ``start``."""
     t = _tables(spark, base_dir, store_dir=store_dir)
     obs = t.read("observations")
-    history = obs.where(F.col("datetime") < F.lit(start).cast("timestamp_ntz"))
-    runs = {
-        "seasonal": forecast.seasonal_mean_forecast(history, start),
-        "recursive": forecast.recursive_mean_forecast(history, start),
-        "baseline": forecast.baseline_forecast(series.distinct_cities(history), t.read("city_normals"), start),
-    }
-    rows = [fc.select(F.lit(name).alias("forecaster"), "city_name", "date", "temperature") for name, fc in runs.items()]
-    return forecast.forecast_errors(rows[0].union(rows[1]).union(rows[2]), series.daily_rollup(obs), start, len(runs))
+    rows = _formula_forecasts(_before(obs, start), t.read("city_normals"), start)
+    return forecast.forecast_errors(rows, series.daily_rollup(obs), start, 3)
+
+
+def forecast_with_best_method(spark: SparkSession, base_dir: str, start: str = FORECAST_START, trial_start: str = HOLDOUT_START,
+                              model_id: str = "best-formula", store_dir: str | None = None) -> DataFrame:
+    """Forecast every city with the formula forecaster that did best for it in a held-out month, and store the run.
+
+    A city on which no forecaster could be measured gets the baseline.
+    """
+    tables = _tables(spark, base_dir, "best-method", store_dir)
+    obs, normals = tables.read("observations"), tables.read("city_normals")
+    trial = _formula_forecasts(_before(obs, trial_start), normals, trial_start)
+    best = forecast.best_forecasters(trial, series.daily_rollup(_before(obs, start)))
+    chosen = series.distinct_cities(obs).join(best, "city_name", "left").fillna("baseline", ["forecaster"])
+    rows = tables.write_result("best_forecasts", _formula_forecasts(obs, normals, start).join(chosen, ["city_name", "forecaster"]).select(
+        "city_name", "date", "forecaster", "held_out_error", "temperature", "rainfall", "confidence", "model_version"))
+    created = _next_created_at(tables)
+    append_forecasts(tables, rows, created)
+    counts = obs.agg(F.count_distinct("city_name").alias("cities"), F.count(F.lit(1)).alias("rows")).first()
+    tables.append("model_runs", model_run_row(tables, model_id=model_id, created_at=created, cities=counts["cities"], data_points=counts["rows"]))
+    return rows
+
+
+def score_stored_forecasts(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Error of each stored forecast run against the days observed since, as recorded accuracies are mostly constants."""
+    t = _tables(spark, base_dir, store_dir=store_dir)
+    return forecast.score_runs(t.read("forecasts"), series.daily_rollup(t.read("observations")))
 
 
 def upload_to_dashboard(spark: SparkSession, base_dir: str, start: str = FORECAST_START,
@@ -543,18 +605,32 @@ def reforecast_after_upload(spark: SparkSession, base_dir: str, last_date: str =
     return _forecast_with(tables, model, seeds, start, days)
 
 
-def lstm_forecast_accuracy(spark: SparkSession, base_dir: str, start: str = HOLDOUT_START, days: int = 30,
-                           store_dir: str | None = None) -> DataFrame:
-    """Error of the model forecast per city over the days from ``start``, trained on earlier readings only."""
-    obs = _tables(spark, base_dir, store_dir=store_dir).read("observations")
+def _held_out_forecast(spark: SparkSession, base_dir: str, obs: DataFrame, start: str, days: int) -> DataFrame:
+    """The model forecast from ``start`` on, trained on earlier readings only."""
     # A model of part of the history is no forecasting model: it stays out of the shared store.
     trial = _tables(spark, base_dir, "accuracy")
-    history = obs.where(F.col("datetime") < F.lit(start).cast("timestamp_ntz"))
+    history = _before(obs, start)
     daily = trial.write_result("history", series.daily_rollup(cleaning.preprocess_observations(history)))
     model = _fit(trial, daily, history.count(), "lstm-holdout")
     last_date = (_dt.date.fromisoformat(start) - _dt.timedelta(days=1)).isoformat()
-    fc = lstm.forecast_cities(series.forecast_seeds(daily, last_date), model.params, model.bounds, start, days)
-    return lstm.forecast_accuracy(fc, series.daily_rollup(obs))
+    return lstm.forecast_cities(series.forecast_seeds(daily, last_date), model.params, model.bounds, start, days)
+
+
+def lstm_forecast_accuracy(spark: SparkSession, base_dir: str, start: str = HOLDOUT_START, days: int = 30,
+                           store_dir: str | None = None) -> DataFrame:
+    """Error of the model forecast per city over the days from ``start``, trained on earlier readings only."""
+    obs = _tables(spark, base_dir, store_dir=store_dir).read("observations")
+    return lstm.forecast_accuracy(_held_out_forecast(spark, base_dir, obs, start, days), series.daily_rollup(obs))
+
+
+def model_forecast_ranges(spark: SparkSession, base_dir: str, start: str = FORECAST_START, trial_start: str = HOLDOUT_START,
+                          days: int = 30, store_dir: str | None = None) -> DataFrame:
+    """The model forecast with a range for each day, measured on a held-out month; the model itself gives no confidence."""
+    obs = _tables(spark, base_dir, store_dir=store_dir).read("observations")
+    last_date = (_dt.date.fromisoformat(start) - _dt.timedelta(days=1)).isoformat()
+    fc = lstm_forecast_run(spark, base_dir, last_date, start, days, store_dir)
+    past = _held_out_forecast(spark, base_dir, obs, trial_start, days)
+    return forecast.error_ranges(fc, past, series.daily_rollup(obs), start, trial_start)
 
 
 # ---------------------------------------------------------------- surfaces

@@ -203,6 +203,18 @@ def parser_complaints(lines: DataFrame) -> DataFrame:
     )
 
 
-def to_observations(readings: DataFrame) -> DataFrame:
-    """Upload readings in the stored observation layout (without ids)."""
-    return readings.select("city_name", "datetime", "temperature", "rainfall", *OPTIONAL_MEASURES)
+def mark_stored(readings: DataFrame, observations: DataFrame) -> DataFrame:
+    """Upload readings with ``stored``: whether the observations hold an equal one, and ``first``: whether
+    no earlier upload or line gives an equal one.
+
+    Readings are equal if city, datetime and all measures are; null equals
+    null and NaN equals NaN. The stored table is only filtered by the new
+    readings, so it isn't shuffled while these are small enough to broadcast.
+    """
+    reading = F.struct("city_name", "datetime", "temperature", "rainfall", *OPTIONAL_MEASURES).alias("reading")
+    readings = readings.select("*", reading)
+    new = readings.groupBy("reading").agg(F.min(F.struct("upload_id", "line")).alias("first"))
+    held = observations.select(reading).intersect(new.select("reading")).withColumn("stored", F.lit(True))
+    return readings.join(new.join(held, "reading", "left"), "reading").select(
+        *(c for c in readings.columns if c != "reading"), F.coalesce("stored", F.lit(False)).alias("stored"),
+        (F.struct("upload_id", "line") == F.col("first")).alias("first"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import math
 import os
+from collections import Counter
 from decimal import Decimal
 
 TABLES = ["observations", "raw_readings", "csv_uploads", "city_coords", "city_normals", "forecasts", "model_runs", "forecast_draws"]
@@ -59,15 +60,20 @@ def duck_rows(con, sql: str):
     return cols, sorted((tuple(normalize(x) for x in r) for r in res.fetchall()), key=row_key)
 
 
+def _close(a, b) -> bool:
+    """Equal, or doubles one unit of the last compared digit apart: sums in another order may round the other way."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b or (isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-6)
+
+
 def diff(spark_df, con, sql: str, limit: int = 5) -> str | None:
     """None when equal; otherwise a short description of the first differences."""
     cols, expected = duck_rows(con, sql)
     if list(spark_df.columns) != cols:
         return f"columns differ: spark {spark_df.columns} vs sql {cols}"
     got = spark_rows(spark_df)
-    if got == expected:
+    only_spark, only_sql = (sorted((x - y).elements(), key=row_key) for x, y in ((Counter(got), Counter(expected)), (Counter(expected), Counter(got))))
+    if _close(tuple(only_spark), tuple(only_sql)):
         return None
-    gs, es = set(got), set(expected)
-    only_spark = [r for r in got if r not in es][:limit]
-    only_sql = [r for r in expected if r not in gs][:limit]
-    return f"rows {len(got)} vs {len(expected)}; only spark {only_spark}; only sql {only_sql}"
+    return f"rows {len(got)} vs {len(expected)}; only spark {only_spark[:limit]}; only sql {only_sql[:limit]}"
