@@ -99,12 +99,14 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     A partial repetition holds the document's first words, joined by one space.
     Null and empty texts have no words; they follow their source's repetitions.
     """
-    taken = _taken(docs)
+    used = ["doc_id", "source", "text"]
+    # the other columns travel in one, so that their names can't clash with those of the mix
+    taken = _taken(docs.select(*used, F.struct("doc_id", *(c for c in docs.columns if c not in used)).alias("_row")))
     piece = F.array_join(F.slice(_words("text"), 1, F.col("_piece").cast("int")), " ")
     copy = F.explode(F.sequence(F.lit(1), F.col("_copies") + (F.col("_piece") > 0).cast("int")))
     rows = taken.where("_copies > 0 or _piece > 0").withColumn("_copy", copy)
     changed = {"text": F.when(F.col("_copy") > F.col("_copies"), piece).otherwise(F.col("text"))}
-    mixed = rows.withColumns(changed).select(*docs.columns)
+    mixed = rows.withColumns(changed).select(*(F.col(c) if c in used else F.col("_row")[c].alias(c) for c in docs.columns))
     return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else mixed
 
 

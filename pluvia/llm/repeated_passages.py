@@ -18,7 +18,8 @@ documents costs its bucket one string per slice, not per document.
 Windows across the edge of such a passage differ in every document but share its
 minimiser. Minimisers are therefore counted first, and the windows of crowded
 ones travel singly to buckets of their own fingerprints: equal windows still
-meet, and the rest spread over all tasks.
+meet, and the rest spread over all tasks. A bucket with very many strings is
+counted piece by piece, and only one string for each window is held on to.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pluvia.llm import words as W
@@ -39,6 +41,8 @@ WINDOW_WORDS = 35
 MINIMISER_WORDS = 16
 SLICE_BYTES = 8 << 20
 BUCKET_ROWS = 50_000
+#: Rows counted at once: BUCKET_ROWS and one batch, whose minimisers 16 bits can number.
+BATCH_ROWS = 10_000
 
 _PACKED = "minimiser long, doc_id long, start int, length int, known boolean, windows binary"
 _SPANS = "doc_id long, start int, stop int"
@@ -83,7 +87,7 @@ def _minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(runs)], names=["minimiser", "runs"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Super-k-mers of every slice; places known to repeat carry a length but no windows."""
     for batch in batches:
         for group in W.row_slices(batch, "text", SLICE_BYTES):
@@ -96,7 +100,6 @@ def _pack(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[pa
             if not len(rows):
                 continue
             repeated, first = _repeats(prints)
-            least = np.where(np.isin(least, crowded), W.mix(prints), least) if len(crowded) else least
             new = np.ones(len(rows), bool)
             new[1:] = (rows[1:] != rows[:-1]) | (least[1:] != least[:-1]) | (repeated[1:] != repeated[:-1]) | (first[1:] != first[:-1])
             begin = np.flatnonzero(new)
@@ -117,11 +120,12 @@ def _spans(bucket: pa.Table) -> pa.RecordBatch:
     bucket = bucket.combine_chunks()
     minimiser, start, length, known = (bucket.column(x).to_numpy() for x in ("minimiser", "start", "length", "known"))
     raw, at = W.binary_values(bucket.column("windows").chunk(0), np.uint8)
-    keys = np.zeros((len(raw) // 6, 8), np.uint8)
-    keys[:, :6] = raw.reshape(-1, 6)
     owner = np.repeat(np.arange(len(start)), np.diff(at) // 6)
-    keys = W.mix(keys.view("<u8").ravel() ^ (W.mix(minimiser.view(np.uint64))[owner]))
-    again = (_repeats(keys)[0] if len(keys) else np.zeros(0, bool)) | known[owner]
+    number = np.concatenate([[0], np.cumsum(minimiser[1:] != minimiser[:-1])]).astype("<u2")
+    keys = np.zeros((len(owner), 8), np.uint8)
+    keys[:, :6] = raw.reshape(-1, 6)
+    keys[:, 6:] = number[owner].view(np.uint8).reshape(-1, 2)
+    again = (_repeats(keys.view("<u8").ravel())[0] if len(keys) else np.zeros(0, bool)) | known[owner]
     place = start[owner] + np.arange(len(owner)) - (at[:-1] // 6)[owner]
     owner, place = owner[again], place[again]
     new = np.ones(len(owner), bool)
@@ -136,16 +140,34 @@ def _spans(bucket: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([ids, pa.array(first.astype(np.int32)), pa.array((final + WINDOW_WORDS).astype(np.int32))], names=["doc_id", "start", "stop"])
 
 
+def _one_of_each(bucket: pa.Table) -> pa.Table:
+    """One row for each window of a bucket of single windows, enough to tell that a later one repeats."""
+    windows = bucket.column("windows").combine_chunks().dictionary_encode()
+    _, first = np.unique(windows.indices.to_numpy(), return_index=True)
+    return bucket.take(pa.array(first))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through buckets sorted by minimiser, a run of whole buckets at a time."""
     held: list[pa.RecordBatch] = []
     rows = 0
-    for batch in batches:
+    for batch in (whole.slice(i, BATCH_ROWS) for whole in batches for i in range(0, whole.num_rows, BATCH_ROWS)):
         minimiser = batch.column("minimiser").to_numpy()
-        last = int(np.searchsorted(minimiser, minimiser[-1])) if len(minimiser) else 0
-        if rows + last >= BUCKET_ROWS and (last or minimiser[0] != held[-1].column("minimiser")[-1].as_py()):
-            yield _spans(pa.Table.from_batches([*held, batch.slice(0, last)]))
-            held, rows, batch = [], 0, batch.slice(last)
+        last = int(np.searchsorted(minimiser, minimiser[-1]))
+        if rows + last >= BUCKET_ROWS:
+            if last or minimiser[0] != held[-1].column("minimiser")[-1].as_py():
+                yield _spans(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held, rows, batch = [], 0, batch.slice(last)
+            else:
+                bucket = pa.Table.from_batches(held)
+                first = int(np.searchsorted(bucket.column("minimiser").to_numpy(), minimiser[0]))
+                if first:
+                    yield _spans(bucket.slice(0, first))
+                    bucket = bucket.slice(first)
+                if pc.max(bucket.column("length")).as_py() == 1:
+                    yield _spans(bucket)
+                    bucket = _one_of_each(bucket)
+                held, rows = bucket.combine_chunks().to_batches(), bucket.num_rows
         held.append(batch)
         rows += batch.num_rows
     if rows:
@@ -154,11 +176,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _packed(docs: DataFrame) -> DataFrame:
     """All windows with the minimiser, or for crowded ones the fingerprint, by which they meet."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = docs.select("text").mapInArrow(_minimisers, "minimiser long, runs long").groupBy("minimiser").agg(F.sum("runs").alias("runs"))
-    # at most one in BUCKET_ROWS runs has a crowded minimiser of its own, so these fit the driver
-    crowded = np.array([row.minimiser for row in runs.where(F.col("runs") > BUCKET_ROWS).collect()], np.int64).view(np.uint64)
-    return texts.mapInArrow(lambda batches: _pack(batches, crowded), _PACKED)
+    # a stored table has a known size, so Spark broadcasts it while it is small and merges it otherwise
+    crowded = stored(runs.where(F.col("runs") > BUCKET_ROWS).select("minimiser", F.lit(True).alias("crowded")), "crowded-minimisers")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = texts.mapInArrow(_pack, _PACKED).join(crowded, "minimiser", "left")
+
+    def single(i: Column) -> Column:
+        window = F.substring("windows", i * 6 + 1, 6)
+        return F.struct(F.xxhash64("minimiser", window).alias("minimiser"), (F.col("start") + i).alias("start"), F.lit(1).alias("length"), window.alias("windows"))
+
+    apart = F.col("crowded") & (F.octet_length("windows") > 0)
+    parts = F.when(apart, F.transform(F.sequence(F.lit(0), F.col("length") - 1), single)).otherwise(F.array(F.struct("minimiser", "start", "length", "windows")))
+    return rows.select("doc_id", "known", F.inline(parts))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -172,9 +202,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
+    """The documents with their spans as the last column, under a name that no other column has."""
     ship_package(docs.sparkSession)
-    spans = stored(repeated_spans(docs), "spans")
-    return docs.join(spans.select(F.col("doc_id").alias("_of"), F.col("spans").alias("_spans")), F.col("doc_id") == F.col("_of"), "left").drop("_of")
+    name = "spans" + "_" * max(map(len, docs.columns))
+    spans = stored(repeated_spans(docs), "spans").select(F.col("doc_id").alias("of" + name), F.col("spans").alias(name))
+    return docs.join(spans, F.col("doc_id") == F.col("of" + name), "left").select(*docs.columns, name)
 
 
 def _kept(count: int, spans: list[dict] | None) -> list[tuple[int, int]]:
@@ -190,7 +222,7 @@ def _kept(count: int, spans: list[dict] | None) -> list[tuple[int, int]]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without their repeated words; what stays keeps its own white space."""
     for batch in batches:
-        spans = batch.column("_spans").to_pylist()
+        spans = batch.column(-1).to_pylist()
         texts = batch.column("text").to_pylist()
         for i, found in enumerate(spans):
             if found:
@@ -198,7 +230,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = W.split_words(data, offsets)
                 begins = np.append(words.starts, len(data))
                 texts[i] = b"".join(data[begins[a] : begins[b]].tobytes() for a, b in _kept(len(words.starts), found)).decode()
-        names = [x for x in batch.schema.names if x != "_spans"]
+        names = batch.schema.names[:-1]
         yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()) if x == "text" else batch.column(x) for x in names], names=names)
 
 
@@ -209,14 +241,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     texts stay null, and a text may become empty. Rows with a null ``doc_id``
     count as other places of a passage but keep their own text.
     """
-    cut = _with_spans(docs).select(*docs.columns, "_spans").mapInArrow(_cut, docs.schema)
+    cut = _with_spans(docs).mapInArrow(_cut, docs.schema)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, digests = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("_spans"), strict=True):
+        for text, spans in zip(batch.column("text"), batch.column(-1), strict=True):
             words = (text.as_py() or "").encode().split()
             kept = [words[a:b] for a, b in _kept(len(words), spans.as_py())]
             counts.append(len(words))

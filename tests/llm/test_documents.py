@@ -76,6 +76,20 @@ def test_edges_of_a_common_passage_spread_over_buckets(spark, monkeypatch):
     assert {r.doc_id: sorted(r.spans)[0].start for r in repeated_passages.repeated_spans(docs).collect()} == {0: 0, 299: 0}
 
 
+def test_a_window_in_very_many_slices_is_counted_piece_by_piece(monkeypatch):
+    """Made-up buckets: one holds a window a thousand times and another one twice, far apart."""
+    monkeypatch.setattr(repeated_passages, "BUCKET_ROWS", 50)
+    monkeypatch.setattr(repeated_passages, "BATCH_ROWS", 20)
+    sizes, spans = [], repeated_passages._spans
+    monkeypatch.setattr(repeated_passages, "_spans", lambda bucket: (sizes.append(bucket.num_rows), spans(bucket))[1])
+    windows = [b"others", b"single", *[b"window"] * 1000, b"single", b"window"]
+    n = len(windows)
+    rows = pa.table({"minimiser": [3, *[5] * 1002, 8], "doc_id": range(n), "start": pa.array([0] * n, pa.int32()), "length": pa.array([1] * n, pa.int32()),
+                     "known": [False] * n, "windows": windows})
+    found = {i for batch in repeated_passages._count(rows.to_batches(max_chunksize=300)) for i in batch.column("doc_id").to_pylist()}
+    assert found == set(range(1, 1003)) and max(sizes) <= 90
+
+
 def test_packing_places_every_token_once(odd_docs):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(odd_docs, vocabulary).collect()
@@ -140,8 +154,10 @@ def test_source_mix_meets_capped_targets(spark, odd_docs, tmp_path):
         assert abs(sum(r.taken for r in own) - target[s]) <= 1
         assert all(r.taken <= 3 * r.size for r in own)
         assert sum(r.size > 0 and r.taken % r.size > 0 for r in own) <= 1, "one document at most is cut"
-    mixed = mixing.mix_sources(odd_docs)
-    assert mixed.columns == odd_docs.columns
+    clashing = odd_docs.withColumns({"_size": F.col("doc_id"), "target": F.lit("clash")})
+    mixed = mixing.mix_sources(clashing)
+    assert mixed.columns == clashing.columns
+    assert all((r._size, r.target) == (r.doc_id, "clash") for r in mixed.collect())
     assert sum(len(re.findall(SPACE, r.text or "")) for r in mixed.collect()) == sum(r.taken for r in rows)
 
 
