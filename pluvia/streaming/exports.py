@@ -1,9 +1,9 @@
 """Continuous load of export CSV files into typed readings, once per file.
 
 Files land under a folder partitioned by ``source_file`` and are read with a
-declared all-text schema, one file per micro-batch. Typed rows go to a
+declared all-text schema, whole files at a time. Typed rows go to a
 per-batch folder; the streaming checkpoint records which files are done, so
-a restart resumes from the last committed file. No median fill happens in
+a restart resumes after the last committed files. No median fill happens in
 the stream: filling needs the whole table.
 """
 
@@ -15,11 +15,13 @@ from pluvia.sources.exports import TYPED_READING_COLUMNS, type_exports
 from pluvia.sources.tables import RAW_READINGS
 from pluvia.streaming.sinks import run_query, write_batch
 
+#: A batch takes up to so many waiting files; its fixed costs are the same for one file.
+FILES_PER_BATCH = 1024
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"'}
 
 
 def run_export_stream(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int = 1, continuous: bool = False, interval: str = "1 minute"):
+                      files_per_trigger: int = FILES_PER_BATCH, continuous: bool = False, interval: str = "1 minute"):
     """Type the export files under ``landing_dir``: until caught up, or continuously."""
     reader = spark.readStream.schema(RAW_READINGS).option("maxFilesPerTrigger", files_per_trigger)
     for k, v in CSV_OPTIONS.items():

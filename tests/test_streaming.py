@@ -108,6 +108,17 @@ def test_export_stream_types_each_file_once(spark):
     assert cols[-1] == "source_file"
 
 
+def test_waiting_export_files_share_a_batch(spark):
+    run = _run_dir()
+    raw = spark.range(12).selectExpr("concat('City ', id) as city_name", "'2026-03-05 06:00:00' as datetime", "'25' as main_temp",
+                                     *(f"cast(null as string) as {c}" for c in RAW_READINGS.fieldNames()[3:-1]), "concat(id, '.csv') as source_file")
+    raw.repartition("source_file").write.partitionBy("source_file").options(**export_stream.CSV_OPTIONS).csv(f"{run}/landing")
+    for _ in range(2):  # the second run finds nothing new
+        export_stream.run_export_stream(spark, f"{run}/landing", f"{run}/store", f"{run}/ck")
+    assert spark_rows(export_stream.streamed_readings(spark, f"{run}/store")) == spark_rows(exports.type_exports(raw))
+    assert [x for x in os.listdir(f"{run}/store/readings") if x.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_read_batches_before_first_batch(spark):
     assert sinks.read_batches(spark, _run_dir() + "/nothing") is None
 
