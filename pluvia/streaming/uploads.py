@@ -9,14 +9,17 @@ streaming checkpoint, so a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pluvia.sources import uploads
-from pluvia.sources.tables import CSV_UPLOADS, OBSERVATIONS
+from pluvia.sources.tables import CSV_UPLOADS, OBSERVATIONS, ROW_BITS
 from pluvia.streaming.sinks import read_batches, run_query, write_batch
 
+BATCH_BITS = 24
+PARTITION_BITS = 12
+
 
 def _committed_ids(spark: SparkSession, store_dir: str, batch_id: int) -> DataFrame:
     done = read_batches(spark, f"{store_dir}/progress")
@@ -25,6 +28,18 @@ def _committed_ids(spark: SparkSession, store_dir: str, batch_id: int) -> DataFr
     return done.where(F.col("batch_id") < batch_id).select("upload_id")
 
 
+def _stream_id(batch_id: int) -> Column:
+    """Ids above 2**62 from the batch and a row's place in it, whatever the upload ids are.
+
+    They hold for 2**24 batches of up to 2**12 partitions of 2**26 rows each.
+    """
+    place = F.monotonically_increasing_id()
+    partition, row = F.shiftright(place, 33), place.bitwiseAND(F.lit((1 << 33) - 1))
+    fits = (partition < 1 << PARTITION_BITS) & (row < 1 << ROW_BITS) & F.lit(batch_id < 1 << BATCH_BITS)
+    new = F.lit((1 << 62) + ((batch_id % (1 << BATCH_BITS)) << (PARTITION_BITS + ROW_BITS))) + F.shiftleft(partition, ROW_BITS) + row
+    return F.coalesce(F.when(fits, new), F.raise_error(F.lit("too many batches, or rows in a batch, for the stream's ids")).cast("long"))
+
+
 def process_upload_batch(batch: DataFrame, batch_id: int, store_dir: str) -> None:
     """Validate one micro-batch of uploads and write its outputs exactly once."""
     spark = batch.sparkSession
@@ -33,10 +48,8 @@ def process_upload_batch(batch: DataFrame, batch_id: int, store_dir: str) -> Non
     write_batch(lines, f"{store_dir}/lines", batch_id)
     stored = spark.read.parquet(f"{store_dir}/lines/batch_id={batch_id}")
     valid = stored.where(F.col("reason").isNull())
-    # Stream ids live in their own range above 2**62: (upload_id << 24) + line,
-    # unique while a file has fewer than 2**24 lines.
     obs = valid.select(
-        (F.lit(1 << 62) + F.col("upload_id") * F.lit(1 << 24) + F.col("line")).alias("id"),
+        _stream_id(batch_id).alias("id"),
         *[c for c in OBSERVATIONS.fieldNames() if c != "id"], "upload_id", "line",
     )
     write_batch(obs, f"{store_dir}/observations", batch_id)

@@ -119,6 +119,16 @@ def test_waiting_export_files_share_a_batch(spark):
     assert [x for x in os.listdir(f"{run}/store/readings") if x.startswith("batch_id=")] == ["batch_id=0"]
 
 
+def test_large_upload_ids_get_observation_ids(spark):
+    run = _run_dir()
+    body = "city_name,datetime,main.temp\nA,2026-03-01 06:00:00,25\nB,2026-03-01 06:00:00,26\n"
+    for batch, upload in enumerate((1, 10**12, 2**63 - 1)):
+        files = spark.createDataFrame([(upload, "a.csv", dt.datetime(2026, 3, 1), body)], CSV_UPLOADS)
+        upload_stream.process_upload_batch(files, batch, f"{run}/store")
+    ids = [r.id for r in spark.read.parquet(f"{run}/store/observations").select("id").collect()]
+    assert len(set(ids)) == 6 and min(ids) >= 2**62
+
+
 def test_read_batches_before_first_batch(spark):
     assert sinks.read_batches(spark, _run_dir() + "/nothing") is None
 
