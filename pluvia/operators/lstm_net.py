@@ -9,17 +9,22 @@ Glorot-uniform, recurrent kernels orthogonal, biases zero except the forget
 gate at 1.
 
 This module holds only per-batch arithmetic; the Spark jobs in
-``pluvia.operators.lstm`` decide which rows each worker sees.
+``pluvia.operators.lstm`` decide which rows each worker sees. Results have the
+precision of the given weights and samples.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 HIDDEN = 50
 N_FEATURES = 5
 N_OUTPUTS = 2
 DROPOUT = 0.2
+#: Inference takes so many rows at once: their states fit into a CPU's cache.
+ROWS_AT_ONCE = 256
 
 PARAM_NAMES = ["W1", "U1", "b1", "W2", "U2", "b2", "Wd", "bd"]
 
@@ -71,98 +76,104 @@ def flatten(p: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def unflatten(flat: np.ndarray, **kw) -> dict[str, np.ndarray]:
+    """The weights by name, as views of the flat vector."""
     out, pos = {}, 0
-    for k in PARAM_NAMES:
-        shape = param_shapes(**kw)[k]
-        size = int(np.prod(shape))
-        out[k] = np.asarray(flat[pos:pos + size], dtype=np.float64).reshape(shape)
+    for k, shape in param_shapes(**kw).items():
+        size = math.prod(shape)
+        out[k] = flat[pos:pos + size].reshape(shape)
         pos += size
     return out
 
 
-def _sigmoid(a: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + np.tanh(0.5 * a))
-
-
 def _lstm_forward(x: np.ndarray, W: np.ndarray, U: np.ndarray, b: np.ndarray):
-    n, steps, n_in = x.shape
+    """Hidden states of every step; ``x`` and the result have the steps first, so each step is one block."""
+    steps, n, n_in = x.shape
     hidden = U.shape[0]
     # input projections of every step in one product; only h @ U is sequential
-    xw = (x.reshape(n * steps, n_in) @ W + b).reshape(n, steps, -1)
-    h = np.zeros((n, hidden))
-    c = np.zeros((n, hidden))
-    hs = np.empty((n, steps, hidden))
-    hprev = np.empty((n, steps, hidden))
-    cache = []
+    a = (x.reshape(steps * n, n_in) @ W + b).reshape(steps, n, 4 * hidden)
+    s = np.empty_like(a)
+    cs = np.empty((steps, n, hidden), a.dtype)
+    hs = np.empty_like(cs)
     for t in range(steps):
-        hprev[:, t] = h
-        a = xw[:, t] + h @ U
-        i = _sigmoid(a[:, :hidden])
-        f = _sigmoid(a[:, hidden:2 * hidden])
-        z = a[:, 2 * hidden:3 * hidden]
-        g = np.maximum(z, 0.0)
-        o = _sigmoid(a[:, 3 * hidden:])
-        c_new = f * c + i * g
-        r = np.maximum(c_new, 0.0)
-        cache.append((c, i, f, z, g, o, c_new, r))
-        h, c = o * r, c_new
-        hs[:, t] = h
-    return hs, (x, hprev, cache)
-
-
-def _lstm_backward(dhs: np.ndarray, saved, W: np.ndarray, U: np.ndarray):
-    x, hprev, cache = saved
-    n, steps, hidden = dhs.shape
-    da_all = np.empty((n, steps, 4 * hidden))
-    dh_next = np.zeros((n, hidden))
-    dc_next = np.zeros((n, hidden))
+        if t:
+            a[t] += hs[t - 1] @ U
+        # sigmoid of all four blocks at once; that of the candidate block is not used
+        np.tanh(0.5 * a[t], out=s[t])
+        s[t] += 1.0
+        s[t] *= 0.5
+        np.multiply(s[t, :, :hidden], np.maximum(a[t, :, 2 * hidden:3 * hidden], 0.0), out=cs[t])
+        if t:
+            cs[t] += s[t, :, hidden:2 * hidden] * cs[t - 1]
+        np.multiply(s[t, :, 3 * hidden:], np.maximum(cs[t], 0.0), out=hs[t])
+    return hs, (x, a, s, cs, hs)
+
+
+def _lstm_backward(dhs: np.ndarray, saved, U: np.ndarray):
+    """Gradients of the gate inputs of every step, and of the three kernels."""
+    x, a, s, cs, hs = saved
+    steps, n, hidden = dhs.shape
+    z = a[:, :, 2 * hidden:3 * hidden]
+    g, r = np.maximum(z, 0.0), np.maximum(cs, 0.0)
+    slope = s * (1.0 - s)
+    np.multiply(s[:, :, :hidden], z > 0, out=slope[:, :, 2 * hidden:3 * hidden])
+    through = s[:, :, 3 * hidden:] * (cs > 0)
+    da = np.empty_like(a)
+    dh, dc = dhs[-1], 0.0
     for t in reversed(range(steps)):
-        c_prev, i, f, z, g, o, c_new, r = cache[t]
-        dh = dhs[:, t] + dh_next
-        dc = dc_next + dh * o * (c_new > 0)
-        da = da_all[:, t]
-        da[:, :hidden] = dc * g * i * (1 - i)
-        da[:, hidden:2 * hidden] = dc * c_prev * f * (1 - f)
-        da[:, 2 * hidden:3 * hidden] = dc * i * (z > 0)
-        da[:, 3 * hidden:] = dh * r * o * (1 - o)
-        dc_next = dc * f
-        dh_next = da @ U.T
-    flat_da = da_all.reshape(n * steps, 4 * hidden)
-    dW = x.reshape(n * steps, -1).T @ flat_da
-    dU = hprev.reshape(n * steps, hidden).T @ flat_da
-    db = flat_da.sum(axis=0)
-    dx = (flat_da @ W.T).reshape(n, steps, -1)
-    return dx, dW, dU, db
+        dc = dc + dh * through[t]
+        np.multiply(dc, g[t], out=da[t, :, :hidden])
+        da[t, :, hidden:2 * hidden] = dc * cs[t - 1] if t else 0.0
+        da[t, :, 2 * hidden:3 * hidden] = dc
+        np.multiply(dh, r[t], out=da[t, :, 3 * hidden:])
+        da[t] *= slope[t]
+        if t:
+            dc = dc * s[t, :, hidden:2 * hidden]
+            dh = dhs[t - 1] + da[t] @ U.T
+    flat_da = da.reshape(steps * n, 4 * hidden)
+    dW = x.reshape(steps * n, -1).T @ flat_da
+    dU = hs[:-1].reshape(-1, hidden).T @ flat_da[n:]
+    return da, dW, dU, flat_da.sum(axis=0)
+
+
+def _steps_first(x: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(x.transpose(1, 0, 2))
 
 
 def predict(p: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     """Inference (no dropout): x of shape (n, steps, features) to (n, outputs)."""
-    h1, _ = _lstm_forward(x, p["W1"], p["U1"], p["b1"])
-    h2, _ = _lstm_forward(h1, p["W2"], p["U2"], p["b2"])
-    return h2[:, -1] @ p["Wd"] + p["bd"]
+    out = np.empty((len(x), len(p["bd"])), np.result_type(x, p["Wd"]))
+    for start in range(0, len(x), ROWS_AT_ONCE):
+        h1, _ = _lstm_forward(_steps_first(x[start:start + ROWS_AT_ONCE]), p["W1"], p["U1"], p["b1"])
+        h2, _ = _lstm_forward(h1, p["W2"], p["U2"], p["b2"])
+        out[start:start + ROWS_AT_ONCE] = h2[-1] @ p["Wd"] + p["bd"]
+    return out
+
+
+def _dropped(shape: tuple, rng: np.random.Generator | None, dropout: float, dtype) -> np.ndarray:
+    """Factors of a dropout layer; ones without one."""
+    if rng is None or dropout <= 0:
+        return np.ones(shape, dtype)
+    keep = 1.0 - dropout
+    return (rng.random(shape) < keep) * np.dtype(dtype).type(1.0 / keep)
 
 
 def loss_and_grads(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray,
                    rng: np.random.Generator | None = None, dropout: float = DROPOUT):
     """Mean squared error of a batch and its gradients; dropout applies when ``rng`` is given."""
-    n, steps, _ = x.shape
-    keep = 1.0 - dropout
-    h1, cache1 = _lstm_forward(x, p["W1"], p["U1"], p["b1"])
-    m1 = (rng.random(h1.shape) < keep) / keep if rng is not None and dropout > 0 else np.ones_like(h1)
-    h1d = h1 * m1
-    h2s, cache2 = _lstm_forward(h1d, p["W2"], p["U2"], p["b2"])
-    h2 = h2s[:, -1]
-    m2 = (rng.random(h2.shape) < keep) / keep if rng is not None and dropout > 0 else np.ones_like(h2)
-    h2d = h2 * m2
-    yhat = h2d @ p["Wd"] + p["bd"]
-    diff = yhat - y
+    h1, cache1 = _lstm_forward(_steps_first(x), p["W1"], p["U1"], p["b1"])
+    m1 = _steps_first(_dropped((h1.shape[1], h1.shape[0], h1.shape[2]), rng, dropout, h1.dtype))
+    h2s, cache2 = _lstm_forward(h1 * m1, p["W2"], p["U2"], p["b2"])
+    m2 = _dropped(h2s[-1].shape, rng, dropout, h2s.dtype)
+    h2d = h2s[-1] * m2
+    diff = h2d @ p["Wd"] + p["bd"] - y
     loss = float(np.mean(diff ** 2))
-    dy = 2.0 * diff / diff.size
+    dy = diff * (2.0 / diff.size)
     grads = {"Wd": h2d.T @ dy, "bd": dy.sum(axis=0)}
     dh2s = np.zeros_like(h2s)
-    dh2s[:, -1] = (dy @ p["Wd"].T) * m2
-    dh1d, grads["W2"], grads["U2"], grads["b2"] = _lstm_backward(dh2s, cache2, p["W2"], p["U2"])
-    _, grads["W1"], grads["U1"], grads["b1"] = _lstm_backward(dh1d * m1, cache1, p["W1"], p["U1"])
+    dh2s[-1] = (dy @ p["Wd"].T) * m2
+    da2, grads["W2"], grads["U2"], grads["b2"] = _lstm_backward(dh2s, cache2, p["U2"])
+    dh1s = (da2.reshape(-1, da2.shape[-1]) @ p["W2"].T).reshape(h1.shape) * m1
+    _, grads["W1"], grads["U1"], grads["b1"] = _lstm_backward(dh1s, cache1, p["U1"])
     return loss, grads
 
 
@@ -180,7 +191,7 @@ class Adam:
                 grad = grad * (self.clip_norm / norm)
         m = self.beta1 * m + (1 - self.beta1) * grad
         v = self.beta2 * v + (1 - self.beta2) * grad * grad
-        lr_t = self.lr * np.sqrt(1 - self.beta2 ** t) / (1 - self.beta1 ** t)
+        lr_t = self.lr * math.sqrt(1 - self.beta2 ** t) / (1 - self.beta1 ** t)
         return flat - lr_t * m / (np.sqrt(v) + self.eps), m, v
 
 

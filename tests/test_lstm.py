@@ -93,3 +93,13 @@ def test_many_shards_are_summed_on_the_executors(spark, monkeypatch):
     assert in_tree.history["valLoss"] == sorted(in_tree.history["valLoss"], reverse=True)
     monkeypatch.setattr(lstm, "SUMMED_AT_ONCE", 100)
     assert np.allclose(in_tree.params, lstm.train_model(samples, max_epochs=3, seed=4, shards=70).params)
+
+
+def test_single_precision_weights_stay_single():
+    rng = np.random.default_rng(0)
+    flat = lstm_net.flatten(lstm_net.init_params(0)).astype(np.float32)
+    x, y = rng.random((40, 5, 5), np.float32), rng.random((40, 2), np.float32)
+    out = lstm_net.train_epoch(flat, np.zeros_like(flat), np.zeros_like(flat), 0, x, y, seed=1)
+    assert [a.dtype for a in out[:3]] == [np.float32] * 3
+    assert np.allclose(lstm_net.predict(lstm_net.unflatten(flat), x),
+                       lstm_net.predict(lstm_net.unflatten(flat.astype(float)), x.astype(float)), atol=1e-5)
