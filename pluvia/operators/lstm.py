@@ -1,11 +1,12 @@
 """Distributed training and scoring of the shared LSTM forecaster.
 
 Training is data-parallel federated averaging (McMahan et al., 2017): samples
-are hashed into a fixed number of shards sized to fit one worker, partitioned
-by shard and checkpointed once. Each epoch is one narrow Spark job (no
-shuffle): every shard runs a shuffled mini-batch pass from the broadcast
-weights and Adam state, and the driver averages the returned weights and
-moments by sample count. With one shard this is plain Adam.
+are hashed into shards, partitioned by shard and checkpointed once. Each epoch
+reads them in place: every shard runs a shuffled mini-batch pass from the
+broadcast weights and Adam state, and the returned weights and moments are
+added up on the executors, weighted by sample count, so that the driver gets
+one row. With one shard this is plain Adam. Of large tables both the number of
+shards and their size grow: averaging after few steps would take more epochs.
 The same job measures train and validation MSE of the epoch's starting
 weights, so each epoch costs one pass. Early stopping keeps the best weights.
 
@@ -35,7 +36,9 @@ MAX_EPOCHS = 50
 PATIENCE = 5
 BATCH_SIZE = 32
 SAMPLES_PER_SHARD = 2048
-#: So many rows of weights at most reach the driver; more are summed on the executors first.
+#: Up to so many shards have that size; beyond, their size grows as fast as their number.
+SMALL_SHARDS = 16
+#: One task adds up the weights of so many shards.
 SUMMED_AT_ONCE = 16
 # Forecast bounds of the model: temperature in [0, 50] °C, rain at least 0.
 TEMP_RANGE = (0.0, 50.0)
@@ -83,21 +86,25 @@ def _matrix(values: pd.Series, width: int) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values]).reshape(len(values), width)
 
 
+def shard_count(samples: int) -> int:
+    """Shards for so many samples; it depends on nothing else, so the same data trains the same model on any cluster."""
+    small = samples / SAMPLES_PER_SHARD
+    return max(1, math.ceil(min(small, math.sqrt(SMALL_SHARDS * small))))
+
+
 def prepare_samples(split_samples: DataFrame, shards: int | None = None) -> tuple[DataFrame, int]:
-    """Flatten windows, drop samples with gaps and assign shards by a hash of the key."""
+    """One partition per shard, in key order, of the samples without gaps; shards follow from a hash of the key."""
     clean = split_samples.where(
         F.forall(F.flatten("x"), lambda v: v.isNotNull() & ~F.isnan(v))
         & F.forall("y", lambda v: v.isNotNull() & ~F.isnan(v))
     )
     if shards is None:
-        n = clean.count()
-        shards = max(1, math.ceil(n / SAMPLES_PER_SHARD))
+        shards = shard_count(clean.count())
     key_hash = F.xxhash64(CITY, "target_date")
-    prepared = clean.select(
-        CITY, "target_date", "split",
-        F.pmod(key_hash, F.lit(shards)).cast("int").alias("shard"),
-        F.flatten("x").alias("xf"), F.col("y"),
-    )
+    placed = clean.withColumn("shard", F.pmod(key_hash, F.lit(shards)).cast("int"))
+    prepared = placed.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", CITY, "target_date").select(
+        "shard", (F.col("split") == "train").alias("is_train"),
+        F.flatten("x").cast("array<float>").alias("xf"), F.col("y").cast("array<float>").alias("y"))
     return prepared, shards
 
 
@@ -108,11 +115,10 @@ def _epoch_function(bc_state, epoch: int, seed: int, steps_shape: tuple, train:
     def one_shard(pdf: pd.DataFrame, state: dict) -> dict:
         flat, m, v, t0 = state["params"], state["m"], state["v"], state["t"]
         shard = int(pdf["shard"].iloc[0])
-        pdf = pdf.sort_values([CITY, "target_date"], kind="mergesort")
-        is_train = (pdf["split"] == "train").to_numpy()
-        x = _matrix(pdf["xf"], seq * nfeat).reshape(-1, seq, nfeat)
-        y = _matrix(pdf["y"], 2)
-        err = (net.predict(net.unflatten(flat), x) - y) ** 2
+        is_train = pdf["is_train"].to_numpy(dtype=bool)
+        x = np.concatenate(pdf["xf"].to_list()).reshape(-1, seq, nfeat)
+        y = np.concatenate(pdf["y"].to_list()).reshape(-1, 2)
+        err = (net.predict(net.unflatten(flat), x) - y).astype(np.float64) ** 2
         steps = 0
         if train and is_train.any():
             flat, m, v, steps = net.train_epoch(flat, m, v, t0, x[is_train], y[is_train],
@@ -120,7 +126,7 @@ def _epoch_function(bc_state, epoch: int, seed: int, steps_shape: tuple, train:
                                                 batch_size=BATCH_SIZE)
         return {"shard": shard, "n_train": int(is_train.sum()), "n_val": int((~is_train).sum()),
                 "sse_train": float(err[is_train].sum()), "sse_val": float(err[~is_train].sum()),
-                "steps": steps * int(is_train.sum()), **{k: is_train.sum() * a for k, a in (("params", flat), ("m", m), ("v", v))}}
+                "steps": steps * int(is_train.sum()), **{k: is_train.sum() * a.astype(np.float64) for k, a in (("params", flat), ("m", m), ("v", v))}}
 
     def run(batches):
         frames = [b for b in batches if len(b)]
@@ -143,12 +149,12 @@ def _sum_rows(batches):
 
 
 def summed_on_executors(rows: DataFrame, count: int) -> DataFrame:
-    """Add up the rows of shards 0 to ``count`` - 1 in a tree of tasks until a few are left.
+    """Add up the rows of shards 0 to ``count`` - 1 in a tree of tasks until one is left.
 
     Neighbouring shards meet in one task, so rounding doesn't depend on which
     task ends first.
     """
-    while count > SUMMED_AT_ONCE:
+    while count > 1:
         count = math.ceil(count / SUMMED_AT_ONCE)
         rows = rows.repartitionById(count, F.floor(F.col("shard") / SUMMED_AT_ONCE).cast("int")).mapInPandas(_sum_rows, rows.schema)
     return rows
@@ -166,9 +172,10 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
     prepared, shards = prepare_samples(samples, shards)
     # Every epoch rereads the samples: cut the lineage into the shared
     # checkpoint folder so a lost executor rereads them instead of recomputing.
-    prepared = prepared.repartitionById(shards, F.col("shard")).checkpoint(eager=True).cache()
+    prepared = prepared.checkpoint(eager=True).cache()
     try:
-        flat = net.flatten(net.init_params(seed))
+        # single precision, as is usual for networks; sums over shards are double
+        flat = net.flatten(net.init_params(seed)).astype(np.float32)
         m = np.zeros_like(flat)
         v = np.zeros_like(flat)
         t = 0
@@ -205,11 +212,11 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
             if stopped or not train:
                 break
             # shards count by their training samples
-            flat, m, v = (sum(np.asarray(r[name]) for r in rows) / n_train for name in ("params", "m", "v"))
+            flat, m, v = ((sum(np.asarray(r[name]) for r in rows) / n_train).astype(np.float32) for name in ("params", "m", "v"))
             t += round(sum(r["steps"] for r in rows) / n_train)
         if not best[1]:
             raise ValueError("training gave no finite loss")
-        return TrainedModel(params=best[2], history=history, best_epoch=best[1], n_train=n_train, n_val=n_val)
+        return TrainedModel(params=best[2].astype(np.float64), history=history, best_epoch=best[1], n_train=n_train, n_val=n_val)
     finally:
         prepared.unpersist()
 

@@ -95,6 +95,17 @@ def test_many_shards_are_summed_on_the_executors(spark, monkeypatch):
     assert np.allclose(in_tree.params, lstm.train_model(samples, max_epochs=3, seed=4, shards=70).params)
 
 
+def test_shards_of_large_tables_grow_in_number_and_size():
+    assert [lstm.shard_count(n) for n in (0, 2048, 2049, 12_000, 16 * 2048)] == [1, 1, 2, 6, 16]
+    assert lstm.shard_count(100 * 16 * 2048) == 160
+
+
+def test_the_driver_gets_one_row_of_weights(spark):
+    rows = spark.range(40).selectExpr("cast(id as int) as shard", "id as n_train", "array(cast(id as double), 1D) as params")
+    summed = lstm.summed_on_executors(rows, 40).collect()
+    assert [(r.n_train, list(r.params)) for r in summed] == [(780, [780.0, 40.0])]
+
+
 def test_single_precision_weights_stay_single():
     rng = np.random.default_rng(0)
     flat = lstm_net.flatten(lstm_net.init_params(0)).astype(np.float32)
