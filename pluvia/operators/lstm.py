@@ -7,6 +7,7 @@ broadcast weights and Adam state, and the returned weights and moments are
 added up on the executors, weighted by sample count, so that the driver gets
 one row. With one shard this is plain Adam. Of large tables both the number of
 shards and their size grow: averaging after few steps would take more epochs.
+Every epoch reads a shard's samples as a few blocks of bytes, not row by row.
 The same job measures train and validation MSE of the epoch's starting
 weights, so each epoch costs one pass. Early stopping keeps the best weights.
 
@@ -22,6 +23,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,8 @@ SUMMED_AT_ONCE = 16
 TEMP_RANGE = (0.0, 50.0)
 RAIN_MIN = 0.0
 
+_BLOCKS = "shard int, is_train binary, x binary, y binary"
+
 _SHARD_RESULT = T.StructType([
     T.StructField("shard", T.IntegerType()),
     T.StructField("n_train", T.LongType()),
@@ -108,6 +112,17 @@ def prepare_samples(split_samples: DataFrame, shards: int | None = None) -> tupl
     return prepared, shards
 
 
+def _blocks(batches):
+    """Pack the samples of every batch into one row per shard, in their order."""
+    for batch in (b for b in batches if b.num_rows):
+        shards, is_train = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("shard", "is_train"))
+        x, y = (batch.column(c).flatten().to_numpy().reshape(len(shards), -1) for c in ("xf", "y"))
+        found = [(int(s), shards == s) for s in np.unique(shards)]
+        yield pa.RecordBatch.from_pydict({"shard": pa.array([s for s, _ in found], pa.int32())} | {
+            name: pa.array([values[here].tobytes() for _, here in found], pa.binary())
+            for name, values in (("is_train", is_train), ("x", x), ("y", y))})
+
+
 def _epoch_function(bc_state, epoch: int, seed: int, steps_shape: tuple, train: bool):
     """Per-partition epoch: every shard found in the partition trains from the broadcast state."""
     seq, nfeat = steps_shape
@@ -115,9 +130,9 @@ def _epoch_function(bc_state, epoch: int, seed: int, steps_shape: tuple, train:
     def one_shard(pdf: pd.DataFrame, state: dict) -> dict:
         flat, m, v, t0 = state["params"], state["m"], state["v"], state["t"]
         shard = int(pdf["shard"].iloc[0])
-        is_train = pdf["is_train"].to_numpy(dtype=bool)
-        x = np.concatenate(pdf["xf"].to_list()).reshape(-1, seq, nfeat)
-        y = np.concatenate(pdf["y"].to_list()).reshape(-1, 2)
+        is_train = np.frombuffer(b"".join(pdf["is_train"]), bool)
+        x = np.frombuffer(b"".join(pdf["x"]), np.float32).reshape(-1, seq, nfeat)
+        y = np.frombuffer(b"".join(pdf["y"]), np.float32).reshape(-1, 2)
         err = (net.predict(net.unflatten(flat), x) - y).astype(np.float64) ** 2
         steps = 0
         if train and is_train.any():
@@ -172,7 +187,7 @@ def train_model(samples: DataFrame, max_epochs: int = MAX_EPOCHS, patience: int
     prepared, shards = prepare_samples(samples, shards)
     # Every epoch rereads the samples: cut the lineage into the shared
     # checkpoint folder so a lost executor rereads them instead of recomputing.
-    prepared = prepared.checkpoint(eager=True).cache()
+    prepared = prepared.mapInArrow(_blocks, _BLOCKS).checkpoint(eager=True).cache()
     try:
         # single precision, as is usual for networks; sums over shards are double
         flat = net.flatten(net.init_params(seed)).astype(np.float32)

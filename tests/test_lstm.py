@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from pluvia.operators import features, lstm, lstm_net
 
@@ -95,6 +96,19 @@ def test_many_shards_are_summed_on_the_executors(spark, monkeypatch):
     assert np.allclose(in_tree.params, lstm.train_model(samples, max_epochs=3, seed=4, shards=70).params)
 
 
+def test_samples_are_stored_as_blocks_in_their_order():
+    xf = np.arange(100, dtype=np.float32).reshape(4, 25)
+    batch = pa.RecordBatch.from_pydict({
+        "shard": pa.array([3, 7, 3, 3], pa.int32()), "is_train": [True, False, False, True],
+        "xf": pa.array(xf.tolist(), pa.list_(pa.float32())), "y": pa.array(xf[:, :2].tolist(), pa.list_(pa.float32()))})
+    (block,) = lstm._blocks([batch.slice(0, 0), batch.slice(1)])
+    rows = {r["shard"]: r for r in block.to_pylist()}
+    assert rows.keys() == {3, 7}
+    assert np.frombuffer(rows[3]["is_train"], bool).tolist() == [False, True]
+    assert np.array_equal(np.frombuffer(rows[3]["x"], np.float32).reshape(-1, 25), xf[2:])
+    assert np.array_equal(np.frombuffer(rows[7]["y"], np.float32), xf[1, :2])
+
+
 def test_shards_of_large_tables_grow_in_number_and_size():
     assert [lstm.shard_count(n) for n in (0, 2048, 2049, 12_000, 16 * 2048)] == [1, 1, 2, 6, 16]
     assert lstm.shard_count(100 * 16 * 2048) == 160
