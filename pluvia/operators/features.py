@@ -84,6 +84,11 @@ def training_sequences(scaled: DataFrame, features: list[str] | None = None,
     return windows.where(F.size("x") == seq_length)
 
 
+def cities_with_samples(daily: DataFrame, seq_length: int = SEQ_LENGTH) -> DataFrame:
+    """The cities that ``training_sequences`` gives samples of, told by their number of daily rows."""
+    return daily.groupBy(CITY).agg(F.count(F.lit(1)).alias("_days")).where(F.col("_days") > seq_length).select(CITY)
+
+
 def scoring_windows(scaled: DataFrame, features: list[str] | None = None, seq_length: int = SEQ_LENGTH) -> DataFrame:
     """Every window of ``seq_length`` consecutive daily rows, with the day after its last row as ``date``."""
     features = features or FEATURES

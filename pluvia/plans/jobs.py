@@ -534,7 +534,7 @@ def _fit(tables: Tables, daily: DataFrame, data_points: int, model_id: str) -> l
     lstm.save_model(tables, model, bounds, created)
     tables.append("model_runs", model_run_row(
         tables, model_id=model_id, created_at=created,
-        cities=samples.select("city_name").distinct().count(), data_points=data_points,
+        cities=features.cities_with_samples(daily).count(), data_points=data_points,
         loss=model.loss, val_loss=model.val_loss, history=model.history))
     return lstm.saved_model(tables)
 

@@ -128,3 +128,11 @@ def test_single_precision_weights_stay_single():
     assert [a.dtype for a in out[:3]] == [np.float32] * 3
     assert np.allclose(lstm_net.predict(lstm_net.unflatten(flat), x),
                        lstm_net.predict(lstm_net.unflatten(flat.astype(float)), x.astype(float)), atol=1e-5)
+
+
+def test_cities_with_samples_are_those_of_the_training_windows(spark):
+    start = dt.date(2026, 3, 1)
+    rows = [(city, start + dt.timedelta(days=d), 1.0) for city, days in (("A", 4), ("B", 5), ("C", 6), ("D", 9)) for d in range(days)]
+    daily = spark.createDataFrame(rows, "city_name string, date date, temperature double")
+    sampled = features.training_sequences(daily, ["temperature"], ["temperature"]).select("city_name").distinct()
+    assert {r[0] for r in features.cities_with_samples(daily).collect()} == {r[0] for r in sampled.collect()} == {"C", "D"}
