@@ -539,20 +539,25 @@ def _fit(tables: Tables, daily: DataFrame, data_points: int, model_id: str) -> l
     return lstm.saved_model(tables)
 
 
-def _train(tables: Tables, obs: DataFrame, model_id: str = "lstm-shared") -> lstm.SavedModel:
+def _train(tables: Tables, obs: DataFrame, model_id: str = "lstm-shared") -> tuple[lstm.SavedModel, DataFrame]:
+    """A model of the observations, and their daily rows as stored for it."""
     daily = tables.write_result("daily", series.daily_rollup(cleaning.preprocess_observations(obs)))
-    return _fit(tables, daily, obs.count(), model_id)
-
-
-def _model(tables: Tables) -> lstm.SavedModel:
-    """The newest saved model; only if none is saved, one is trained on the stored observations first."""
-    return lstm.saved_model(tables) or _train(tables, tables.read("observations"))
+    return _fit(tables, daily, obs.count(), model_id), daily
 
 
 def _stored_daily(tables: Tables) -> DataFrame:
     return series.daily_rollup(cleaning.preprocess_observations(tables.read("observations")))
 
 
+def _model_and_daily(tables: Tables) -> tuple[lstm.SavedModel, DataFrame]:
+    """The newest saved model and the daily rows of the stored observations.
+
+    Only if no model is saved, one is trained on these rows first; they are then not rolled up again.
+    """
+    model = lstm.saved_model(tables)
+    return (model, _stored_daily(tables)) if model else _train(tables, tables.read("observations"))
+
+
 def train_forecast_model(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
     """Train the shared LSTM with early stopping and save it; return its per-epoch losses."""
     tables = _tables(spark, base_dir, "train", store_dir)
@@ -567,8 +572,8 @@ def lstm_predict(spark: SparkSession, base_dir: str, store_dir: str | None = Non
     Uses the model saved in ``store_dir``; one is trained only if none is saved.
     """
     tables = _tables(spark, base_dir, "predict", store_dir)
-    model = _model(tables)
-    windows = features.scoring_windows(features.minmax_scale(_stored_daily(tables), model.bounds))
+    model, daily = _model_and_daily(tables)
+    windows = features.scoring_windows(features.minmax_scale(daily, model.bounds))
     return lstm.predict_windows(windows, model.params, model.bounds)
 
 
@@ -585,8 +590,8 @@ def lstm_forecast_run(spark: SparkSession, base_dir: str, last_date: str = SEED_
     The model saved in ``store_dir`` is used; one is trained only if none is saved.
     """
     tables = _tables(spark, base_dir, "lstm-forecast", store_dir)
-    model = _model(tables)
-    return _forecast_with(tables, model, series.forecast_seeds(_stored_daily(tables), last_date), start, days)
+    model, daily = _model_and_daily(tables)
+    return _forecast_with(tables, model, series.forecast_seeds(daily, last_date), start, days)
 
 
 def reforecast_after_upload(spark: SparkSession, base_dir: str, last_date: str = SEED_END,
@@ -598,7 +603,7 @@ def reforecast_after_upload(spark: SparkSession, base_dir: str, last_date: str =
     days give no rows.
     """
     tables = _tables(spark, base_dir, "reforecast", store_dir)
-    model = _model(tables)
+    model = lstm.saved_model(tables) or _train(tables, tables.read("observations"))[0]
     readings = append_observations(tables, uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill"))
     touched = readings.select("city_name").distinct()
     seeds = series.forecast_seeds(_stored_daily(tables), last_date).join(touched, "city_name", "left_semi")

@@ -58,3 +58,15 @@ def test_the_batch_run_leaves_all_its_results(spark, store):
     assert read("daily_surfaces").select("surface").distinct().count() == 5
     assert {r[0] for r in read("report_spans").where("forecast_rows = 30").select("city_name").collect()} == cities
     assert sum(f.endswith(".csv") for _, _, files in os.walk(f"{store}/reports") for f in files) == len(cities)
+
+
+def test_daily_rows_stored_for_training_are_not_rolled_up_again(spark, store, monkeypatch):
+    rolled_up = []
+    roll_up = jobs.series.daily_rollup
+    monkeypatch.setattr(jobs.series, "daily_rollup", lambda obs: rolled_up.append(1) or roll_up(obs))
+    trained = jobs.lstm_predict(spark, data_dir("sf0.001"), store_dir=store)
+    assert len(rolled_up) == 1
+    again = jobs.lstm_predict(spark, data_dir("sf0.001"), store_dir=store)
+    assert len(rolled_up) == 2, "with a saved model the stored observations are rolled up"
+    keys = lambda rows: sorted((r.city_name, r.date) for r in rows.collect())
+    assert keys(trained) == keys(again) != []
