@@ -24,7 +24,7 @@ N_FEATURES = 5
 N_OUTPUTS = 2
 DROPOUT = 0.2
 #: Inference takes so many rows at once: their states fit into a CPU's cache.
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 128
 
 PARAM_NAMES = ["W1", "U1", "b1", "W2", "U2", "b2", "Wd", "bd"]
 
@@ -85,67 +85,90 @@ def unflatten(flat: np.ndarray, **kw) -> dict[str, np.ndarray]:
     return out
 
 
-def _lstm_forward(x: np.ndarray, W: np.ndarray, U: np.ndarray, b: np.ndarray):
-    """Hidden states of every step; ``x`` and the result have the steps first, so each step is one block."""
-    steps, n, n_in = x.shape
-    hidden = U.shape[0]
-    # input projections of every step in one product; only h @ U is sequential
-    a = (x.reshape(steps * n, n_in) @ W + b).reshape(steps, n, 4 * hidden)
-    s = np.empty_like(a)
-    cs = np.empty((steps, n, hidden), a.dtype)
-    hs = np.empty_like(cs)
+def _kernel(p: dict[str, np.ndarray], layer: str) -> np.ndarray:
+    """All weights of a layer, one row for each input, each hidden unit and the bias."""
+    return np.concatenate([p["W" + layer], p["U" + layer], p["b" + layer][None]])
+
+
+def _lstm_forward(x: np.ndarray, kernel: np.ndarray):
+    """Hidden states of every step, and what the backward pass needs.
+
+    ``x`` and the result have the steps first and the samples last, so every
+    gate of a step is one block of memory. The inputs of a step are the rows of
+    ``x``, the hidden states before it and a one for the bias: one product
+    with the kernel serves all three.
+    """
+    steps, n_in, n = x.shape
+    hidden = kernel.shape[1] // 4
+    inputs = np.empty((steps + 1, len(kernel), n), np.result_type(x, kernel))
+    inputs[:-1, :n_in] = x
+    inputs[0, n_in:-1] = 0.0
+    inputs[:, -1] = 1.0
+    hs = inputs[1:, n_in:-1]
+    s = np.empty((steps, 4 * hidden, n), inputs.dtype)
+    g, cs, r = np.empty((3, steps, hidden, n), inputs.dtype)
+    kept = np.empty((hidden, n), inputs.dtype)
     for t in range(steps):
-        if t:
-            a[t] += hs[t - 1] @ U
+        gates = np.matmul(kernel.T, inputs[t], out=s[t])
+        np.maximum(gates[2 * hidden:3 * hidden], 0.0, out=g[t])
         # sigmoid of all four blocks at once; that of the candidate block is not used
-        np.tanh(0.5 * a[t], out=s[t])
-        s[t] += 1.0
-        s[t] *= 0.5
-        np.multiply(s[t, :, :hidden], np.maximum(a[t, :, 2 * hidden:3 * hidden], 0.0), out=cs[t])
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates += 1.0
+        gates *= 0.5
+        np.multiply(gates[:hidden], g[t], out=cs[t])
         if t:
-            cs[t] += s[t, :, hidden:2 * hidden] * cs[t - 1]
-        np.multiply(s[t, :, 3 * hidden:], np.maximum(cs[t], 0.0), out=hs[t])
-    return hs, (x, a, s, cs, hs)
-
-
-def _lstm_backward(dhs: np.ndarray, saved, U: np.ndarray):
-    """Gradients of the gate inputs of every step, and of the three kernels."""
-    x, a, s, cs, hs = saved
-    steps, n, hidden = dhs.shape
-    z = a[:, :, 2 * hidden:3 * hidden]
-    g, r = np.maximum(z, 0.0), np.maximum(cs, 0.0)
-    slope = s * (1.0 - s)
-    np.multiply(s[:, :, :hidden], z > 0, out=slope[:, :, 2 * hidden:3 * hidden])
-    through = s[:, :, 3 * hidden:] * (cs > 0)
-    da = np.empty_like(a)
+            cs[t] += np.multiply(gates[hidden:2 * hidden], cs[t - 1], out=kept)
+        np.maximum(cs[t], 0.0, out=r[t])
+        np.multiply(gates[3 * hidden:], r[t], out=hs[t])
+    return hs, (inputs[:-1], s, g, cs, r)
+
+
+def _lstm_backward(dhs: np.ndarray, saved, kernel: np.ndarray, inputs_too: bool = True):
+    """Gradients of the kernel and, if wanted, of the layer's inputs."""
+    inputs, s, g, cs, r = saved
+    steps, hidden, n = dhs.shape
+    n_in = len(kernel) - hidden - 1
+    first = 0 if inputs_too else n_in
+    # what each gate's input adds per unit of the cell's (i, f, c) or the hidden state's (o) gradient
+    da = 1.0 - s
+    da *= s
+    da[:, :hidden] *= g
+    da[1:, hidden:2 * hidden] *= cs[:-1]
+    da[0, hidden:2 * hidden] = 0.0
+    np.multiply(s[:, :hidden], g > 0, out=da[:, 2 * hidden:3 * hidden])
+    da[:, 3 * hidden:] *= r
+    through = s[:, 3 * hidden:] * (r > 0)
+    by_gate = da.reshape(steps, 4, hidden, n)
+    dx = np.empty((steps, n_in, n), da.dtype) if inputs_too else None
     dh, dc = dhs[-1], 0.0
     for t in reversed(range(steps)):
         dc = dc + dh * through[t]
-        np.multiply(dc, g[t], out=da[t, :, :hidden])
-        da[t, :, hidden:2 * hidden] = dc * cs[t - 1] if t else 0.0
-        da[t, :, 2 * hidden:3 * hidden] = dc
-        np.multiply(dh, r[t], out=da[t, :, 3 * hidden:])
-        da[t] *= slope[t]
+        by_gate[t, :3] *= dc
+        by_gate[t, 3] *= dh
+        if t or inputs_too:
+            back = kernel[first:-1] @ da[t]
+        if inputs_too:
+            dx[t] = back[:n_in]
         if t:
-            dc = dc * s[t, :, hidden:2 * hidden]
-            dh = dhs[t - 1] + da[t] @ U.T
-    flat_da = da.reshape(steps * n, 4 * hidden)
-    dW = x.reshape(steps * n, -1).T @ flat_da
-    dU = hs[:-1].reshape(-1, hidden).T @ flat_da[n:]
-    return da, dW, dU, flat_da.sum(axis=0)
+            dc *= s[t, hidden:2 * hidden]
+            dh = dhs[t - 1] + back[n_in - first:]
+    return np.tensordot(inputs, da, ((0, 2), (0, 2))), dx
 
 
-def _steps_first(x: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(x.transpose(1, 0, 2))
+def _samples_last(x: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(x.transpose(1, 2, 0))
 
 
 def predict(p: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     """Inference (no dropout): x of shape (n, steps, features) to (n, outputs)."""
     out = np.empty((len(x), len(p["bd"])), np.result_type(x, p["Wd"]))
+    kernels = _kernel(p, "1"), _kernel(p, "2")
     for start in range(0, len(x), ROWS_AT_ONCE):
-        h1, _ = _lstm_forward(_steps_first(x[start:start + ROWS_AT_ONCE]), p["W1"], p["U1"], p["b1"])
-        h2, _ = _lstm_forward(h1, p["W2"], p["U2"], p["b2"])
-        out[start:start + ROWS_AT_ONCE] = h2[-1] @ p["Wd"] + p["bd"]
+        h = _samples_last(x[start:start + ROWS_AT_ONCE])
+        for kernel in kernels:
+            h, _ = _lstm_forward(h, kernel)
+        out[start:start + ROWS_AT_ONCE] = h[-1].T @ p["Wd"] + p["bd"]
     return out
 
 
@@ -160,20 +183,24 @@ def _dropped(shape: tuple, rng: np.random.Generator | None, dropout: float, dtyp
 def loss_and_grads(p: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray,
                    rng: np.random.Generator | None = None, dropout: float = DROPOUT):
     """Mean squared error of a batch and its gradients; dropout applies when ``rng`` is given."""
-    h1, cache1 = _lstm_forward(_steps_first(x), p["W1"], p["U1"], p["b1"])
-    m1 = _steps_first(_dropped((h1.shape[1], h1.shape[0], h1.shape[2]), rng, dropout, h1.dtype))
-    h2s, cache2 = _lstm_forward(h1 * m1, p["W2"], p["U2"], p["b2"])
-    m2 = _dropped(h2s[-1].shape, rng, dropout, h2s.dtype)
-    h2d = h2s[-1] * m2
-    diff = h2d @ p["Wd"] + p["bd"] - y
-    loss = float(np.mean(diff ** 2))
+    kernel1, kernel2 = _kernel(p, "1"), _kernel(p, "2")
+    h1, cache1 = _lstm_forward(_samples_last(x), kernel1)
+    steps, hidden, n = h1.shape
+    m1 = _samples_last(_dropped((n, steps, hidden), rng, dropout, h1.dtype))
+    h2, cache2 = _lstm_forward(h1 * m1, kernel2)
+    m2 = _dropped((n, hidden), rng, dropout, h2.dtype).T
+    h2d = h2[-1] * m2
+    diff = h2d.T @ p["Wd"] + p["bd"] - y
+    loss = float(np.vdot(diff, diff)) / diff.size
     dy = diff * (2.0 / diff.size)
-    grads = {"Wd": h2d.T @ dy, "bd": dy.sum(axis=0)}
-    dh2s = np.zeros_like(h2s)
-    dh2s[-1] = (dy @ p["Wd"].T) * m2
-    da2, grads["W2"], grads["U2"], grads["b2"] = _lstm_backward(dh2s, cache2, p["U2"])
-    dh1s = (da2.reshape(-1, da2.shape[-1]) @ p["W2"].T).reshape(h1.shape) * m1
-    _, grads["W1"], grads["U1"], grads["b1"] = _lstm_backward(dh1s, cache1, p["U1"])
+    grads = {"Wd": h2d @ dy, "bd": dy.sum(axis=0)}
+    dh2 = np.zeros_like(m1)
+    dh2[-1] = (p["Wd"] @ dy.T) * m2
+    dk2, dh1 = _lstm_backward(dh2, cache2, kernel2)
+    dh1 *= m1
+    dk1, _ = _lstm_backward(dh1, cache1, kernel1, inputs_too=False)
+    for layer, dk in (("1", dk1), ("2", dk2)):
+        grads |= {"W" + layer: dk[:-hidden - 1], "U" + layer: dk[-hidden - 1:-1], "b" + layer: dk[-1]}
     return loss, grads
 
 
@@ -189,10 +216,20 @@ class Adam:
             norm = np.linalg.norm(grad)
             if norm > self.clip_norm:
                 grad = grad * (self.clip_norm / norm)
-        m = self.beta1 * m + (1 - self.beta1) * grad
-        v = self.beta2 * v + (1 - self.beta2) * grad * grad
         lr_t = self.lr * math.sqrt(1 - self.beta2 ** t) / (1 - self.beta1 ** t)
-        return flat - lr_t * m / (np.sqrt(v) + self.eps), m, v
+        # in few arrays that stay in the CPU's cache
+        part = (1 - self.beta1) * grad
+        m = self.beta1 * m
+        m += part
+        np.multiply(grad, 1 - self.beta2, out=part)
+        part *= grad
+        v = self.beta2 * v
+        v += part
+        np.sqrt(v, out=part)
+        part += self.eps
+        np.divide(m, part, out=part)
+        part *= lr_t
+        return np.subtract(flat, part, out=part), m, v
 
 
 def train_epoch(flat: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int, x: np.ndarray, y: np.ndarray,

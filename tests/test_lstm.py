@@ -136,3 +136,9 @@ def test_cities_with_samples_are_those_of_the_training_windows(spark):
     daily = spark.createDataFrame(rows, "city_name string, date date, temperature double")
     sampled = features.training_sequences(daily, ["temperature"], ["temperature"]).select("city_name").distinct()
     assert {r[0] for r in features.cities_with_samples(daily).collect()} == {r[0] for r in sampled.collect()} == {"C", "D"}
+
+
+def test_many_rows_are_predicted_as_each_alone():
+    p = lstm_net.init_params(3)
+    x = np.random.default_rng(3).normal(size=(300, 5, 5))
+    assert np.allclose(lstm_net.predict(p, x), np.concatenate([lstm_net.predict(p, row[None]) for row in x]))
