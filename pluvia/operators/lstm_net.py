@@ -25,6 +25,8 @@ N_OUTPUTS = 2
 DROPOUT = 0.2
 #: Inference takes so many rows at once: their states fit into a CPU's cache.
 ROWS_AT_ONCE = 128
+#: Added to the moments: without gradients they would shrink to numbers that a CPU handles very slowly.
+NEARLY_ZERO = 1e-30
 
 PARAM_NAMES = ["W1", "U1", "b1", "W2", "U2", "b2", "Wd", "bd"]
 
@@ -211,38 +213,41 @@ class Adam:
                  clip_norm: float | None = 5.0):
         self.lr, self.beta1, self.beta2, self.eps, self.clip_norm = lr, beta1, beta2, eps, clip_norm
 
-    def step(self, flat: np.ndarray, grad: np.ndarray, m: np.ndarray, v: np.ndarray, t: int):
+    def step(self, flat: np.ndarray, grad: np.ndarray, m: np.ndarray, v: np.ndarray, t: int) -> None:
+        """Update the weights and both moments in place."""
         if self.clip_norm is not None:
             norm = np.linalg.norm(grad)
             if norm > self.clip_norm:
                 grad = grad * (self.clip_norm / norm)
         lr_t = self.lr * math.sqrt(1 - self.beta2 ** t) / (1 - self.beta1 ** t)
-        # in few arrays that stay in the CPU's cache
         part = (1 - self.beta1) * grad
-        m = self.beta1 * m
+        part += NEARLY_ZERO
+        m *= self.beta1
         m += part
         np.multiply(grad, 1 - self.beta2, out=part)
         part *= grad
-        v = self.beta2 * v
+        part += NEARLY_ZERO
+        v *= self.beta2
         v += part
         np.sqrt(v, out=part)
         part += self.eps
         np.divide(m, part, out=part)
         part *= lr_t
-        return np.subtract(flat, part, out=part), m, v
+        flat -= part
 
 
 def train_epoch(flat: np.ndarray, m: np.ndarray, v: np.ndarray, t0: int, x: np.ndarray, y: np.ndarray,
                 seed: int, batch_size: int = 32, optimizer: Adam | None = None):
     """One shuffled pass of mini-batches from the given weights and optimizer state."""
     optimizer = optimizer or Adam()
+    flat, m, v = flat.copy(), m.copy(), v.copy()
+    p = unflatten(flat)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
     t = t0
     for start in range(0, len(order), batch_size):
         idx = order[start:start + batch_size]
-        p = unflatten(flat)
         _, grads = loss_and_grads(p, x[idx], y[idx], rng)
         t += 1
-        flat, m, v = optimizer.step(flat, flatten(grads), m, v, t)
+        optimizer.step(flat, flatten(grads), m, v, t)
     return flat, m, v, t - t0

@@ -136,6 +136,13 @@ def city_history(daily: DataFrame, name: str) -> DataFrame:
     return matches.join(F.broadcast(chosen), CITY, "left_semi")
 
 
+def seed_readings(obs: DataFrame, last_date: _dt.date | str, days: int = 5, ts_col: str = "datetime") -> DataFrame:
+    """The readings that ``forecast_seeds`` needs for ``last_date``: those of the ``days`` dates ending there."""
+    end = F.lit(str(last_date)).cast("date")
+    return obs.where((F.col(ts_col) >= F.date_sub(end, days - 1).cast("timestamp_ntz"))
+                     & (F.col(ts_col) < F.date_add(end, 1).cast("timestamp_ntz")))
+
+
 def forecast_seeds(daily: DataFrame, last_date: _dt.date | str | None = None, days: int = 5,
                    measures: list[str] | None = None) -> DataFrame:
     """Each city's ``days`` daily rows ending at ``last_date``, steps 1 (oldest) to ``days``.

@@ -606,7 +606,9 @@ def reforecast_after_upload(spark: SparkSession, base_dir: str, last_date: str =
     model = lstm.saved_model(tables) or _train(tables, tables.read("observations"))[0]
     readings = append_observations(tables, uploads.parse_uploads(tables.read("csv_uploads"), "zero_fill"))
     touched = readings.select("city_name").distinct()
-    seeds = series.forecast_seeds(_stored_daily(tables), last_date).join(touched, "city_name", "left_semi")
+    # gaps are filled from the whole table, but only the seed days of these cities are rolled up
+    recent = series.seed_readings(cleaning.preprocess_observations(tables.read("observations")), last_date)
+    seeds = series.forecast_seeds(series.daily_rollup(recent.join(touched, "city_name", "left_semi")), last_date)
     return _forecast_with(tables, model, seeds, start, days)
 
 

@@ -79,9 +79,10 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
         *[F.array_position(header, src).cast("int").alias("_i_" + out) for out, src in FIELD_NAMES.items()],
         F.slice("_records", F.lit(2), F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
     )
+    # An inner explode would add a filter that splits every file once more, before the files are dealt out.
     exploded = files.select(
-        "*", F.posexplode("_data").alias("_pos", "raw_line"),
-    ).drop("_data").withColumn("line", (F.col("_pos") + 1).cast("bigint"))
+        "*", F.posexplode_outer("_data").alias("_pos", "raw_line"),
+    ).where(F.col("_pos").isNotNull()).drop("_data").withColumn("line", (F.col("_pos") + 1).cast("bigint"))
     with_fields = exploded.withColumn(
         "_fields", F.regexp_extract_all(F.concat(F.lit(","), F.col("raw_line")), F.lit(_CSV_FIELD), 1))
     bound = []
@@ -136,9 +137,14 @@ def parse_uploads(uploads: DataFrame, mode: str = "zero_fill") -> DataFrame:
     return filter_valid_rows(typed)
 
 
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows; a filter on them reads their columns instead of parsing the text again for each condition."""
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def filter_valid_rows(readings: DataFrame) -> DataFrame:
     """Keep readings with a non-empty city, a numeric temperature and a parsed datetime."""
-    return readings.where(F.col("city_name").isNotNull() & (F.col("city_name") != "")
+    return _computed_once(readings).where(F.col("city_name").isNotNull() & (F.col("city_name") != "")
                           & F.col("temperature").isNotNull() & F.col("datetime").isNotNull())
 
 

@@ -142,3 +142,10 @@ def test_many_rows_are_predicted_as_each_alone():
     p = lstm_net.init_params(3)
     x = np.random.default_rng(3).normal(size=(300, 5, 5))
     assert np.allclose(lstm_net.predict(p, x), np.concatenate([lstm_net.predict(p, row[None]) for row in x]))
+
+
+def test_moments_stay_numbers_that_a_cpu_handles_fast():
+    flat, m, v = np.zeros(3, np.float32), np.full(3, 1e-3, np.float32), np.full(3, 1e-36, np.float32)
+    for t in range(1, 5001):
+        lstm_net.Adam().step(flat, np.zeros(3, np.float32), m, v, t)
+    assert min(m.min(), v.min()) >= np.finfo(np.float32).tiny and np.isfinite(flat).all()

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+from compare import spark_rows
 from pyspark.sql import functions as F
 
 from pluvia.operators import cleaning, features, series
@@ -153,3 +154,13 @@ def test_approx_city_count_within_five_percent(spark):
     approx = series.approx_dataset_summary(obs).first()
     assert abs(approx.cities - exact.cities) <= 0.05 * exact.cities
     assert (approx.row_count, approx.first_ts, approx.last_ts) == (exact.row_count, exact.first_ts, exact.last_ts)
+
+
+def test_seeds_need_only_the_readings_of_their_days(spark):
+    times = [f"2026-04-{d:02d} {t}" for d in range(24, 31) for t in ("00:00:00", "23:59:59.999999")] + ["2026-05-01 00:00:00"]
+    obs = spark.createDataFrame([(c, t, float(i)) for c in "AB" for i, t in enumerate(times) if c == "A" or "04-28" not in t], "city_name string, t string, temperature double").select(
+        "city_name", F.col("t").cast("timestamp_ntz").alias("datetime"), *(F.col("temperature").alias(m) for m in series.DAILY_MEASURES))
+    recent = series.seed_readings(obs, "2026-04-30")
+    assert recent.where("city_name = 'A'").count() == 10
+    seeds = [spark_rows(series.forecast_seeds(series.daily_rollup(rows), "2026-04-30")) for rows in (obs, recent)]
+    assert seeds[0] == seeds[1] and len(seeds[0]) == 5

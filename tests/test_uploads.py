@@ -8,6 +8,7 @@ import re
 
 import pytest
 from datasets import data_dir
+from pyspark.sql import functions as F
 
 from pluvia.functions.scalar import MEASURE_PATTERN
 from pluvia.sources import uploads
@@ -166,3 +167,12 @@ def test_quoted_fields_of_any_length_and_content(spark):
     assert _lines(spark, '"note, long",city_name,main.temp\nn,A,20\n') == [(1, "A", "20")]
     assert _lines(spark, "\n\ncity_name,main.temp\n\nA,20\n") == [(1, "A", "20")]
     assert _lines(spark, "") == []
+
+
+def test_filters_do_not_split_the_text_again(spark):
+    """Filters must not repeat the splitting of files and lines, least of all before the files are dealt out."""
+    readings = uploads.parse_uploads(dirty_frame(spark).unionAll(dirty_frame(spark).withColumn("content", F.lit(""))), "zero_fill")
+    plan = readings._jdf.queryExecution().optimizedPlan()
+    filters = [plan.apply(i).condition().toString() for i in range(40) if plan.apply(i) is not None and plan.apply(i).nodeName() == "Filter"]
+    assert filters and not any("regexp_extract" in f for f in filters)
+    assert readings.count() == 4
